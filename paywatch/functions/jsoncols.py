@@ -123,57 +123,64 @@ def encode_transaction(
 
 # ---- strict request validation -------------------------------------------------------
 
+# Strict JSON: no single quotes, no NaN, no raw control characters; each field is kept
+# as a VARIANT so its JSON type (string, number, null, ...) stays known.
+_STRICT_WRAPPED = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in TRANSACTION_FIELDS]))
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def strict_object(body) -> Column:
-    """The body as a VARIANT object when it is exactly one strict JSON object, else NULL."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]")))
-    only = F.try_variant_get(wrapped, "$[0]", "variant")
-    one = F.try_variant_get(wrapped, "$[1]", "variant").isNull() & F.schema_of_variant(only).startswith("OBJECT")
-    return F.when(one, only)
 
+def strict_fields(body) -> Column:
+    """Parse `[body]` strictly into an array of objects with six VARIANT fields.
 
-def field_kind(v: Column) -> Column:
-    """The VARIANT type name of a field: 'STRING', 'BIGINT', 'DECIMAL(5,2)', 'NULL', ...
+    As with `wrapped_fields`, the body is one object exactly when the array has one
+    element; anything else (invalid JSON, an array, a scalar, trailing text) is NULL or
+    has another size.
+    """
+    wrapped = F.concat(F.lit("["), _col(body), F.lit("]"))
+    return F.from_json(wrapped, _STRICT_WRAPPED, _STRICT_OPTIONS)
+
+
+def field_kind(v) -> Column:
+    """The JSON type of a VARIANT field: 'STRING', 'BIGINT', 'DECIMAL(5,2)', 'DOUBLE', 'NULL', ...
 
-    NULL (SQL) when the field is absent.
+    SQL NULL when the field is absent.
     """
+    v = _col(v)
     return F.when(v.isNotNull(), F.when(F.is_variant_null(v), F.lit("NULL")).otherwise(F.schema_of_variant(v)))
 
 
-def is_numeric_kind(kind: Column) -> Column:
-    return kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$")
+def variant_text(v) -> Column:
+    """A VARIANT field as text: a string unchanged, any other JSON value as its JSON text."""
+    return F.try_variant_get(_col(v), "$", "string")
 
 
-def is_integer_kind(kind: Column) -> Column:
-    return kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$")
+def is_numeric_kind(kind) -> Column:
+    return _col(kind).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$")
 
 
-def request_reason(obj: Column) -> Column:
-    """First failed check of a strictly parsed request, or NULL when it is accepted."""
-    amount = F.try_variant_get(obj, "$.amount", "variant")
-    date = F.try_variant_get(obj, "$.transactionDate", "variant")
-    ttype = F.try_variant_get(obj, "$.transactionType", "variant")
-    a_kind, d_kind, t_kind = field_kind(amount), field_kind(date), field_kind(ttype)
-    a_text = F.try_variant_get(amount, "$", "string")
-    d_text = F.try_variant_get(date, "$", "string")
-    t_text = F.try_variant_get(ttype, "$", "string")
-    bad_amount = (
-        a_kind.isNotNull()
-        & (a_kind != "NULL")
-        & ~is_numeric_kind(a_kind)
-        & ~((a_kind == "STRING") & a_text.rlike(PLAIN_DECIMAL))
-    )
-    bad_date = (
-        d_kind.isNotNull()
-        & (d_kind != "NULL")
-        & ~is_integer_kind(d_kind)
-        & ~((d_kind == "STRING") & d_text.rlike(ISO_DATE_TIME))
-    )
-    bad_type = (
-        t_kind.isNotNull() & (t_kind != "NULL") & ~((t_kind == "STRING") & t_text.isin(*VALID_TYPES))
+def is_integer_kind(kind) -> Column:
+    return _col(kind).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$")
+
+
+def request_reason(ok, amount_kind, amount_text, date_kind, date_text, type_kind, type_text) -> Column:
+    """First failed check of a request, or NULL when it is accepted.
+
+    Arguments are columns: `ok` (the body is one strict JSON object), then the JSON
+    type and text of amount, transactionDate and transactionType. Missing and null
+    fields pass.
+    """
+    ok, a_kind, a_text, d_kind, d_text, t_kind, t_text = map(
+        _col, (ok, amount_kind, amount_text, date_kind, date_text, type_kind, type_text)
     )
+
+    def present(kind):
+        return kind.isNotNull() & (kind != "NULL")
+
+    bad_amount = present(a_kind) & ~is_numeric_kind(a_kind) & ~((a_kind == "STRING") & a_text.rlike(PLAIN_DECIMAL))
+    bad_date = present(d_kind) & ~is_integer_kind(d_kind) & ~((d_kind == "STRING") & d_text.rlike(ISO_DATE_TIME))
+    bad_type = present(t_kind) & ~((t_kind == "STRING") & t_text.isin(*VALID_TYPES))
     return (
-        F.when(obj.isNull(), F.lit("malformed_json"))
+        F.when(~ok, F.lit("malformed_json"))
         .when(bad_amount, F.lit("bad_amount"))
         .when(bad_date, F.lit("bad_date"))
         .when(bad_type, F.lit("bad_type"))

@@ -5,6 +5,9 @@ check that fails: malformed_json, bad_amount, bad_date, bad_type. An accepted re
 encoded as one unkeyed JSON message of exactly six fields: strings as sent (a numeric id
 becomes its text), the amount as the JSON number sent, not limited to DECIMAL(10,2), and
 the date as epoch milliseconds.
+
+The body is parsed once into six VARIANT fields; the checks and the encoding read
+those fields in later projections.
 """
 
 from pyspark.sql import DataFrame
@@ -12,24 +15,71 @@ from pyspark.sql import functions as F
 
 from paywatch.functions import jsoncols
 from paywatch.functions.timecols import bucket_start
+from paywatch.schema import TRANSACTION_FIELDS
+
+CHECKED = ("amount", "transactionDate", "transactionType")
+
 
+def checked_requests(requests: DataFrame) -> DataFrame:
+    """request_id, received_at, `reason` (NULL when accepted) and the encoded message `value`.
 
-def _validated(requests: DataFrame) -> DataFrame:
-    obj = jsoncols.strict_object("body")
-    return requests.select("request_id", "received_at", obj.alias("_obj")).select(
-        "request_id", "received_at", "_obj", jsoncols.request_reason(F.col("_obj")).alias("reason")
+    `value` is the six-field JSON message the request would publish; it is set for
+    accepted requests only. Every column is plain (no VARIANT), so the result can be
+    cached or shuffled cheaply.
+    """
+    parsed = requests.select("request_id", "received_at", jsoncols.strict_fields("body").alias("_w"))
+    ok = jsoncols.is_single_object(F.col("_w"))
+    fields = parsed.select(
+        "request_id", "received_at", ok.alias("_ok"),
+        *[F.when(ok, F.col("_w").getItem(0).getField(f)).alias(f"v_{f}") for f in TRANSACTION_FIELDS],
+    )
+    described = fields.select(
+        "*",
+        *[jsoncols.field_kind(f"v_{f}").alias(f"k_{f}") for f in CHECKED],
+        *[jsoncols.variant_text(f"v_{f}").alias(f"t_{f}") for f in CHECKED],
+    )
+    reason = jsoncols.request_reason(
+        "_ok", "k_amount", "t_amount", "k_transactionDate", "t_transactionDate", "k_transactionType", "t_transactionType"
+    )
+    return described.select(
+        "request_id", "received_at", reason.alias("reason"),
+        F.when(reason.isNull(), _encoded()).alias("value"),
     )
 
 
+def _text(field: str) -> F.Column:
+    v = F.col(f"v_{field}")
+    return F.when(~F.is_variant_null(v), jsoncols.variant_text(v))
+
+
+def _encoded() -> F.Column:
+    """The message JSON from the staged VARIANT fields of `checked_requests`."""
+    # Leading zeros are not valid in a JSON number; a string amount "007.50" is sent as 7.50.
+    plain = F.regexp_replace(F.col("t_amount"), r"^(-?)0+(\d)", "$1$2")
+    amount = F.when(jsoncols.is_numeric_kind(F.col("k_amount")), F.col("v_amount")).when(
+        F.col("k_amount") == "STRING", F.try_parse_json(plain)
+    )
+    date = jsoncols.timestamp_from_text(F.when(~F.is_variant_null(F.col("v_transactionDate")), F.col("t_transactionDate")))
+    body = F.struct(
+        _text("transactionId").alias("transactionId"),
+        _text("fromAccountId").alias("fromAccountId"),
+        _text("toAccountId").alias("toAccountId"),
+        amount.alias("amount"),
+        F.unix_millis(date).alias("transactionDate"),
+        _text("transactionType").alias("transactionType"),
+    )
+    return F.to_json(body, {"ignoreNullFields": "false"})
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Every request with `accepted` and the first failed check as `reason` (NULL when accepted)."""
-    return _validated(requests).select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
+    return checked_requests(requests).select("request_id", F.col("reason").isNull().alias("accepted"), "reason")
 
 
 def validation_report(requests: DataFrame) -> DataFrame:
     """Requests per UTC hour and outcome (its reason, or 'accepted')."""
     return (
-        _validated(requests)
+        checked_requests(requests)
         .groupBy(
             bucket_start("received_at", 3600).alias("hour"),
             F.coalesce("reason", F.lit("accepted")).alias("outcome"),
@@ -38,39 +88,13 @@ def validation_report(requests: DataFrame) -> DataFrame:
     )
 
 
-def _text(obj, field: str) -> F.Column:
-    """A field as text: strings unchanged, numbers and other JSON values as their text."""
-    v = F.try_variant_get(obj, f"$.{field}", "variant")
-    return F.when(~F.is_variant_null(v), F.try_variant_get(v, "$", "string"))
-
-
-def _amount_number(obj) -> F.Column:
-    """The amount as a VARIANT number equal to the one sent; numeric text becomes a number."""
-    v = F.try_variant_get(obj, "$.amount", "variant")
-    kind = jsoncols.field_kind(v)
-    text = F.try_variant_get(v, "$", "string")
-    # Leading zeros are not valid in a JSON number; "007.50" is sent as 7.50.
-    plain = F.regexp_replace(text, r"^(-?)0+(\d)", "$1$2")
-    return F.when(jsoncols.is_numeric_kind(kind), v).when(kind == "STRING", F.try_parse_json(plain))
-
-
-def _date(obj) -> F.Column:
-    v = F.try_variant_get(obj, "$.transactionDate", "variant")
-    return jsoncols.timestamp_from_text(F.when(~F.is_variant_null(v), F.try_variant_get(v, "$", "string")))
+def encoded_messages(checked: DataFrame) -> DataFrame:
+    """Accepted rows of `checked_requests` as topic messages: request_id, received_at, key, value."""
+    return checked.where(F.col("reason").isNull()).select(
+        "request_id", "received_at", F.lit(None).cast("string").alias("key"), "value"
+    )
 
 
 def request_messages(requests: DataFrame) -> DataFrame:
     """Accepted requests as topic messages: request_id, received_at, key (NULL) and value."""
-    ok = _validated(requests).where(F.col("reason").isNull())
-    body = F.struct(
-        _text("_obj", "transactionId").alias("transactionId"),
-        _text("_obj", "fromAccountId").alias("fromAccountId"),
-        _text("_obj", "toAccountId").alias("toAccountId"),
-        _amount_number("_obj").alias("amount"),
-        F.unix_millis(_date("_obj")).alias("transactionDate"),
-        _text("_obj", "transactionType").alias("transactionType"),
-    )
-    return ok.select(
-        "request_id", "received_at", F.lit(None).cast("string").alias("key"),
-        F.to_json(body, {"ignoreNullFields": "false"}).alias("value"),
-    )
+    return encoded_messages(checked_requests(requests))

@@ -68,10 +68,14 @@ def submit_transactions(spark: SparkSession, target: str, requests: DataFrame, b
     Messages are written to the `topic` table in received_at order (request_id breaking
     ties); refused requests go to `request_refusals` with their reason.
     """
-    messages = request_ops.request_messages(requests).orderBy("received_at", "request_id")
-    store.write_batch(messages, f"{target}/topic", batch_id)
-    refused = request_ops.validate_requests(requests).where(~F.col("accepted")).select("request_id", "reason")
-    store.write_batch(refused, f"{target}/request_refusals", batch_id)
+    checked = request_ops.checked_requests(requests).persist()
+    try:
+        messages = request_ops.encoded_messages(checked).orderBy("received_at", "request_id")
+        store.write_batch(messages, f"{target}/topic", batch_id)
+        refused = checked.where(F.col("reason").isNotNull()).select("request_id", "reason")
+        store.write_batch(refused, f"{target}/request_refusals", batch_id)
+    finally:
+        checked.unpersist()
     topic = store.read_batches(spark, f"{target}/topic")
     return topic.where(F.col("batch_id") == batch_id).select("request_id", "key", "value")
 

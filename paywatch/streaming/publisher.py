@@ -18,10 +18,14 @@ def publish_batch(batch: DataFrame, epoch, target: str) -> None:
     if batch.isEmpty():
         return
     bid = str(epoch)
-    messages = request_ops.request_messages(batch).orderBy("received_at", "request_id")
-    store.write_batch(messages, f"{target}/topic", bid)
-    refused = request_ops.validate_requests(batch).where(~F.col("accepted")).select("request_id", "reason")
-    store.write_batch(refused, f"{target}/request_refusals", bid)
+    checked = request_ops.checked_requests(batch).persist()
+    try:
+        messages = request_ops.encoded_messages(checked).orderBy("received_at", "request_id")
+        store.write_batch(messages, f"{target}/topic", bid)
+        refused = checked.where(F.col("reason").isNotNull()).select("request_id", "reason")
+        store.write_batch(refused, f"{target}/request_refusals", bid)
+    finally:
+        checked.unpersist()
 
 
 def start_publisher(requests: DataFrame, target: str, checkpoint: str, available_now: bool = False, trigger_seconds: int = 10):
