@@ -120,3 +120,38 @@ def repeat_accounts(ledger: DataFrame) -> DataFrame:
             F.sum("amount").cast("decimal(20,2)").alias("total_flagged"),
         )
     )
+
+
+# Reference SQL (DuckDB, over a view `txn_ledger`) for the tests: the same rules written
+# as correlated subqueries, the plain statement of what the Spark plans compute.
+REPEAT_ALERTS_SQL = """
+WITH c AS (
+  SELECT * FROM txn_ledger
+  WHERE amount > 1000.00 AND fromAccountId IS NOT NULL AND transactionDate IS NOT NULL
+)
+SELECT a.transactionId, a.fromAccountId, a.toAccountId, a.amount, a.transactionDate, a.transactionType,
+       (SELECT count(*) FROM c b
+         WHERE b.fromAccountId = a.fromAccountId
+           AND b.transactionDate > a.transactionDate - INTERVAL 60 SECOND
+           AND b.transactionDate <= a.transactionDate) AS hits
+FROM c a
+WHERE (SELECT count(*) FROM c b
+        WHERE b.fromAccountId = a.fromAccountId
+          AND b.transactionDate > a.transactionDate - INTERVAL 60 SECOND
+          AND b.transactionDate <= a.transactionDate) >= 2
+"""
+
+ALERT_FEED_SQL = f"""
+SELECT transactionId, 'high_value' AS rule, fromAccountId, amount, transactionDate
+FROM txn_ledger WHERE amount > 10000.00
+UNION ALL
+SELECT transactionId, 'repeat' AS rule, fromAccountId, amount, transactionDate
+FROM ({REPEAT_ALERTS_SQL}) r
+"""
+
+REPEAT_ACCOUNTS_SQL = f"""
+SELECT fromAccountId, count(*) AS flagged, min(transactionDate) AS first_flagged,
+       max(transactionDate) AS last_flagged, CAST(sum(amount) AS DECIMAL(20,2)) AS total_flagged
+FROM ({REPEAT_ALERTS_SQL}) r
+GROUP BY fromAccountId
+"""

@@ -18,3 +18,15 @@ def table_health(tables: dict) -> DataFrame:
     return reduce(DataFrame.unionByName, rows).select(
         "table_name", "row_count", (F.col("row_count") > 0).alias("non_empty")
     )
+
+
+# Reference SQL (DuckDB, over views named as the tables) for the tests.
+TABLE_HEALTH_SQL = """
+SELECT table_name, row_count, row_count > 0 AS non_empty FROM (
+  SELECT 'txn_messages' AS table_name, count(*) AS row_count FROM txn_messages
+  UNION ALL SELECT 'txn_requests', count(*) FROM txn_requests
+  UNION ALL SELECT 'txn_ledger', count(*) FROM txn_ledger
+  UNION ALL SELECT 'txn_summary', count(*) FROM txn_summary
+  UNION ALL SELECT 'offset_commits', count(*) FROM offset_commits
+)
+"""

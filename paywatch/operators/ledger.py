@@ -100,3 +100,12 @@ def type_domain_report(ledger: DataFrame) -> DataFrame:
     """Ledger rows per transaction type outside Deposit, Withdrawal and Transfer (NULL included)."""
     outside = F.col("transactionType").isNull() | ~F.col("transactionType").isin(*VALID_TYPES)
     return ledger.where(outside).groupBy("transactionType").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL (DuckDB, over a view `txn_ledger`) for the tests.
+TYPE_DOMAIN_REPORT_SQL = """
+SELECT transactionType, count(*) AS rows
+FROM txn_ledger
+WHERE transactionType IS NULL OR transactionType NOT IN ('Deposit', 'Withdrawal', 'Transfer')
+GROUP BY transactionType
+"""

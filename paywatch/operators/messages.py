@@ -122,3 +122,13 @@ def encode_transactions(transactions: DataFrame) -> DataFrame:
     milliseconds (microseconds dropped, as the producer's date type does).
     """
     return transactions.select("transactionId", jsoncols.encode_transaction().alias("value"))
+
+
+# Reference SQL (DuckDB, over a view `txn_messages`) for the tests.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT value, count(*) AS copies, min(timestamp) AS first_arrival, max(timestamp) AS last_arrival
+FROM txn_messages
+WHERE value IS NOT NULL
+GROUP BY value
+HAVING count(*) >= 2
+"""

@@ -65,3 +65,29 @@ def resumed_records(messages: DataFrame, commits: DataFrame, group: str) -> Data
     return messages.join(points, ["topic", "partition"], "inner").where(
         F.col("offset") >= F.col("resume_offset")
     ).select("topic", "partition", "offset", "timestamp", "value")
+
+
+# Reference SQL (DuckDB, over views `offset_commits` and `txn_messages`) for the tests.
+COMMITTED_OFFSETS_SQL = """
+SELECT group_id, topic, partition,
+       arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset,
+       max(commit_ts) AS commit_ts
+FROM offset_commits
+GROUP BY group_id, topic, partition
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH pos AS ({COMMITTED_OFFSETS_SQL}),
+     ends AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM txn_messages GROUP BY topic, partition),
+     groups AS (SELECT DISTINCT group_id, topic FROM offset_commits)
+SELECT g.group_id, e.topic, e.partition, e.end_offset, p.committed_offset, e.end_offset - p.committed_offset AS lag
+FROM groups g JOIN ends e ON e.topic = g.topic
+LEFT JOIN pos p ON p.group_id = g.group_id AND p.topic = e.topic AND p.partition = e.partition
+"""
+
+RESUMED_RECORDS_SQL = f"""
+WITH pos AS ({COMMITTED_OFFSETS_SQL})
+SELECT m.topic, m.partition, m."offset", m.timestamp, m.value
+FROM txn_messages m JOIN pos p ON p.topic = m.topic AND p.partition = m.partition
+WHERE p.group_id = 'ledger-writer' AND m."offset" >= p.committed_offset
+"""

@@ -150,3 +150,26 @@ def sliding_minute_totals(parsed: DataFrame, width_seconds: int = LOOKBACK_SECON
     return ends.groupBy("window_end").agg(
         F.sum("_n").alias("records"), F.sum("_sum").cast(TOTAL_TYPE).alias("total_amount")
     )
+
+
+# Reference SQL (DuckDB, over a view `txn_summary`) for the tests: the same results with
+# global window functions, which a single machine can afford.
+SUMMARY_IDS_SQL = """
+SELECT id, row_number() OVER (ORDER BY timestamp, id) AS seq FROM txn_summary
+"""
+
+SUMMARY_GAPS_SQL = """
+WITH s AS (
+  SELECT id, timestamp, lead(id) OVER (ORDER BY timestamp, id) AS next_id,
+         lead(timestamp) OVER (ORDER BY timestamp, id) AS next_ts
+  FROM txn_summary
+)
+SELECT id AS prev_id, next_id, timestamp AS gap_start, next_ts AS gap_end,
+       (epoch_us(next_ts) - epoch_us(timestamp)) / 1e6 AS gap_seconds
+FROM s
+WHERE next_id IS NOT NULL AND (epoch_us(next_ts) - epoch_us(timestamp)) / 1e6 > 60
+"""
+
+SUMMARY_HISTORY_SQL = """
+SELECT id, total_amount AS totalAmount, timestamp FROM txn_summary ORDER BY timestamp DESC, id DESC
+"""

@@ -142,3 +142,12 @@ def analytics_report(spark: SparkSession, summary: DataFrame, export_path: str |
     if export_path is not None:
         export_history_json(summary, export_path)
     return summary_history(summary)
+
+
+# Reference SQL (DuckDB, over views `txn_ledger` and `txn_summary`) for the tests: a
+# fresh target starts from the stored tables, so the counts are theirs.
+TABLE_SETUP_SQL = """
+SELECT 'ledger' AS table_name, count(*) AS row_count FROM txn_ledger
+UNION ALL
+SELECT 'summary', count(*) FROM txn_summary
+"""
