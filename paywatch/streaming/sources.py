@@ -43,10 +43,15 @@ def kafka_topic(
     )
 
 
-def stored_table(spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table `name` in `folder` (files named `name`.parquet
-    or living in a `name`.parquet folder), for replays and tests."""
+def stored_table(
+    spark: SparkSession, folder: str, name: str, schema, max_files_per_trigger: int | None = None, file_glob: str | None = None
+) -> DataFrame:
+    """Stream the Parquet files of table `name` stored in `folder`, for replays.
+
+    Files are picked by name, `name`.parquet unless `file_glob` says otherwise, and
+    taken oldest first; `max_files_per_trigger` cuts the stream into several batches.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.option("pathGlobFilter", file_glob or f"{name}.parquet").parquet(folder)
