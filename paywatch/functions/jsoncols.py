@@ -83,21 +83,28 @@ def timestamp_from_text(raw) -> Column:
     )
 
 
-def typed_from_wrapped(wrapped: str = "_wrapped") -> dict:
-    """Typed fields from a column holding the wrapped parse (see `wrapped_fields`)."""
-    ok = is_single_object(F.col(wrapped))
-    first = F.when(ok, F.col(wrapped).getItem(0))
-    raw_amount = first.getField("amount")
-    amount = amount_from_text(raw_amount)
+def single_object_fields(wrapped) -> Column:
+    """The wrapped parse when it holds exactly one object, else NULL (see `wrapped_fields`)."""
+    wrapped = _col(wrapped)
+    return F.when(is_single_object(wrapped), wrapped)
+
+
+def typed_fields(prefix: str = "") -> dict:
+    """Typed transaction fields from the six text columns `prefix + field`.
+
+    Returns the six typed columns and `bad_amount`, true when an amount is present but
+    not a number that fits DECIMAL(10,2).
+    """
+    raw = {f: F.col(prefix + f) for f in TRANSACTION_FIELDS}
+    amount = amount_from_text(raw["amount"])
     return {
-        "well_formed": ok,
-        "transactionId": first.getField("transactionId"),
-        "fromAccountId": first.getField("fromAccountId"),
-        "toAccountId": first.getField("toAccountId"),
+        "transactionId": raw["transactionId"],
+        "fromAccountId": raw["fromAccountId"],
+        "toAccountId": raw["toAccountId"],
         "amount": amount,
-        "transactionDate": timestamp_from_text(first.getField("transactionDate")),
-        "transactionType": first.getField("transactionType"),
-        "bad_amount": raw_amount.isNotNull() & amount.isNull(),
+        "transactionDate": timestamp_from_text(raw["transactionDate"]),
+        "transactionType": raw["transactionType"],
+        "bad_amount": raw["amount"].isNotNull() & amount.isNull(),
     }
 
 

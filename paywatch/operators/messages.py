@@ -9,18 +9,30 @@ from paywatch.schema import TRANSACTION_FIELDS
 RECORD_KEY = ("topic", "partition", "offset")
 
 
-def parse_values(df: DataFrame, keep: tuple, value: str = "value") -> DataFrame:
+def parse_values(df: DataFrame, keep: tuple, value: str = "value", well_formed: bool = False) -> DataFrame:
     """The `keep` columns of `df`, the six typed fields decoded from `value`, and `corrupt`.
 
-    The value is parsed once, in its own projection; the typed fields are read from
-    that parse.
+    With `well_formed`, also a column telling whether the value was exactly one object.
+
+    The JSON text is parsed once per row. Its fields leave the parse through a generator
+    (`inline_outer` of the one-object array), which the optimizer cannot push filters
+    beneath: a later filter on `amount` or `transactionId` runs on the decoded fields
+    instead of being inlined as repeated JSON parses next to the scan.
     """
     staged = df.select(*keep, jsoncols.wrapped_fields(value).alias("_wrapped"))
-    typed = jsoncols.typed_from_wrapped("_wrapped")
-    return staged.select(
-        *[c for c in staged.columns if c != "_wrapped"],
+    names = [c for c in staged.columns if c != "_wrapped"]
+    one = staged.select(
+        *names,
+        jsoncols.is_single_object(F.col("_wrapped")).alias("_well_formed"),
+        jsoncols.single_object_fields("_wrapped").alias("_one"),
+    )
+    raw = one.select(*names, "_well_formed", F.inline_outer("_one"))
+    typed = jsoncols.typed_fields()
+    return raw.select(
+        *names,
         *[typed[f].alias(f) for f in TRANSACTION_FIELDS],
-        (~typed["well_formed"] | typed["bad_amount"]).alias("corrupt"),
+        (~F.col("_well_formed") | typed["bad_amount"]).alias("corrupt"),
+        *([F.col("_well_formed").alias("well_formed")] if well_formed else []),
     )
 
 
@@ -44,20 +56,14 @@ def corrupt_messages(messages: DataFrame) -> DataFrame:
     'bad_amount' (an amount present but not a number, or beyond DECIMAL(10,2)).
     Values are returned unchanged so the records can be inspected and replayed.
     """
-    typed = jsoncols.typed_from_wrapped("_wrapped")
-    staged = messages.select(
-        "topic", "partition", "offset", "timestamp", "value",
-        jsoncols.wrapped_fields("value").alias("_wrapped"),
-    )
+    keep = ("topic", "partition", "offset", "timestamp", "value")
+    parsed = parse_values(messages, keep, well_formed=True)
     problem = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~typed["well_formed"], F.lit("malformed"))
-        .when(typed["bad_amount"], F.lit("bad_amount"))
-    )
-    return (
-        staged.select("topic", "partition", "offset", "timestamp", "value", problem.alias("problem"))
-        .where(F.col("problem").isNotNull())
+        .when(~F.col("well_formed"), F.lit("malformed"))
+        .otherwise(F.lit("bad_amount"))
     )
+    return parsed.where("corrupt").select(*keep, problem.alias("problem"))
 
 
 def field_presence_report(messages: DataFrame) -> DataFrame:

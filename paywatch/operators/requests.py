@@ -28,10 +28,15 @@ def checked_requests(requests: DataFrame) -> DataFrame:
     cached or shuffled cheaply.
     """
     parsed = requests.select("request_id", "received_at", jsoncols.strict_fields("body").alias("_w"))
-    ok = jsoncols.is_single_object(F.col("_w"))
-    fields = parsed.select(
-        "request_id", "received_at", ok.alias("_ok"),
-        *[F.when(ok, F.col("_w").getItem(0).getField(f)).alias(f"v_{f}") for f in TRANSACTION_FIELDS],
+    one = parsed.select(
+        "request_id", "received_at",
+        jsoncols.is_single_object(F.col("_w")).alias("_ok"),
+        jsoncols.single_object_fields("_w").alias("_one"),
+    )
+    # The fields leave the parse through a generator, so filters on the outcome are not
+    # pushed down as repeated parses of the body.
+    fields = one.select("request_id", "received_at", "_ok", F.inline_outer("_one")).select(
+        "request_id", "received_at", "_ok", *[F.col(f).alias(f"v_{f}") for f in TRANSACTION_FIELDS]
     )
     described = fields.select(
         "*",
