@@ -36,13 +36,16 @@ def ledger_backfill(spark: SparkSession, target: str, parsed: DataFrame, ledger:
     """
     store.create_tables(spark, target, ledger, spark.createDataFrame([], SUMMARY_SCHEMA))
     stored = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, batch_id)
-    outcomes = ledger_ops.ledger_outcomes(parsed, stored).checkpoint()
-    store.write_batch(outcomes.where(F.col("reason").isNull()).select(*TRANSACTION_FIELDS), store.ledger_path(target), batch_id)
-    store.write_batch(
-        outcomes.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "transactionId", "reason"),
-        f"{target}/ledger_rejects",
-        batch_id,
-    )
+    outcomes = ledger_ops.ledger_outcomes(parsed, stored).persist()
+    try:
+        store.write_batch(outcomes.where(F.col("reason").isNull()).select(*TRANSACTION_FIELDS), store.ledger_path(target), batch_id)
+        store.write_batch(
+            outcomes.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "transactionId", "reason"),
+            f"{target}/ledger_rejects",
+            batch_id,
+        )
+    finally:
+        outcomes.unpersist()
     return store.read_ledger(spark, target).select(*TRANSACTION_FIELDS)
 
 
@@ -57,7 +60,7 @@ def summary_backfill(spark: SparkSession, target: str, parsed: DataFrame, summar
     last_id = F.coalesce(stored.select(F.max("id")).scalar(), F.lit(0))
     totals = _window_totals(parsed, F.lit(True), 10, 60)
     rows = number_in_time_order(totals, "timestamp", start=last_id).select("id", "total_amount", "timestamp")
-    store.write_batch(rows.checkpoint(), store.summary_path(target), batch_id)
+    store.write_batch(rows, store.summary_path(target), batch_id)
     written = store.read_summary(spark, target)
     return written.where(F.col("batch_id") == batch_id).select("id", "total_amount", "timestamp")
 
@@ -95,14 +98,17 @@ def requests_to_ledger(spark: SparkSession, target: str, requests: DataFrame, le
     store.create_tables(spark, target, ledger, spark.createDataFrame([], SUMMARY_SCHEMA))
     stored = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, batch_id)
     order = ("received_at", "request_id")
-    accepted = ledger_ops.accepted_records(parsed, stored, order=order).checkpoint()
-    store.write_batch(accepted.select(*TRANSACTION_FIELDS), store.ledger_path(target), batch_id)
-    rejected = (
-        parsed.join(accepted.select("request_id", F.lit(True).alias("_ok")), "request_id", "left")
-        .where(F.col("_ok").isNull())
-        .select("request_id", F.coalesce(ledger_ops.refusal_reason(), F.lit("duplicate_id")).alias("reason"))
-    )
-    store.write_batch(rejected, f"{target}/message_rejects", batch_id)
+    accepted = ledger_ops.accepted_records(parsed, stored, order=order).persist()
+    try:
+        store.write_batch(accepted.select(*TRANSACTION_FIELDS), store.ledger_path(target), batch_id)
+        rejected = (
+            parsed.join(accepted.select("request_id", F.lit(True).alias("_ok")), "request_id", "left")
+            .where(F.col("_ok").isNull())
+            .select("request_id", F.coalesce(ledger_ops.refusal_reason(), F.lit("duplicate_id")).alias("reason"))
+        )
+        store.write_batch(rejected, f"{target}/message_rejects", batch_id)
+    finally:
+        accepted.unpersist()
     return accepted.select("transactionId", "request_id", *[f for f in TRANSACTION_FIELDS if f != "transactionId"])
 
 

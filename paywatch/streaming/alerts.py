@@ -73,26 +73,27 @@ def repeat_alerts_batch(
     if seen is not None:
         seen = seen.where(F.col("batch_id").cast("long") < int(epoch)).select("transactionId")
         firsts = firsts.join(seen, "transactionId", "left_anti")
-    firsts = firsts.checkpoint()
-    store.write_batch(firsts.select("transactionId"), seen_path, bid)
-
     fresh = repeat_candidates(firsts, threshold).where(
         F.col("transactionDate") <= shift("arrival_ts", watermark_seconds)
     ).select(*ALERT_COLUMNS, F.lit(False).alias("alerted"))
-    pool = _latest_before(spark, state_path, STATE_DDL, int(epoch)).unionByName(fresh).checkpoint()
-
-    flagged = repeat_hits(pool, within_seconds)
-    new_alerts = flagged.where(~F.col("alerted")).select(*ALERT_COLUMNS)
-    store.write_batch(new_alerts, alerts_path, bid)
-
-    horizon = shift(pool.select(F.max("transactionDate")).scalar(), -(watermark_seconds + within_seconds))
-    hit = flagged.select("transactionId", F.lit(True).alias("_hit"))
-    snapshot = (
-        pool.join(hit, "transactionId", "left")
-        .select(*ALERT_COLUMNS, (F.col("alerted") | F.coalesce("_hit", F.lit(False))).alias("alerted"))
-        .where(F.col("transactionDate") > horizon)
-    )
-    store.write_batch(snapshot, state_path, bid)
+    pool = _latest_before(spark, state_path, STATE_DDL, int(epoch)).unionByName(fresh).persist()
+    try:
+        store.write_batch(firsts.select("transactionId"), seen_path, bid)
+        flagged = repeat_hits(pool, within_seconds).persist()
+        new_alerts = flagged.where(~F.col("alerted")).select(*ALERT_COLUMNS)
+        store.write_batch(new_alerts, alerts_path, bid)
+
+        horizon = shift(pool.select(F.max("transactionDate")).scalar(), -(watermark_seconds + within_seconds))
+        hit = flagged.select("transactionId", F.lit(True).alias("_hit"))
+        snapshot = (
+            pool.join(hit, "transactionId", "left")
+            .select(*ALERT_COLUMNS, (F.col("alerted") | F.coalesce("_hit", F.lit(False))).alias("alerted"))
+            .where(F.col("transactionDate") > horizon)
+        )
+        store.write_batch(snapshot, state_path, bid)
+        flagged.unpersist()
+    finally:
+        pool.unpersist()
 
 
 def start_repeat_alerts(records: DataFrame, target: str, checkpoint: str, available_now: bool = False, trigger_seconds: int = 10, **rule):

@@ -50,24 +50,26 @@ def process_batch(
     keep = ("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"), AS_OF)
     parsed = parse_values(batch, keep)
     stored = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, bid)
-    outcomes = ledger_ops.ledger_outcomes(parsed, stored).checkpoint()
-
-    store.write_batch(outcomes.where(F.col("reason").isNull()).select(*TRANSACTION_FIELDS), store.ledger_path(target), bid)
-    store.write_batch(
-        outcomes.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "transactionId", "reason"),
-        f"{target}/ledger_rejects",
-        bid,
-    )
-    store.write_batch(high_value_alerts(outcomes, threshold), f"{target}/alerts", bid)
-
-    previous = store.history(spark, store.summary_path(target), SUMMARY_SCHEMA, bid)
-    last_id = F.coalesce(previous.select(F.max("id")).scalar(), F.lit(0))
-    recent = F.col("transactionDate") > shift(F.col(AS_OF), -lookback_seconds)
-    row = outcomes.agg(
-        F.max(AS_OF).alias("timestamp"),
-        F.sum(F.when(recent, F.col("amount"))).cast(TOTAL_TYPE).alias("total_amount"),
-    ).select((last_id + 1).cast("long").alias("id"), "total_amount", "timestamp")
-    store.write_batch(row.checkpoint(), store.summary_path(target), bid)
+    outcomes = ledger_ops.ledger_outcomes(parsed, stored).persist()
+    try:
+        store.write_batch(outcomes.where(F.col("reason").isNull()).select(*TRANSACTION_FIELDS), store.ledger_path(target), bid)
+        store.write_batch(
+            outcomes.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "transactionId", "reason"),
+            f"{target}/ledger_rejects",
+            bid,
+        )
+        store.write_batch(high_value_alerts(outcomes, threshold), f"{target}/alerts", bid)
+
+        previous = store.history(spark, store.summary_path(target), SUMMARY_SCHEMA, bid)
+        last_id = F.coalesce(previous.select(F.max("id")).scalar(), F.lit(0))
+        recent = F.col("transactionDate") > shift(F.col(AS_OF), -lookback_seconds)
+        row = outcomes.agg(
+            F.max(AS_OF).alias("timestamp"),
+            F.sum(F.when(recent, F.col("amount"))).cast(TOTAL_TYPE).alias("total_amount"),
+        ).select((last_id + 1).cast("long").alias("id"), "total_amount", "timestamp")
+        store.write_batch(row, store.summary_path(target), bid)
+    finally:
+        outcomes.unpersist()
 
 
 def start_consumer(
