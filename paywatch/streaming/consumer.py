@@ -23,6 +23,7 @@ from paywatch.operators import ledger as ledger_ops
 from paywatch.operators.alerts import high_value_alerts
 from paywatch.operators.messages import parse_values
 from paywatch.plans import store
+from paywatch.sources.tables import spread
 from paywatch.schema import (
     HIGH_VALUE_THRESHOLD,
     LOOKBACK_SECONDS,
@@ -48,7 +49,8 @@ def process_batch(
     spark = batch.sparkSession
     bid = str(batch_id)
     keep = ("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"), AS_OF)
-    parsed = parse_values(batch, keep)
+    # Decoded once and kept for the batch: the ledger decision reads it twice.
+    parsed = parse_values(spread(batch), keep).persist()
     stored = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, bid)
     outcomes = ledger_ops.ledger_outcomes(parsed, stored).persist()
     try:
@@ -70,6 +72,7 @@ def process_batch(
         store.write_batch(row, store.summary_path(target), bid)
     finally:
         outcomes.unpersist()
+        parsed.unpersist()
 
 
 def start_consumer(
