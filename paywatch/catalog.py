@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywatch.operators import alerts, batches, health, ledger, messages, offsets, requests, summary
+from paywatch.operators import alerts, batches, health, ledger, messages, offsets, requests, sqlview, summary
 from paywatch.plans import jobs, store
 from paywatch.schema import MESSAGE_SCHEMA, REQUEST_SCHEMA
 from paywatch.sources import tables
@@ -41,6 +41,15 @@ def parse_messages(spark, folder):
     return _parsed(spark, folder)
 
 
+def message_values(spark, folder):
+    return messages.message_values(tables.read_table(spark, folder, "txn_messages"))
+
+
+def sql_view_alerts(spark, folder):
+    """High-value rows found by the consumer's own SQL over a view of the decoded topic."""
+    return sqlview.sql_view(_parsed(spark, folder), sqlview.HIGH_VALUE_STATEMENT, view="decoded_transactions")
+
+
 def corrupt_messages(spark, folder):
     target = _target(spark, "corrupt_messages")
     quarantined = messages.corrupt_messages(tables.messages(spark, folder))
@@ -145,6 +154,10 @@ def summary_gaps(spark, folder):
     return summary.summary_gaps(tables.summary(spark, folder))
 
 
+def summary_history(spark, folder):
+    return summary.summary_history(tables.summary(spark, folder))
+
+
 def sliding_minute_totals(spark, folder):
     return summary.sliding_minute_totals(_parsed(spark, folder))
 

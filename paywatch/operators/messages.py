@@ -9,6 +9,14 @@ from paywatch.schema import TRANSACTION_FIELDS
 RECORD_KEY = ("topic", "partition", "offset")
 
 
+def message_values(records: DataFrame) -> DataFrame:
+    """Each record's payload as text with its position: the consumer's first step.
+
+    A Kafka source gives `value` as bytes; a stored topic already as text.
+    """
+    return records.select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
+
+
 def parse_values(df: DataFrame, keep: tuple, value: str = "value", well_formed: bool = False) -> DataFrame:
     """The `keep` columns of `df`, the six typed fields decoded from `value`, and `corrupt`.
 

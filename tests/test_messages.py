@@ -138,3 +138,20 @@ def test_escaped_strings_survive_encoding(spark, value):
     encoded = messages.encode_transactions(parsed.select(*FIELDS))
     again = messages.parse_messages(records(spark, [encoded.first()["value"]]))
     assert again.first()["transactionId"] == parsed.first()["transactionId"]
+
+
+def test_sql_view_statement_finds_the_high_value_rows(spark):
+    from paywatch.operators import alerts, sqlview
+
+    import golden
+
+    parsed = messages.parse_messages(golden.records(spark))
+    by_sql = sqlview.sql_view(parsed, sqlview.HIGH_VALUE_STATEMENT, view="golden_batch")
+    assert sorted(r["offset"] for r in by_sql.collect()) == sorted(r["offset"] for r in alerts.high_value_alerts(parsed).collect())
+    total = sqlview.sql_view(parsed, sqlview.RECENT_TOTAL_STATEMENT, view="golden_batch").collect()
+    assert len(total) == 1 and total[0]["total_amount"] is None
+
+
+def test_message_values_keep_every_record(spark, folder):
+    recs = tables.read_table(spark, folder, "txn_messages")
+    assert messages.message_values(recs).count() == recs.count()
