@@ -40,8 +40,10 @@ def number_in_time_order(df: DataFrame, ts_col: str, ties: tuple = (), name: str
     offsets = per_day.select("_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     within_day = Window.partitionBy("_day").orderBy(ts_col, *ties)
     start_col = start if isinstance(start, Column) else F.lit(start)
+    # A left join (days are never NULL): an inner one would infer a NULL filter on the day
+    # and push it into this branch's scan only, so the scan could not be shared.
     return (
-        staged.join(F.broadcast(offsets), "_day")
+        staged.join(F.broadcast(offsets), "_day", "left")
         .withColumn(name, (start_col + F.col("_before") + F.row_number().over(within_day)).cast("long"))
         .drop("_day", "_before")
     )

@@ -16,6 +16,31 @@ from paywatch.plans import store
 from paywatch.schema import SUMMARY_SCHEMA, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
 
+def decode_topic(spark: SparkSession, target: str, messages: DataFrame, batch_id: str = "decoded") -> DataFrame:
+    """Decode the topic once into a typed table, partitioned by batch and arrival day.
+
+    Every report over the topic starts by decoding JSON, the most expensive step; at
+    scale a team runs this once per batch of arrivals and points the reports at the
+    typed table (`parsed` in the operators) instead of the raw messages. Returns the
+    stored rows.
+    """
+    from paywatch.operators.messages import parse_messages
+
+    path = f"{target.rstrip('/')}/decoded_topic"
+    from paywatch.functions.timecols import day_of
+
+    # Whole UTC days since the epoch, whatever the session time zone.
+    decoded = parse_messages(messages).withColumn("arrival_day", day_of("arrival_ts"))
+    (
+        decoded.withColumn("batch_id", F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch_id", "arrival_day")
+        .parquet(path)
+    )
+    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id", "arrival_day")
+
+
 def table_setup(spark: SparkSession, target: str, ledger: DataFrame, summary: DataFrame) -> DataFrame:
     """Create the ledger and summary tables if absent and report their row counts."""
     store.create_tables(spark, target, ledger, summary)

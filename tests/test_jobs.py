@@ -74,3 +74,13 @@ def test_analytics_export_is_one_json_array_newest_first(spark, scratch, folder)
     expected = [r["id"] for r in summary.summary_history(summ).collect()]
     assert [i["id"] for i in items] == expected
     assert set(items[0]) == {"id", "totalAmount", "timestamp"}
+
+
+def test_decoded_topic_table_holds_the_decoded_records(spark, scratch, folder):
+    msgs = tables.messages(spark, folder)
+    stored = jobs.decode_topic(spark, scratch, msgs)
+    expected = messages.parse_messages(msgs)
+    cols = ["topic", "partition", "offset", *FIELDS, "corrupt"]
+    assert snapshot(stored, cols) == snapshot(expected, cols)
+    again = jobs.decode_topic(spark, scratch, msgs)
+    assert again.count() == expected.count()
