@@ -21,7 +21,12 @@ SEED_BATCH = "seed"
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's `spark.checkpoint.dir`."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; give the job a target folder on shared storage")
     return "/".join([root.rstrip("/"), *parts])

@@ -21,10 +21,13 @@ def spread(df: DataFrame) -> DataFrame:
     would decode every JSON message on one core. When the scan already has enough
     splits, as any large table does, this changes nothing and adds no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
