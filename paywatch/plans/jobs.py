@@ -62,7 +62,7 @@ def ledger_backfill(spark: SparkSession, target: str, parsed: DataFrame, ledger:
     store.create_tables(spark, target, ledger, spark.createDataFrame([], SUMMARY_SCHEMA))
     stored = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, batch_id)
     parsed = parsed.persist()
-    outcomes = ledger_ops.ledger_outcomes(parsed, stored).persist()
+    outcomes = ledger_ops.ledger_outcomes(parsed, ledger_ops.stored_ids_among(stored, parsed)).persist()
     try:
         store.write_batch(outcomes.where(F.col("reason").isNull()).select(*TRANSACTION_FIELDS), store.ledger_path(target), batch_id)
         store.write_batch(

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from paywatch.functions.timecols import shift
 from paywatch.operators.alerts import high_value_alerts, repeat_candidates, repeat_hits
-from paywatch.operators.ledger import first_write_wins
+from paywatch.operators.ledger import first_write_wins, stored_ids_among
 from paywatch.operators.messages import parse_messages
 from paywatch.plans import store
+from paywatch.sources.tables import spread
 from paywatch.schema import HIGH_VALUE_THRESHOLD, REPEAT_THRESHOLD, REPEAT_WITHIN_SECONDS
 
 ALERT_COLUMNS = ("transactionId", "fromAccountId", "amount", "transactionDate")
@@ -68,11 +69,12 @@ def repeat_alerts_batch(
     bid = str(int(epoch))
     seen_path, state_path, alerts_path = f"{target}/seen_ids", f"{target}/repeat_state", f"{target}/repeat_alerts"
 
-    firsts = first_write_wins(parse_messages(batch))
+    batch_firsts = first_write_wins(parse_messages(spread(batch))).persist()
+    firsts = batch_firsts
     seen = store.read_batches(spark, seen_path)
     if seen is not None:
-        seen = seen.where(F.col("batch_id").cast("long") < int(epoch)).select("transactionId")
-        firsts = firsts.join(seen, "transactionId", "left_anti")
+        earlier = seen.where(F.col("batch_id").cast("long") < int(epoch))
+        firsts = batch_firsts.join(stored_ids_among(earlier, batch_firsts), "transactionId", "left_anti")
     fresh = repeat_candidates(firsts, threshold).where(
         F.col("transactionDate") <= shift("arrival_ts", watermark_seconds)
     ).select(*ALERT_COLUMNS, F.lit(False).alias("alerted"))
@@ -94,6 +96,7 @@ def repeat_alerts_batch(
         flagged.unpersist()
     finally:
         pool.unpersist()
+        batch_firsts.unpersist()
 
 
 def start_repeat_alerts(records: DataFrame, target: str, checkpoint: str, available_now: bool = False, trigger_seconds: int = 10, **rule):

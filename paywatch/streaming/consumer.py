@@ -51,7 +51,8 @@ def process_batch(
     keep = ("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"), AS_OF)
     # Decoded once and kept for the batch: the ledger decision reads it twice.
     parsed = parse_values(spread(batch), keep).persist()
-    stored = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, bid)
+    history = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, bid)
+    stored = ledger_ops.stored_ids_among(history, parsed)
     outcomes = ledger_ops.ledger_outcomes(parsed, stored).persist()
     try:
         store.write_batch(outcomes.where(F.col("reason").isNull()).select(*TRANSACTION_FIELDS), store.ledger_path(target), bid)
