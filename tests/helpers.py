@@ -194,3 +194,23 @@ def sql_rows(con, sql):
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return [dict(zip(names, r)) for r in cur.fetchall()]
+
+
+PLAIN = re.compile(r"^-?\d+(\.\d+)?$")
+
+
+def request_reason(body):
+    """First failed check of a request body, or None when it is accepted."""
+    obj = load_object(body, lenient=False)
+    if obj is None:
+        return "malformed_json"
+    a = obj.get("amount")
+    if a is not None and not isinstance(a, Num) and not (type(a) is str and PLAIN.match(a)):
+        return "bad_amount"
+    d = obj.get("transactionDate")
+    if d is not None and not (isinstance(d, Num) and re.fullmatch(r"-?\d+", d)) and not (type(d) is str and ISO.match(d)):
+        return "bad_date"
+    t = obj.get("transactionType")
+    if t is not None and not (type(t) is str and t in ("Deposit", "Withdrawal", "Transfer")):
+        return "bad_type"
+    return None
