@@ -122,7 +122,7 @@ def repeat_accounts(ledger: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over a view `txn_ledger`) for the tests: the same rules written
+# The same result in plain SQL (DuckDB, over a view `txn_ledger`) for the tests: the same rules written
 # as correlated subqueries, the plain statement of what the Spark plans compute.
 REPEAT_ALERTS_SQL = """
 WITH c AS (

@@ -20,7 +20,7 @@ def table_health(tables: dict) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, over views named as the tables) for the tests.
+# The same result in plain SQL (DuckDB, over views named as the tables) for the tests.
 TABLE_HEALTH_SQL = """
 SELECT table_name, row_count, row_count > 0 AS non_empty FROM (
   SELECT 'txn_messages' AS table_name, count(*) AS row_count FROM txn_messages

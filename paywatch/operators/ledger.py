@@ -116,7 +116,7 @@ def type_domain_report(ledger: DataFrame) -> DataFrame:
     return ledger.where(outside).groupBy("transactionType").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL (DuckDB, over a view `txn_ledger`) for the tests.
+# The same result in plain SQL (DuckDB, over a view `txn_ledger`) for the tests.
 TYPE_DOMAIN_REPORT_SQL = """
 SELECT transactionType, count(*) AS rows
 FROM txn_ledger

@@ -138,7 +138,7 @@ def encode_transactions(transactions: DataFrame) -> DataFrame:
     return transactions.select("transactionId", jsoncols.encode_transaction().alias("value"))
 
 
-# Reference SQL (DuckDB, over a view `txn_messages`) for the tests.
+# The same result in plain SQL (DuckDB, over a view `txn_messages`) for the tests.
 DUPLICATE_DELIVERIES_SQL = """
 SELECT value, count(*) AS copies, min(timestamp) AS first_arrival, max(timestamp) AS last_arrival
 FROM txn_messages

@@ -67,7 +67,7 @@ def resumed_records(messages: DataFrame, commits: DataFrame, group: str) -> Data
     ).select("topic", "partition", "offset", "timestamp", "value")
 
 
-# Reference SQL (DuckDB, over views `offset_commits` and `txn_messages`) for the tests.
+# The same result in plain SQL (DuckDB, over views `offset_commits` and `txn_messages`) for the tests.
 COMMITTED_OFFSETS_SQL = """
 SELECT group_id, topic, partition,
        arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset,

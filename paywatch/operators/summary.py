@@ -154,7 +154,7 @@ def sliding_minute_totals(parsed: DataFrame, width_seconds: int = LOOKBACK_SECON
     )
 
 
-# Reference SQL (DuckDB, over a view `txn_summary`) for the tests: the same results with
+# The same result in plain SQL (DuckDB, over a view `txn_summary`) for the tests: the same results with
 # global window functions, which a single machine can afford.
 SUMMARY_IDS_SQL = """
 SELECT id, row_number() OVER (ORDER BY timestamp, id) AS seq FROM txn_summary

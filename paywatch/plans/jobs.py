@@ -177,7 +177,7 @@ def analytics_report(spark: SparkSession, summary: DataFrame, export_path: str |
     return summary_history(summary)
 
 
-# Reference SQL (DuckDB, over views `txn_ledger` and `txn_summary`) for the tests: a
+# The same result in plain SQL (DuckDB, over views `txn_ledger` and `txn_summary`) for the tests: a
 # fresh target starts from the stored tables, so the counts are theirs.
 TABLE_SETUP_SQL = """
 SELECT 'ledger' AS table_name, count(*) AS row_count FROM txn_ledger

@@ -35,7 +35,7 @@ def test_refused_record_claims_no_id(spark):
     assert outcomes == {0: "too_long", 1: None, 2: "duplicate_id"}
 
 
-def _reference(folder):
+def _decoded_rows(folder):
     recs = []
     for r in rows(f"{folder}/txn_messages.parquet"):
         p = parse_value(r["value"])
@@ -45,7 +45,7 @@ def _reference(folder):
 
 
 def test_ledger_outcomes_match_sequential_inserts(spark, folder):
-    recs, stored = _reference(folder)
+    recs, stored = _decoded_rows(folder)
     expected = ledger_outcomes(recs, stored)
     parsed = messages.parse_messages(tables.messages(spark, folder))
     got = {(r["topic"], r["partition"], r["offset"]): r["reason"] for r in ledger.ledger_outcomes(parsed, tables.ledger(spark, folder)).collect()}
@@ -66,7 +66,7 @@ def test_merged_ledger_keeps_stored_rows_and_unique_ids(spark, folder):
 
 
 def test_first_write_wins_keeps_earliest_arrival(spark, folder):
-    recs, _ = _reference(folder)
+    recs, _ = _decoded_rows(folder)
     first = {}
     for r in sorted(recs, key=lambda r: (r["arrival_ts"], r["partition"], r["offset"])):
         if r["transactionId"] is not None:
@@ -77,7 +77,7 @@ def test_first_write_wins_keeps_earliest_arrival(spark, folder):
 
 
 def test_ledger_new_rows_drop_only_stored_ids(spark, folder):
-    recs, stored = _reference(folder)
+    recs, stored = _decoded_rows(folder)
     stored = set(stored)
     expected = [r for r in recs if r["transactionId"] is not None and r["transactionId"] not in stored]
     got = ledger.ledger_new_rows(messages.parse_messages(tables.messages(spark, folder)), tables.ledger(spark, folder)).collect()
