@@ -13,6 +13,7 @@ intermediate data.
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paywatch.schema import SUMMARY_SCHEMA, TRANSACTION_SCHEMA
 
@@ -36,7 +37,8 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
     """The table at `path` with its `batch_id` column, or None when it does not exist."""
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(schema.add("batch_id", "string") if "batch_id" not in schema.names else schema)
+        schema = _copy(schema)
+        reader = reader.schema(schema if "batch_id" in schema.names else schema.add("batch_id", "string"))
     try:
         return reader.parquet(path)
     except AnalysisException:
@@ -49,7 +51,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def history(spark: SparkSession, path: str, schema, batch_id: str) -> DataFrame:
     """Rows of every batch except `batch_id`; empty with `schema` when the table is absent."""
-    df = read_batches(spark, path, _copy(schema))
+    df = read_batches(spark, path, schema)
     if df is None:
         return spark.createDataFrame([], schema)
     return df.where(F.col("batch_id") != batch_id).select(*schema.names)
@@ -66,9 +68,7 @@ def write_batch(df: DataFrame, path: str, batch_id: str) -> None:
     )
 
 
-def _copy(schema):
-    from pyspark.sql.types import StructType
-
+def _copy(schema: StructType) -> StructType:
     return StructType.fromJson(schema.jsonValue())
 
 
@@ -93,8 +93,8 @@ def create_tables(spark: SparkSession, target: str, ledger: DataFrame, summary:
 
 
 def read_ledger(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, ledger_path(target), _copy(TRANSACTION_SCHEMA))
+    return read_batches(spark, ledger_path(target), TRANSACTION_SCHEMA)
 
 
 def read_summary(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, summary_path(target), _copy(SUMMARY_SCHEMA))
+    return read_batches(spark, summary_path(target), SUMMARY_SCHEMA)

@@ -42,13 +42,15 @@ def start_high_value_alerts(records: DataFrame, path: str, checkpoint: str, thre
 
 
 def _latest_before(spark: SparkSession, path: str, schema_ddl: str, epoch: int) -> DataFrame:
+    """The snapshot written by the latest batch before `epoch`; empty before the first."""
+    empty = spark.createDataFrame([], schema_ddl)
     table = store.read_batches(spark, path)
     if table is None:
-        return spark.createDataFrame([], schema_ddl)
+        return empty
     numbered = table.withColumn("_epoch", F.col("batch_id").cast("long"))
     prior = numbered.where(F.col("_epoch") < epoch)
     latest = prior.select(F.max("_epoch")).scalar()
-    return prior.where(F.col("_epoch") == latest).select(*[f.split(" ")[0] for f in schema_ddl.split(", ")])
+    return prior.where(F.col("_epoch") == latest).select(*empty.columns)
 
 
 STATE_DDL = "transactionId string, fromAccountId string, amount decimal(10,2), transactionDate timestamp, alerted boolean"
