@@ -80,11 +80,16 @@ def accepted_records(parsed: DataFrame, ledger: DataFrame, order: tuple = ARRIVA
     return first.join(ledger.select("transactionId"), "transactionId", "left_anti")
 
 
-def ledger_outcomes(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Every record with `reason`: NULL when accepted, else null_id, too_long or duplicate_id."""
-    winners = accepted_records(parsed, ledger).select(
-        "transactionId", *ARRIVAL_ORDER, F.lit(True).alias("_accepted")
-    )
+def ledger_outcomes(parsed: DataFrame, ledger: DataFrame, accepted: DataFrame | None = None) -> DataFrame:
+    """Every record with `reason`: NULL when accepted, else null_id, too_long or duplicate_id.
+
+    `accepted` may pass in `accepted_records(parsed, ledger)` when the caller already
+    has it. Tables written from the decision should take their rows from `accepted`,
+    which holds one row per id by construction.
+    """
+    if accepted is None:
+        accepted = accepted_records(parsed, ledger)
+    winners = accepted.select("transactionId", *ARRIVAL_ORDER, F.lit(True).alias("_accepted"))
     refused = refusal_reason()
     return (
         parsed.join(winners, ["transactionId", *ARRIVAL_ORDER], "left")

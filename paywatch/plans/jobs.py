@@ -62,9 +62,11 @@ def ledger_backfill(spark: SparkSession, target: str, parsed: DataFrame, ledger:
     store.create_tables(spark, target, ledger, spark.createDataFrame([], SUMMARY_SCHEMA))
     stored = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, batch_id)
     parsed = parsed.persist()
-    outcomes = ledger_ops.ledger_outcomes(parsed, ledger_ops.stored_ids_among(stored, parsed)).persist()
+    stored_ids = ledger_ops.stored_ids_among(stored, parsed)
+    accepted = ledger_ops.accepted_records(parsed, stored_ids).persist()
+    outcomes = ledger_ops.ledger_outcomes(parsed, stored_ids, accepted).persist()
     try:
-        store.write_batch(outcomes.where(F.col("reason").isNull()).select(*TRANSACTION_FIELDS), store.ledger_path(target), batch_id)
+        store.write_batch(accepted.select(*TRANSACTION_FIELDS), store.ledger_path(target), batch_id)
         store.write_batch(
             outcomes.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "transactionId", "reason"),
             f"{target}/ledger_rejects",
@@ -72,6 +74,7 @@ def ledger_backfill(spark: SparkSession, target: str, parsed: DataFrame, ledger:
         )
     finally:
         outcomes.unpersist()
+        accepted.unpersist()
         parsed.unpersist()
     return store.read_ledger(spark, target).select(*TRANSACTION_FIELDS)
 

@@ -40,9 +40,12 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
         schema = _copy(schema)
         reader = reader.schema(schema if "batch_id" in schema.names else schema.add("batch_id", "string"))
     try:
-        return reader.parquet(path)
+        df = reader.parquet(path)
     except AnalysisException:
         return None
+    # A folder without data files (an empty seed) has no partition folders to infer
+    # `batch_id` from; it holds no rows, so it counts as absent.
+    return df if df.inputFiles() else None
 
 
 def exists(spark: SparkSession, path: str) -> bool:

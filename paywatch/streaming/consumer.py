@@ -53,9 +53,10 @@ def process_batch(
     parsed = parse_values(spread(batch), keep).persist()
     history = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, bid)
     stored = ledger_ops.stored_ids_among(history, parsed)
-    outcomes = ledger_ops.ledger_outcomes(parsed, stored).persist()
+    accepted = ledger_ops.accepted_records(parsed, stored).persist()
+    outcomes = ledger_ops.ledger_outcomes(parsed, stored, accepted).persist()
     try:
-        store.write_batch(outcomes.where(F.col("reason").isNull()).select(*TRANSACTION_FIELDS), store.ledger_path(target), bid)
+        store.write_batch(accepted.select(*TRANSACTION_FIELDS), store.ledger_path(target), bid)
         store.write_batch(
             outcomes.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "transactionId", "reason"),
             f"{target}/ledger_rejects",
@@ -73,6 +74,7 @@ def process_batch(
         store.write_batch(row, store.summary_path(target), bid)
     finally:
         outcomes.unpersist()
+        accepted.unpersist()
         parsed.unpersist()
 
 

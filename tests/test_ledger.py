@@ -90,3 +90,14 @@ def test_type_domain_report_matches_sql(spark, folder):
     got = ledger.type_domain_report(tables.ledger(spark, folder)).collect()
     expected = sql_rows(duck(folder), ledger.TYPE_DOMAIN_REPORT_SQL)
     assert as_set(got, ["transactionType", "rows"]) == as_set(expected, ["transactionType", "rows"])
+
+
+def test_a_copied_record_is_stored_once(spark, scratch):
+    from paywatch.plans import jobs
+
+    # A made-up topic where one record appears twice with the same position.
+    value = '{"transactionId":"dup","fromAccountId":"a","amount":5}'
+    data = [(None, value, "transactions", 0, 7, golden.t("14:00:00"), 1)] * 2
+    parsed = messages.parse_messages(spark.createDataFrame(data, MESSAGE_SCHEMA))
+    merged = jobs.ledger_backfill(spark, scratch, parsed, empty_ledger(spark))
+    assert [r["transactionId"] for r in merged.collect()] == ["dup"]
