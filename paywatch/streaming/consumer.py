@@ -42,8 +42,13 @@ def process_batch(
     target: str,
     lookback_seconds: float = LOOKBACK_SECONDS,
     threshold=HIGH_VALUE_THRESHOLD,
+    dedupe_analytics: bool = False,
 ) -> None:
-    """Run one micro-batch of raw records (with an `_as_of` column) into the tables."""
+    """Run one micro-batch of raw records (with an `_as_of` column) into the tables.
+
+    The batch's total counts every record by default, refused ones included; with
+    `dedupe_analytics` it counts only the records the ledger accepts.
+    """
     if batch.isEmpty():
         return
     spark = batch.sparkSession
@@ -67,6 +72,8 @@ def process_batch(
         previous = store.history(spark, store.summary_path(target), SUMMARY_SCHEMA, bid)
         last_id = F.coalesce(previous.select(F.max("id")).scalar(), F.lit(0))
         recent = F.col("transactionDate") > shift(F.col(AS_OF), -lookback_seconds)
+        if dedupe_analytics:
+            recent = recent & F.col("reason").isNull()
         row = outcomes.agg(
             F.max(AS_OF).alias("timestamp"),
             F.sum(F.when(recent, F.col("amount"))).cast(TOTAL_TYPE).alias("total_amount"),
@@ -87,6 +94,7 @@ def start_consumer(
     trigger_seconds: int = 10,
     available_now: bool = False,
     as_of=None,
+    dedupe_analytics: bool = False,
 ):
     """Start the consumer over a stream of raw records; returns the StreamingQuery.
 
@@ -98,7 +106,7 @@ def start_consumer(
     store.create_tables(spark, target, ledger, summary)
     stamped = records.withColumn(AS_OF, F.current_timestamp() if as_of is None else as_of)
     writer = (
-        stamped.writeStream.foreachBatch(lambda df, eid: process_batch(df, eid, target))
+        stamped.writeStream.foreachBatch(lambda df, eid: process_batch(df, eid, target, dedupe_analytics=dedupe_analytics))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")

@@ -107,3 +107,22 @@ def test_publisher_stream_equals_batch_submit(spark, scratch, folder):
     got = publisher.published(spark, f"{scratch}/out")
     expected = jobs.submit_transactions(spark, f"{scratch}/batch", tables.requests(spark, folder))
     assert as_set(got.collect(), ["request_id", "key", "value"]) == as_set(expected.collect(), ["request_id", "key", "value"])
+
+
+def test_deduplicated_totals_count_only_accepted_records(spark, scratch):
+    import golden
+
+    from paywatch.operators import summary as summary_ops
+
+    empty = spark.createDataFrame([], "transactionId string, fromAccountId string, toAccountId string, amount decimal(10,2), transactionDate timestamp, transactionType string")
+    no_summary = spark.createDataFrame([], "id bigint, total_amount decimal(19,2), timestamp timestamp")
+    store.create_tables(spark, scratch, empty, no_summary)
+    batch = golden.records(spark).withColumn(consumer.AS_OF, golden.as_of_column())
+    # One batch per as_of, in order, as the consumer would see them.
+    for i, as_of in enumerate(["14:20:30", "14:20:50", "14:21:00", "14:21:50"]):
+        part = batch.where(F.col(consumer.AS_OF) == F.lit(golden.t(as_of)))
+        consumer.process_batch(part, i, scratch, dedupe_analytics=True)
+    got = {r["timestamp"].replace(tzinfo=golden.UTC): r["total_amount"] for r in store.read_summary(spark, scratch).collect()}
+    parsed = messages.parse_messages(golden.records(spark))
+    replay = summary_ops.summary_replay_deduped(ledger.ledger_outcomes(parsed, empty))
+    assert got == {r["timestamp"].replace(tzinfo=golden.UTC): r["total_amount"] for r in replay.collect()}
