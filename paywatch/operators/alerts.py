@@ -18,7 +18,8 @@ from paywatch.functions.timecols import MICROS
 from paywatch.schema import HIGH_VALUE_THRESHOLD, REPEAT_THRESHOLD, REPEAT_WITHIN_SECONDS
 
 
-def _threshold(value) -> F.Column:
+def amount_limit(value) -> F.Column:
+    """A threshold as a DECIMAL literal, so comparisons with amounts stay exact."""
     return F.lit(Decimal(str(value))).cast("decimal(38,2)")
 
 
@@ -27,7 +28,7 @@ def high_value_alerts(parsed: DataFrame, threshold=HIGH_VALUE_THRESHOLD) -> Data
 
     NULL amounts never alert, so an amount too large for DECIMAL(10,2) raises none.
     """
-    return parsed.where(F.col("amount") > _threshold(threshold)).select(
+    return parsed.where(F.col("amount") > amount_limit(threshold)).select(
         "topic", "partition", "offset", "transactionId", "fromAccountId", "toAccountId",
         "amount", "transactionDate", "transactionType",
     )
@@ -35,14 +36,14 @@ def high_value_alerts(parsed: DataFrame, threshold=HIGH_VALUE_THRESHOLD) -> Data
 
 def transaction_labels(parsed: DataFrame, threshold=HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Every record labelled 'suspicious' (amount above `threshold`) or 'normal'."""
-    label = F.when(F.col("amount") > _threshold(threshold), F.lit("suspicious")).otherwise(F.lit("normal"))
+    label = F.when(F.col("amount") > amount_limit(threshold), F.lit("suspicious")).otherwise(F.lit("normal"))
     return parsed.select("topic", "partition", "offset", "transactionId", "amount", label.alias("label"))
 
 
 def repeat_candidates(rows: DataFrame, threshold=REPEAT_THRESHOLD) -> DataFrame:
     """Rows the repeated-payment rule considers: amount above `threshold`, sender and date set."""
     return rows.where(
-        (F.col("amount") > _threshold(threshold))
+        (F.col("amount") > amount_limit(threshold))
         & F.col("fromAccountId").isNotNull()
         & F.col("transactionDate").isNotNull()
     )
@@ -98,7 +99,7 @@ def alert_feed(ledger: DataFrame) -> DataFrame:
     A row flagged by both rules appears twice, once per rule.
     """
     cols = ["transactionId", "fromAccountId", "amount", "transactionDate"]
-    high = ledger.where(F.col("amount") > _threshold(HIGH_VALUE_THRESHOLD)).select(
+    high = ledger.where(F.col("amount") > amount_limit(HIGH_VALUE_THRESHOLD)).select(
         "transactionId", F.lit("high_value").alias("rule"), *cols[1:]
     )
     repeat = repeat_alerts(ledger).select("transactionId", F.lit("repeat").alias("rule"), *cols[1:])

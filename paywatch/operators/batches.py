@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.functions.timecols import bucket_end, seconds_between, shift
-from paywatch.operators.alerts import _threshold
+from paywatch.operators.alerts import amount_limit
 from paywatch.schema import BATCH_SECONDS, HIGH_VALUE_THRESHOLD, LOOKBACK_SECONDS, TOTAL_TYPE
 
 
@@ -16,7 +16,7 @@ def alerts_per_batch(parsed: DataFrame, threshold=HIGH_VALUE_THRESHOLD, batch_se
     """Per arrival window: all its records and how many are high-value alerts."""
     return parsed.groupBy(_window_end(batch_seconds).alias("window_end")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("amount") > _threshold(threshold)).alias("alerts"),
+        F.count_if(F.col("amount") > amount_limit(threshold)).alias("alerts"),
     )
 
 
@@ -28,7 +28,7 @@ def batch_preview(parsed: DataFrame, n: int = 20, threshold=HIGH_VALUE_THRESHOLD
     its partitions before any task sees it whole.
     """
     order = ("arrival_ts", "partition", "offset")
-    alerts = parsed.where(F.col("amount") > _threshold(threshold)).select(
+    alerts = parsed.where(F.col("amount") > amount_limit(threshold)).select(
         _window_end(batch_seconds).alias("window_end"), "topic", "partition", "offset", "arrival_ts",
         "transactionId", "amount",
     )
@@ -59,7 +59,7 @@ def batch_report(outcomes: DataFrame, threshold=HIGH_VALUE_THRESHOLD, batch_seco
             F.count(F.lit(1)).alias("records"),
             F.count_if(F.col("corrupt")).alias("corrupt"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-            F.count_if(F.col("amount") > _threshold(threshold)).alias("alerts"),
+            F.count_if(F.col("amount") > amount_limit(threshold)).alias("alerts"),
             F.count_if(late).alias("late"),
             F.sum(F.when(recent, F.col("amount"))).cast(TOTAL_TYPE).alias("total_amount"),
         )

@@ -7,7 +7,7 @@ stored arrivals takes each window as a batch and its end as `as_of`; the time te
 inside the sum so that windows without a recent amount still give their NULL row.
 """
 
-import datetime as _dt
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ def _as_column(as_of) -> Column:
         return F.current_timestamp()
     if isinstance(as_of, Column):
         return as_of
-    if isinstance(as_of, (_dt.datetime, _dt.date)):
+    if isinstance(as_of, (dt.datetime, dt.date)):
         return F.lit(as_of).cast("timestamp")
     return F.lit(str(as_of)).try_cast("timestamp")
 
@@ -69,7 +69,8 @@ def recent_total(parsed: DataFrame, as_of=None, lookback_seconds: float = LOOKBA
     ).select(as_of_col.alias("as_of"), "total_amount")
 
 
-def _window_totals(rows: DataFrame, counted: Column, batch_seconds: int, lookback_seconds: float) -> DataFrame:
+def window_totals(rows: DataFrame, counted: Column, batch_seconds: int, lookback_seconds: float) -> DataFrame:
+    """Per arrival window (`timestamp` = its end), the total of recent amounts of `counted` rows."""
     end = bucket_end("arrival_ts", batch_seconds)
     staged = rows.select(end.alias("timestamp"), "amount", "transactionDate", counted.alias("_counted"))
     recent = F.col("_counted") & (F.col("transactionDate") > shift("timestamp", -lookback_seconds))
@@ -83,7 +84,7 @@ def summary_replay(parsed: DataFrame, batch_seconds: int = BATCH_SECONDS, lookba
 
     Every window holding a record gives a row, corrupt and NULL values included.
     """
-    totals = _window_totals(parsed, F.lit(True), batch_seconds, lookback_seconds)
+    totals = window_totals(parsed, F.lit(True), batch_seconds, lookback_seconds)
     return number_in_time_order(totals, "timestamp").select("id", "total_amount", "timestamp")
 
 
@@ -92,7 +93,7 @@ def summary_replay_deduped(outcomes: DataFrame, batch_seconds: int = BATCH_SECON
 
     `outcomes` is `ledger.ledger_outcomes`: every record with its `reason`.
     """
-    totals = _window_totals(outcomes, F.col("reason").isNull(), batch_seconds, lookback_seconds)
+    totals = window_totals(outcomes, F.col("reason").isNull(), batch_seconds, lookback_seconds)
     return number_in_time_order(totals, "timestamp").select("id", "total_amount", "timestamp")
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from paywatch.operators import ledger as ledger_ops
 from paywatch.operators import requests as request_ops
 from paywatch.operators.messages import parse_values
-from paywatch.operators.summary import _window_totals, number_in_time_order, summary_history
+from paywatch.operators.summary import window_totals, number_in_time_order, summary_history
 from paywatch.plans import store
-from paywatch.schema import SUMMARY_SCHEMA, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
+from paywatch.schema import BATCH_SECONDS, LOOKBACK_SECONDS, SUMMARY_SCHEMA, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
 
 def decode_topic(spark: SparkSession, target: str, messages: DataFrame, batch_id: str = "decoded") -> DataFrame:
@@ -88,7 +88,7 @@ def summary_backfill(spark: SparkSession, target: str, parsed: DataFrame, summar
     store.create_tables(spark, target, spark.createDataFrame([], TRANSACTION_SCHEMA), summary)
     stored = store.history(spark, store.summary_path(target), SUMMARY_SCHEMA, batch_id)
     last_id = F.coalesce(stored.select(F.max("id")).scalar(), F.lit(0))
-    totals = _window_totals(parsed, F.lit(True), 10, 60)
+    totals = window_totals(parsed, F.lit(True), BATCH_SECONDS, LOOKBACK_SECONDS)
     rows = number_in_time_order(totals, "timestamp", start=last_id).select("id", "total_amount", "timestamp")
     store.write_batch(rows, store.summary_path(target), batch_id)
     written = store.read_summary(spark, target)
