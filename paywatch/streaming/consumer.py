@@ -43,11 +43,14 @@ def process_batch(
     lookback_seconds: float = LOOKBACK_SECONDS,
     threshold=HIGH_VALUE_THRESHOLD,
     dedupe_analytics: bool = False,
+    preview: bool = False,
 ) -> None:
     """Run one micro-batch of raw records (with an `_as_of` column) into the tables.
 
     The batch's total counts every record by default, refused ones included; with
-    `dedupe_analytics` it counts only the records the ledger accepts.
+    `dedupe_analytics` it counts only the records the ledger accepts. With `preview`
+    the batch's summary row and its first 20 alerts in arrival order are printed, as a
+    console view of the batch (at most 20 rows reach the driver).
     """
     if batch.isEmpty():
         return
@@ -79,6 +82,9 @@ def process_batch(
             F.sum(F.when(recent, F.col("amount"))).cast(TOTAL_TYPE).alias("total_amount"),
         ).select((last_id + 1).cast("long").alias("id"), "total_amount", "timestamp")
         store.write_batch(row, store.summary_path(target), bid)
+        if preview:
+            store.read_summary(spark, target).where(F.col("batch_id") == bid).drop("batch_id").show()
+            high_value_alerts(outcomes.orderBy("arrival_ts", "partition", "offset"), threshold).show(20, truncate=False)
     finally:
         outcomes.unpersist()
         accepted.unpersist()
