@@ -120,7 +120,7 @@ def test_deduplicated_totals_count_only_accepted_records(spark, scratch):
     # One batch per as_of, in order, as the consumer would see them.
     for i, as_of in enumerate(["14:20:30", "14:20:50", "14:21:00", "14:21:50"]):
         part = batch.where(F.col(consumer.AS_OF) == F.lit(golden.t(as_of)))
-        consumer.process_batch(part, i, scratch, dedupe_analytics=True)
+        consumer.process_batch(part, i, scratch, dedupe_analytics=True, preview=(i == 0))
     got = {r["timestamp"].replace(tzinfo=golden.UTC): r["total_amount"] for r in store.read_summary(spark, scratch).collect()}
     parsed = messages.parse_messages(golden.records(spark))
     replay = summary_ops.summary_replay_deduped(ledger.ledger_outcomes(parsed, empty))
