@@ -95,9 +95,17 @@ def create_tables(spark: SparkSession, target: str, ledger: DataFrame, summary:
         write_batch(summary.select(*SUMMARY_SCHEMA.names), summary_path(target), SEED_BATCH)
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at `path` with `batch_id`; an empty frame of that shape when it has no rows."""
+    df = read_batches(spark, path, schema)
+    if df is None:
+        return spark.createDataFrame([], _copy(schema).add("batch_id", "string"))
+    return df
+
+
 def read_ledger(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, ledger_path(target), TRANSACTION_SCHEMA)
+    return read_table(spark, ledger_path(target), TRANSACTION_SCHEMA)
 
 
 def read_summary(spark: SparkSession, target: str) -> DataFrame:
-    return read_batches(spark, summary_path(target), SUMMARY_SCHEMA)
+    return read_table(spark, summary_path(target), SUMMARY_SCHEMA)

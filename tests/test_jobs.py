@@ -84,3 +84,10 @@ def test_decoded_topic_table_holds_the_decoded_records(spark, scratch, folder):
     assert snapshot(stored, cols) == snapshot(expected, cols)
     again = jobs.decode_topic(spark, scratch, msgs)
     assert again.count() == expected.count()
+
+
+def test_table_setup_with_empty_tables(spark, scratch):
+    from paywatch.schema import SUMMARY_SCHEMA, TRANSACTION_SCHEMA
+
+    counts = jobs.table_setup(spark, scratch, spark.createDataFrame([], TRANSACTION_SCHEMA), spark.createDataFrame([], SUMMARY_SCHEMA))
+    assert {r["table_name"]: r["row_count"] for r in counts.collect()} == {"ledger": 0, "summary": 0}
