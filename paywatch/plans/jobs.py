@@ -38,7 +38,8 @@ def decode_topic(spark: SparkSession, target: str, messages: DataFrame, batch_id
         .partitionBy("batch_id", "arrival_day")
         .parquet(path)
     )
-    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id", "arrival_day")
+    stored = store.read_table(spark, path, decoded.schema)
+    return stored.where(F.col("batch_id") == batch_id).drop("batch_id", "arrival_day")
 
 
 def table_setup(spark: SparkSession, target: str, ledger: DataFrame, summary: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def submit_transactions(spark: SparkSession, target: str, requests: DataFrame, b
         store.write_batch(refused, f"{target}/request_refusals", batch_id)
     finally:
         checked.unpersist()
-    topic = store.read_batches(spark, f"{target}/topic")
+    topic = store.read_table(spark, f"{target}/topic", messages.schema)
     return topic.where(F.col("batch_id") == batch_id).select("request_id", "key", "value")
 
 
