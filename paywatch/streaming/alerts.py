@@ -7,7 +7,9 @@ The repeated-payment rule needs two kinds of state, both kept as batch-partition
 tables next to the alerts:
 
 * `seen_ids`: every transaction id already counted, so only an id's first arrival is a
-  candidate (the earliest within a batch, then none from later batches);
+  candidate (the earliest within a batch, then none from later batches). Exact first
+  arrival needs every id ever seen, so this table grows with the distinct ids, like a
+  key index; each batch only filters it map-side against its own ids;
 * `repeat_state`: a snapshot, per batch, of the candidates still able to pair with a
   future one: those dated after (latest date seen - watermark - window). Older
   candidates are dropped, which bounds the state by the watermark.
@@ -27,8 +29,8 @@ from paywatch.operators.alerts import high_value_alerts, repeat_candidates, repe
 from paywatch.operators.ledger import first_write_wins, stored_ids_among
 from paywatch.operators.messages import parse_messages
 from paywatch.plans import store
-from paywatch.sources.tables import spread
 from paywatch.schema import HIGH_VALUE_THRESHOLD, REPEAT_THRESHOLD, REPEAT_WITHIN_SECONDS
+from paywatch.sources.tables import spread
 
 ALERT_COLUMNS = ("transactionId", "fromAccountId", "amount", "transactionDate")
 
