@@ -125,3 +125,21 @@ def test_deduplicated_totals_count_only_accepted_records(spark, scratch):
     parsed = messages.parse_messages(golden.records(spark))
     replay = summary_ops.summary_replay_deduped(ledger.ledger_outcomes(parsed, empty))
     assert got == {r["timestamp"].replace(tzinfo=golden.UTC): r["total_amount"] for r in replay.collect()}
+
+
+def test_high_value_alert_stream_restart_neither_loses_nor_repeats(spark, scratch, folder):
+    src = f"{folder}/txn_messages.parquet"
+    stream_dir = split_by_time(src, f"{scratch}/in", "txn_messages", "timestamp", 3)
+    records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob="txn_messages-[01].parquet")
+    query = alert_streams.start_high_value_alerts(records, f"{scratch}/alerts", f"{scratch}/ck", available_now=True)
+    query.awaitTermination()
+    first = spark.read.parquet(f"{scratch}/alerts").count()
+    # Restart on the same checkpoint with one more file available: only its alerts are added.
+    records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob="txn_messages-*.parquet")
+    query = alert_streams.start_high_value_alerts(records, f"{scratch}/alerts", f"{scratch}/ck", available_now=True)
+    query.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/alerts")
+    expected = alerts.high_value_alerts(messages.parse_messages(tables.messages(spark, folder)))
+    cols = ["topic", "partition", "offset"]
+    assert as_set(got.collect(), cols) == as_set(expected.collect(), cols)
+    assert got.count() >= first
