@@ -30,9 +30,11 @@ def number_in_time_order(df: DataFrame, ts_col: str, ties: tuple = (), name: str
     """Add `name` = start + 1, 2, 3, ... in order of (`ts_col`, *`ties`), without gaps.
 
     A single global window would sort every row in one task. Instead rows are counted
-    per day of `ts_col`; the running count of earlier days (one row per day, so bounded
-    by the span of the data, and broadcast) offsets a row number computed within each
-    day. `start` may be an int or a Column (for example a scalar subquery).
+    per day of `ts_col`; the running count of earlier days (one row per day) offsets a
+    row number computed within each day. The rows are shuffled by day for that window
+    anyway, so joining the offsets on the day adds no shuffle of its own, and AQE
+    broadcasts the small offsets table after measuring it. `start` may be an int or a
+    Column (for example a scalar subquery).
     """
     staged = df.withColumn("_day", day_of(ts_col))
     per_day = staged.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
@@ -43,7 +45,7 @@ def number_in_time_order(df: DataFrame, ts_col: str, ties: tuple = (), name: str
     # A left join (days are never NULL): an inner one would infer a NULL filter on the day
     # and push it into this branch's scan only, so the scan could not be shared.
     return (
-        staged.join(F.broadcast(offsets), "_day", "left")
+        staged.join(offsets, "_day", "left")
         .withColumn(name, (start_col + F.col("_before") + F.row_number().over(within_day)).cast("long"))
         .drop("_day", "_before")
     )
