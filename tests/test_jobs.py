@@ -91,3 +91,25 @@ def test_table_setup_with_empty_tables(spark, scratch):
 
     counts = jobs.table_setup(spark, scratch, spark.createDataFrame([], TRANSACTION_SCHEMA), spark.createDataFrame([], SUMMARY_SCHEMA))
     assert {r["table_name"]: r["row_count"] for r in counts.collect()} == {"ledger": 0, "summary": 0}
+
+
+def test_requests_to_ledger_matches_sequential_inserts(spark, scratch, folder):
+    from helpers import parse_value, request_reason, rows
+
+    claimed = {r["transactionId"] for r in rows(f"{folder}/txn_ledger.parquet")}
+    expected = []
+    for r in sorted(rows(f"{folder}/txn_requests.parquet"), key=lambda r: (r["received_at"], r["request_id"])):
+        if request_reason(r["body"]) is not None:
+            continue
+        p = parse_value(r["body"])
+        if p["transactionDate"] is not None:
+            p["transactionDate"] = p["transactionDate"].replace(microsecond=p["transactionDate"].microsecond // 1000 * 1000)
+        tid = p["transactionId"]
+        too_long = any(p[f] is not None and len(p[f]) > 255 for f in ("transactionId", "fromAccountId", "toAccountId", "transactionType"))
+        if tid is None or too_long or tid in claimed:
+            continue
+        claimed.add(tid)
+        expected.append({"request_id": r["request_id"]} | p)
+    got = jobs.requests_to_ledger(spark, scratch, tables.requests(spark, folder), tables.ledger(spark, folder))
+    cols = ["transactionId", "request_id", *FIELDS[1:]]
+    assert snapshot(got, cols) == as_set(expected, cols)
