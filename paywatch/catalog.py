@@ -272,7 +272,8 @@ def requests_to_ledger_job(spark, folder):
 
 
 def transaction_stream_job(spark, folder):
-    """The consumer over the stored topic as a stream; returns the ledger additions."""
+    """The consumer over the stored topic as a stream, run to the end of the stored data
+    (live it triggers every 10 seconds); returns the ledger additions."""
     target = _target(spark, "transaction_stream")
     records = stream_sources.stored_table(spark, folder, "txn_messages", MESSAGE_SCHEMA)
     return consumer.run_to_end(records, target, tables.ledger(spark, folder), tables.summary(spark, folder))
@@ -290,7 +291,7 @@ def stream_restart_job(spark, folder, group: str = "ledger-writer"):
 
 
 def high_value_alerts_stream(spark, folder):
-    """High-value alerts stored continuously as records stream in."""
+    """High-value alerts stored as records stream in, run to the end of the stored data."""
     target = _target(spark, "high_value_alerts_stream")
     records = stream_sources.stored_table(spark, folder, "txn_messages", MESSAGE_SCHEMA)
     query = alert_streams.start_high_value_alerts(records, f"{target}/alerts", f"{target}/_checkpoints/alerts", available_now=True)
@@ -299,7 +300,7 @@ def high_value_alerts_stream(spark, folder):
 
 
 def repeat_alerts_stream(spark, folder):
-    """The repeated-payment rule run continuously over the topic stream."""
+    """The repeated-payment rule over the topic stream, run to the end of the stored data."""
     target = _target(spark, "repeat_alerts_stream")
     records = stream_sources.stored_table(spark, folder, "txn_messages", MESSAGE_SCHEMA)
     query = alert_streams.start_repeat_alerts(records, target, f"{target}/_checkpoints/repeat", available_now=True)
@@ -308,7 +309,7 @@ def repeat_alerts_stream(spark, folder):
 
 
 def submit_stream_job(spark, folder):
-    """API requests validated and published continuously."""
+    """API requests validated and published as a stream, run to the end of the stored data."""
     target = _target(spark, "submit_stream")
     records = stream_sources.stored_table(spark, folder, "txn_requests", REQUEST_SCHEMA)
     query = publisher.start_publisher(records, target, f"{target}/_checkpoints/publisher", available_now=True)
