@@ -101,3 +101,25 @@ def test_a_copied_record_is_stored_once(spark, scratch):
     parsed = messages.parse_messages(spark.createDataFrame(data, MESSAGE_SCHEMA))
     merged = jobs.ledger_backfill(spark, scratch, parsed, empty_ledger(spark))
     assert [r["transactionId"] for r in merged.collect()] == ["dup"]
+
+
+def test_a_hot_id_holding_a_third_of_the_records(spark):
+    import datetime as dt
+
+    from helpers import ledger_outcomes as sequential
+
+    # Made-up topic: every third record reuses one id, arriving in shuffled order.
+    t0 = golden.t("12:00:00")
+    data, reference = [], []
+    for i in range(600):
+        tid = "HOT" if i % 3 == 0 else f"id-{i}"
+        arrival = t0 + dt.timedelta(milliseconds=(i * 7919) % 600)
+        acct = "x" * 300 if i == 0 else f"acct-{i % 5}"
+        data.append((None, f'{{"transactionId":"{tid}","fromAccountId":"{acct}","amount":1}}', "transactions", i % 4, i, arrival, 1))
+        reference.append({"topic": "transactions", "partition": i % 4, "offset": i, "arrival_ts": arrival,
+                          "transactionId": tid, "fromAccountId": acct, "toAccountId": None, "transactionType": None})
+    parsed = messages.parse_messages(spark.createDataFrame(data, MESSAGE_SCHEMA).repartition(8))
+    got = {(r["topic"], r["partition"], r["offset"]): r["reason"] for r in ledger.ledger_outcomes(parsed, empty_ledger(spark)).collect()}
+    assert got == sequential(reference, [])
+    hot_accepted = [k for k, v in got.items() if v is None and k[2] % 3 == 0]
+    assert len(hot_accepted) == 1
