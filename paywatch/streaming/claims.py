@@ -1,0 +1,111 @@
+"""The consumer with claimed transaction ids kept in the streaming state store.
+
+`consumer.process_batch` checks each batch against the stored ids, which means
+scanning the stored id column every batch. That cost grows with the ledger. This mode
+keeps one small state entry per claimed id in Spark's RocksDB state store instead,
+sharded by id across tasks and checkpointed with the query. A batch then looks up only
+its own ids.
+
+Eligible records (id set, strings within 255 characters) are grouped by id into a
+stateful processor. The first record of an unclaimed id, in arrival order, is accepted
+and claims it; every other one is a `duplicate_id`. The state starts from the stored
+ledger's ids, loaded once when the query first starts. Refused records skip the
+state. Both flows meet in `foreachBatch`, which writes the same tables as the default
+mode. A retried batch sees the state as it was before that batch, so it makes the same
+decisions and rewrites the same partitions.
+"""
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
+
+from paywatch.operators.ledger import refusal_reason
+from paywatch.operators.messages import parse_values
+from paywatch.plans import store
+from paywatch.streaming.consumer import AS_OF, write_outcomes
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ARRIVAL_ORDER = ["arrival_ts", "partition", "offset"]
+
+
+class ClaimFirstArrival(StatefulProcessor):
+    """Per transaction id: the earliest record of an unclaimed id is accepted and claims it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.claimed = handle.getValueState("claimed", T.StructType([T.StructField("claimed", T.BooleanType())]))
+
+    def handleInputRows(self, key, rows, timerValues):
+        records = pd.concat(list(rows), ignore_index=True).sort_values(ARRIVAL_ORDER, kind="mergesort")
+        reasons = ["duplicate_id"] * len(records)
+        if not self.claimed.exists():
+            reasons[0] = None
+            self.claimed.update((True,))
+        yield records.assign(reason=reasons)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        self.claimed.update((True,))
+
+    def close(self) -> None:
+        pass
+
+
+def decided_records(records: DataFrame, stored_ledger: DataFrame) -> DataFrame:
+    """Every streamed record decoded, with its ledger `reason`."""
+    keep = ("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"))
+    parsed = parse_values(records, keep)
+    reason = refusal_reason()
+    refused = parsed.where(reason.isNotNull()).withColumn("reason", reason)
+    eligible = parsed.where(reason.isNull())
+    schema = T.StructType(eligible.schema.fields + [T.StructField("reason", T.StringType())])
+    decided = eligible.groupBy("transactionId").transformWithStateInPandas(
+        statefulProcessor=ClaimFirstArrival(),
+        outputStructType=schema,
+        outputMode="Append",
+        timeMode="None",
+        initialState=stored_ledger.select("transactionId").groupBy("transactionId"),
+    )
+    return decided.unionByName(refused)
+
+
+def _write_batch(outcomes: DataFrame, epoch, target: str, dedupe_analytics: bool) -> None:
+    if outcomes.isEmpty():
+        return
+    outcomes = outcomes.persist()
+    try:
+        accepted = outcomes.where(F.col("reason").isNull())
+        write_outcomes(outcomes, accepted, str(epoch), target, dedupe_analytics=dedupe_analytics)
+    finally:
+        outcomes.unpersist()
+
+
+def start_claiming_consumer(
+    records: DataFrame,
+    target: str,
+    checkpoint: str,
+    ledger: DataFrame,
+    summary: DataFrame,
+    trigger_seconds: int = 10,
+    available_now: bool = False,
+    as_of=None,
+    dedupe_analytics: bool = False,
+):
+    """Start the consumer with claimed ids in the state store; returns the StreamingQuery.
+
+    `as_of`, the batch's processing time, is a column over the decoded records
+    (default: the stream's current time, the same for every row of a batch). Sets the
+    session's state store provider to RocksDB, which this stateful processor requires.
+    """
+    spark = records.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    store.create_tables(spark, target, ledger, summary)
+    stamp = F.current_timestamp() if as_of is None else as_of
+    writer = (
+        decided_records(records, ledger)
+        .withColumn(AS_OF, stamp)
+        .writeStream.foreachBatch(lambda df, eid: _write_batch(df, eid, target, dedupe_analytics))
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
+    return writer.start()

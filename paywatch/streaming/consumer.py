@@ -36,6 +36,46 @@ from paywatch.schema import (
 AS_OF = "_as_of"
 
 
+def write_outcomes(
+    outcomes: DataFrame,
+    accepted: DataFrame,
+    bid: str,
+    target: str,
+    lookback_seconds: float = LOOKBACK_SECONDS,
+    threshold=HIGH_VALUE_THRESHOLD,
+    dedupe_analytics: bool = False,
+    preview: bool = False,
+) -> None:
+    """Write one decided micro-batch: ledger rows, rejects, alerts and the summary row.
+
+    `outcomes` holds every record of the batch with its `reason` (NULL when accepted)
+    and `_as_of`; `accepted` holds the accepted records, one per id. Each table gets
+    the batch's own partition `bid`.
+    """
+    spark = outcomes.sparkSession
+    store.write_batch(accepted.select(*TRANSACTION_FIELDS), store.ledger_path(target), bid)
+    store.write_batch(
+        outcomes.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "transactionId", "reason"),
+        f"{target}/ledger_rejects",
+        bid,
+    )
+    store.write_batch(high_value_alerts(outcomes, threshold), f"{target}/alerts", bid)
+
+    previous = store.history(spark, store.summary_path(target), SUMMARY_SCHEMA, bid)
+    last_id = F.coalesce(previous.select(F.max("id")).scalar(), F.lit(0))
+    recent = F.col("transactionDate") > shift(F.col(AS_OF), -lookback_seconds)
+    if dedupe_analytics:
+        recent = recent & F.col("reason").isNull()
+    row = outcomes.agg(
+        F.max(AS_OF).alias("timestamp"),
+        F.sum(F.when(recent, F.col("amount"))).cast(TOTAL_TYPE).alias("total_amount"),
+    ).select((last_id + 1).cast("long").alias("id"), "total_amount", "timestamp")
+    store.write_batch(row, store.summary_path(target), bid)
+    if preview:
+        store.read_summary(spark, target).where(F.col("batch_id") == bid).drop("batch_id").show()
+        high_value_alerts(outcomes.orderBy("arrival_ts", "partition", "offset"), threshold).show(20, truncate=False)
+
+
 def process_batch(
     batch: DataFrame,
     batch_id,
@@ -47,7 +87,8 @@ def process_batch(
 ) -> None:
     """Run one micro-batch of raw records (with an `_as_of` column) into the tables.
 
-    The batch's total counts every record by default, refused ones included; with
+    The ledger decision is made against the stored ids that occur in the batch. The
+    batch's total counts every record by default, refused ones included; with
     `dedupe_analytics` it counts only the records the ledger accepts. With `preview`
     the batch's summary row and its first 20 alerts in arrival order are printed, as a
     console view of the batch (at most 20 rows reach the driver).
@@ -64,27 +105,7 @@ def process_batch(
     accepted = ledger_ops.accepted_records(parsed, stored).persist()
     outcomes = ledger_ops.ledger_outcomes(parsed, stored, accepted).persist()
     try:
-        store.write_batch(accepted.select(*TRANSACTION_FIELDS), store.ledger_path(target), bid)
-        store.write_batch(
-            outcomes.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "transactionId", "reason"),
-            f"{target}/ledger_rejects",
-            bid,
-        )
-        store.write_batch(high_value_alerts(outcomes, threshold), f"{target}/alerts", bid)
-
-        previous = store.history(spark, store.summary_path(target), SUMMARY_SCHEMA, bid)
-        last_id = F.coalesce(previous.select(F.max("id")).scalar(), F.lit(0))
-        recent = F.col("transactionDate") > shift(F.col(AS_OF), -lookback_seconds)
-        if dedupe_analytics:
-            recent = recent & F.col("reason").isNull()
-        row = outcomes.agg(
-            F.max(AS_OF).alias("timestamp"),
-            F.sum(F.when(recent, F.col("amount"))).cast(TOTAL_TYPE).alias("total_amount"),
-        ).select((last_id + 1).cast("long").alias("id"), "total_amount", "timestamp")
-        store.write_batch(row, store.summary_path(target), bid)
-        if preview:
-            store.read_summary(spark, target).where(F.col("batch_id") == bid).drop("batch_id").show()
-            high_value_alerts(outcomes.orderBy("arrival_ts", "partition", "offset"), threshold).show(20, truncate=False)
+        write_outcomes(outcomes, accepted, bid, target, lookback_seconds, threshold, dedupe_analytics, preview)
     finally:
         outcomes.unpersist()
         accepted.unpersist()

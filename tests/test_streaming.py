@@ -143,3 +143,32 @@ def test_high_value_alert_stream_restart_neither_loses_nor_repeats(spark, scratc
     cols = ["topic", "partition", "offset"]
     assert as_set(got.collect(), cols) == as_set(expected.collect(), cols)
     assert got.count() >= first
+
+
+def test_claiming_consumer_matches_batch_ledger_and_restarts(spark, scratch, folder):
+    from paywatch.streaming import claims
+
+    stream_dir = split_by_time(f"{folder}/txn_messages.parquet", f"{scratch}/in", "txn_messages", "timestamp", 3)
+    records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob="txn_messages-*.parquet")
+    led, summ = tables.ledger(spark, folder), tables.summary(spark, folder)
+    target = f"{scratch}/out"
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        query = claims.start_claiming_consumer(records, target, f"{scratch}/ck", led, summ, available_now=True, as_of=F.col("arrival_ts"))
+        query.awaitTermination()
+        added = consumer.ledger_additions(spark, target)
+        parsed = messages.parse_messages(tables.messages(spark, folder))
+        expected = ledger.accepted_records(parsed, led).select(*FIELDS)
+        assert as_set(added.collect(), list(FIELDS)) == as_set(expected.collect(), list(FIELDS))
+        rejects = spark.read.parquet(f"{target}/ledger_rejects").count()
+        assert rejects == ledger.ledger_rejects(parsed, led).count()
+        assert store.read_summary(spark, target).where("batch_id != 'seed'").count() == 3
+
+        query = claims.start_claiming_consumer(records, target, f"{scratch}/ck", led, summ, available_now=True, as_of=F.col("arrival_ts"))
+        query.awaitTermination()
+        assert consumer.ledger_additions(spark, target).count() == added.count()
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+        else:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
