@@ -113,3 +113,14 @@ def test_requests_to_ledger_matches_sequential_inserts(spark, scratch, folder):
     got = jobs.requests_to_ledger(spark, scratch, tables.requests(spark, folder), tables.ledger(spark, folder))
     cols = ["transactionId", "request_id", *FIELDS[1:]]
     assert snapshot(got, cols) == as_set(expected, cols)
+
+
+def test_analytics_export_of_an_empty_series_is_an_empty_array(spark, scratch):
+    import glob
+    import json
+
+    from paywatch.schema import SUMMARY_SCHEMA
+
+    jobs.export_history_json(spark.createDataFrame([], SUMMARY_SCHEMA), f"{scratch}/empty")
+    text = "".join(open(p).read() for p in sorted(glob.glob(f"{scratch}/empty/part-*")))
+    assert json.loads(text) == []
