@@ -14,6 +14,9 @@ tables next to the alerts:
   future one: those dated after (latest date seen - watermark - window). Older
   candidates are dropped, which bounds the state by the watermark.
 
+With `ids_in_state`, first arrivals come instead from a stateful processor that keeps
+one entry per id in the RocksDB state store, so a batch looks up only its own ids.
+
 Each batch flags every candidate of the pool (snapshot plus new candidates) with at least
 two hits that was not flagged before, appends those alerts, and writes the next
 snapshot. Batch partitions make a retried batch rewrite identical rows. A flagged row
@@ -21,8 +24,11 @@ always has real partners, so the alerts are a subset of the rule's exact answer;
 is missed only when it or its partner was older than the watermark on arrival.
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from paywatch.functions.timecols import shift
 from paywatch.operators.alerts import high_value_alerts, repeat_candidates, repeat_hits
@@ -33,6 +39,7 @@ from paywatch.schema import HIGH_VALUE_THRESHOLD, REPEAT_THRESHOLD, REPEAT_WITHI
 from paywatch.sources.tables import spread
 
 ALERT_COLUMNS = ("transactionId", "fromAccountId", "amount", "transactionDate")
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_high_value_alerts(records: DataFrame, path: str, checkpoint: str, threshold=HIGH_VALUE_THRESHOLD, available_now: bool = False, trigger_seconds: int = 10):
@@ -58,33 +65,23 @@ def _latest_before(spark: SparkSession, path: str, schema_ddl: str, epoch: int)
 STATE_DDL = "transactionId string, fromAccountId string, amount decimal(10,2), transactionDate timestamp, alerted boolean"
 
 
-def repeat_alerts_batch(
-    batch: DataFrame,
+def advance_pairs(
+    firsts: DataFrame,
     epoch: int,
     target: str,
     threshold=REPEAT_THRESHOLD,
     within_seconds: int = REPEAT_WITHIN_SECONDS,
     watermark_seconds: int = 120,
 ) -> None:
-    """Advance the repeated-payment rule by one micro-batch of raw records."""
-    if batch.isEmpty():
-        return
-    spark = batch.sparkSession
+    """Pair one batch of first arrivals with the live candidates and append new alerts."""
+    spark = firsts.sparkSession
     bid = str(int(epoch))
-    seen_path, state_path, alerts_path = f"{target}/seen_ids", f"{target}/repeat_state", f"{target}/repeat_alerts"
-
-    batch_firsts = first_write_wins(parse_messages(spread(batch))).persist()
-    firsts = batch_firsts
-    seen = store.read_batches(spark, seen_path)
-    if seen is not None:
-        earlier = seen.where(F.col("batch_id").cast("long") < int(epoch))
-        firsts = batch_firsts.join(stored_ids_among(earlier, batch_firsts), "transactionId", "left_anti")
+    state_path, alerts_path = f"{target}/repeat_state", f"{target}/repeat_alerts"
     fresh = repeat_candidates(firsts, threshold).where(
         F.col("transactionDate") <= shift("arrival_ts", watermark_seconds)
     ).select(*ALERT_COLUMNS, F.lit(False).alias("alerted"))
     pool = _latest_before(spark, state_path, STATE_DDL, int(epoch)).unionByName(fresh).persist()
     try:
-        store.write_batch(firsts.select("transactionId"), seen_path, bid)
         flagged = repeat_hits(pool, within_seconds).persist()
         new_alerts = flagged.where(~F.col("alerted")).select(*ALERT_COLUMNS)
         store.write_batch(new_alerts, alerts_path, bid)
@@ -100,14 +97,81 @@ def repeat_alerts_batch(
         flagged.unpersist()
     finally:
         pool.unpersist()
+
+
+def repeat_alerts_batch(batch: DataFrame, epoch: int, target: str, **rule) -> None:
+    """Advance the repeated-payment rule by one micro-batch of raw records.
+
+    First arrivals are found against the `seen_ids` table of earlier batches.
+    """
+    if batch.isEmpty():
+        return
+    spark = batch.sparkSession
+    seen_path = f"{target}/seen_ids"
+    batch_firsts = first_write_wins(parse_messages(spread(batch))).persist()
+    try:
+        firsts = batch_firsts
+        seen = store.read_batches(spark, seen_path)
+        if seen is not None:
+            earlier = seen.where(F.col("batch_id").cast("long") < int(epoch))
+            firsts = batch_firsts.join(stored_ids_among(earlier, batch_firsts), "transactionId", "left_anti")
+        store.write_batch(firsts.select("transactionId"), seen_path, str(int(epoch)))
+        advance_pairs(firsts, epoch, target, **rule)
+    finally:
         batch_firsts.unpersist()
 
 
-def start_repeat_alerts(records: DataFrame, target: str, checkpoint: str, available_now: bool = False, trigger_seconds: int = 10, **rule):
-    """Run the repeated-payment rule continuously; alerts go to `target`/repeat_alerts."""
-    writer = records.writeStream.foreachBatch(lambda df, eid: repeat_alerts_batch(df, eid, target, **rule)).option(
-        "checkpointLocation", checkpoint
+class KeepFirstArrival(StatefulProcessor):
+    """Per transaction id: pass on its earliest record once, and nothing after."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", T.StructType([T.StructField("seen", T.BooleanType())]))
+
+    def handleInputRows(self, key, rows, timerValues):
+        if self.seen.exists():
+            return
+        records = pd.concat(list(rows), ignore_index=True).sort_values(["arrival_ts", "partition", "offset"], kind="mergesort")
+        self.seen.update((True,))
+        yield records.head(1)
+
+    def close(self) -> None:
+        pass
+
+
+def first_arrivals_in_state(records: DataFrame) -> DataFrame:
+    """The first arrival of each transaction id on a stream, remembered in the state store."""
+    parsed = parse_messages(records).where(F.col("transactionId").isNotNull())
+    return parsed.groupBy("transactionId").transformWithStateInPandas(
+        statefulProcessor=KeepFirstArrival(), outputStructType=parsed.schema, outputMode="Append", timeMode="None"
     )
+
+
+def start_repeat_alerts(
+    records: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = False,
+    trigger_seconds: int = 10,
+    ids_in_state: bool = False,
+    **rule,
+):
+    """Run the repeated-payment rule continuously; alerts go to `target`/repeat_alerts.
+
+    With `ids_in_state`, first arrivals are kept in the RocksDB state store (a Python
+    stateful processor per id; the package must be available on the executors) instead
+    of the `seen_ids` table, so a batch's cost no longer grows with all ids ever seen.
+    """
+    if ids_in_state:
+        records.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+        stream, step = first_arrivals_in_state(records), advance_pairs
+    else:
+        stream, step = records, repeat_alerts_batch
+
+    def run_batch(df, epoch):
+        if not df.isEmpty():
+            step(df, epoch, target, **rule)
+
+    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 

@@ -172,3 +172,26 @@ def test_claiming_consumer_matches_batch_ledger_and_restarts(spark, scratch, fol
             spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
         else:
             spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+
+
+def test_repeat_alert_stream_with_ids_in_state(spark, scratch, folder):
+    exact = _rule_over_topic(spark, folder)
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
+    try:
+        stream_dir = split_by_time(f"{folder}/txn_messages.parquet", f"{scratch}/in", "txn_messages", "timestamp", 3)
+        records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob="txn_messages-*.parquet")
+        query = alert_streams.start_repeat_alerts(records, f"{scratch}/out", f"{scratch}/ck", available_now=True, ids_in_state=True)
+        query.awaitTermination()
+        found = [r["transactionId"] for r in alert_streams.repeat_alerts_found(spark, f"{scratch}/out").collect()]
+        assert set(found) <= exact and len(found) == len(set(found))
+
+        one = f"{scratch}/one"
+        records = sources.stored_table(spark, folder, "txn_messages", MESSAGE_SCHEMA)
+        query = alert_streams.start_repeat_alerts(records, one, f"{one}-ck", available_now=True, ids_in_state=True)
+        query.awaitTermination()
+        assert {r["transactionId"] for r in alert_streams.repeat_alerts_found(spark, one).collect()} == exact
+    finally:
+        if before is None:
+            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+        else:
+            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
