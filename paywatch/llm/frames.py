@@ -1,8 +1,12 @@
 """Small helpers that the corpus operators share."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paywatch.plans.store import shared_folder
+
 #: White space as the word rules of this package define it.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -38,3 +42,10 @@ def remainder(column: str, n: int):
 def share_of_cores(frame: DataFrame, per_core: int = 3) -> int:
     """Partitions for small per-document rows, by the session's own setting."""
     return max(per_core, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def kept_table(frame: DataFrame) -> DataFrame:
+    """The frame written once to the shared folder and read again: lineage ends there, and it is compressed."""
+    path = shared_folder(frame.sparkSession, "paywatch", "llm", uuid.uuid4().hex)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -11,6 +11,7 @@ from paywatch.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     sharding,
     simhash_dedup,
 )
@@ -81,3 +82,9 @@ def quality_scores(spark, folder):
     model = quality_classifier.learn(docs.where(~held_out), stored(spark, folder, "labels"))
     return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
         "predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
+def documents_without_repeats(spark, folder):
+    """What is left of each document without passages of 200 bytes or more that occur elsewhere too."""
+    left = repeated_passages.without_repeats(stored(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
