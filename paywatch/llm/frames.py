@@ -29,6 +29,12 @@ def keyed(docs: DataFrame) -> DataFrame:
     return texts(docs).select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """`row_key` as in `keyed`, and the whole row as `document`, so that no column's name can clash."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return docs.select(F.xxhash64("doc_id", text).alias("row_key"), F.struct("*").alias("document"))
+
+
 def lowered(text):
     """Lower case for A-Z alone; other letters stay."""
     return F.translate(text, UPPER, LOWER)

@@ -8,6 +8,7 @@ from paywatch.llm import (
     bpe,
     credentials,
     decontamination,
+    hidden_markov,
     personal_data,
     quality_classifier,
     quality_rules,
@@ -88,3 +89,11 @@ def documents_without_repeats(spark, folder):
     """What is left of each document without passages of 200 bytes or more that occur elsewhere too."""
     left = repeated_passages.without_repeats(stored(spark, folder, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores(spark, folder):
+    """Each document's log10 probability under two language models trained on nine tenths of the documents."""
+    docs = stored(spark, folder, "documents")
+    held_out = remainder("doc_id", 10) == 0
+    return hidden_markov.score_texts(docs, docs.where(~held_out)).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -133,9 +133,10 @@ def links_by_anchor(most: int):
 
 
 def near_duplicates(docs: DataFrame, size: int = 3, most: int = MOST_BITS) -> DataFrame:
-    """row_key, doc_id, fingerprint and component_id: the smallest doc_id that links lead to.
+    """row_key, doc_id, fingerprint, component and component_id: the smallest doc_id that links lead to.
 
-    At most 3 bits may differ. A component without any doc_id has a null component_id.
+    At most 3 bits may differ. `component` tells components apart; one without any doc_id has a
+    null component_id.
     """
     if not 0 <= most <= MOST_BITS:
         raise ValueError("the anchors find links of at most 3 differing bits")
@@ -151,5 +152,5 @@ def near_duplicates(docs: DataFrame, size: int = 3, most: int = MOST_BITS) -> Da
     named = smallest.join(groups, smallest["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "doc_id", F.coalesce("component", "fingerprint").alias("component"))
     ids = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return prints.join(named.drop("doc_id").join(ids, "component").drop("component"), "fingerprint").select(
-        "row_key", "doc_id", "fingerprint", "component_id")
+    return prints.join(named.drop("doc_id").join(ids, "component"), "fingerprint").select(
+        "row_key", "doc_id", "fingerprint", "component", "component_id")
