@@ -48,8 +48,8 @@ def message_values(spark, folder):
 
 
 def sql_view_alerts(spark, folder):
-    """High-value rows found by the consumer's own SQL over a view of the decoded topic."""
-    return sqlview.sql_view(_parsed(spark, folder), sqlview.HIGH_VALUE_STATEMENT, view="decoded_transactions")
+    """High-value payments per transaction type, asked in SQL of a view of the decoded topic."""
+    return sqlview.sql_view(_parsed(spark, folder), sqlview.ALERTS_BY_TYPE, view="decoded_transactions")
 
 
 def corrupt_messages(spark, folder):
@@ -282,12 +282,9 @@ def transaction_stream_job(spark, folder):
 def stream_restart_job(spark, folder, group: str = "ledger-writer"):
     """Resume the consumer from a group's committed offsets; returns the records read."""
     target = _target(spark, "stream_restart")
-    resumed = offsets.resumed_records(
-        tables.read_table(spark, folder, "txn_messages"), tables.offset_commits(spark, folder), group
-    ).checkpoint()
-    return consumer.restart_from_commits(
-        spark, target, resumed, tables.ledger(spark, folder), tables.summary(spark, folder), label=f"restart-{group}"
-    )
+    commits = consumer.commits_so_far(spark, target, tables.offset_commits(spark, folder), group)
+    resumed = offsets.resumed_records(tables.read_table(spark, folder, "txn_messages"), commits, group).checkpoint()
+    return consumer.restart_from_commits(spark, target, resumed, tables.ledger(spark, folder), tables.summary(spark, folder))
 
 
 def high_value_alerts_stream(spark, folder):
@@ -296,7 +293,7 @@ def high_value_alerts_stream(spark, folder):
     records = stream_sources.stored_table(spark, folder, "txn_messages", MESSAGE_SCHEMA)
     query = alert_streams.start_high_value_alerts(records, f"{target}/alerts", f"{target}/_checkpoints/alerts", available_now=True)
     query.awaitTermination()
-    return spark.read.parquet(f"{target}/alerts")
+    return alert_streams.high_value_alerts_found(spark, f"{target}/alerts")
 
 
 def repeat_alerts_stream(spark, folder):

@@ -22,6 +22,9 @@ _WRAPPED = T.ArrayType(_TEXT_FIELDS)
 # NaN and Infinity are not JSON; raw control characters inside strings neither.
 _LENIENT_OPTIONS = {"allowNonNumericNumbers": "false"}
 
+# Stands after a value to show that the parser read all of it.
+END_MARK = "~end of value~"
+
 # A JSON number, or a string holding one, as the lenient reader accepts for amounts.
 NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # A plain decimal number, the only form a strictly validated string amount may take.
@@ -41,19 +44,24 @@ def _col(c) -> Column:
 
 
 def wrapped_fields(value) -> Column:
-    """Parse `[value]` as an array of objects with six text fields.
+    """Parse `[value, end mark]` as an array of objects with six text fields.
 
-    Wrapping makes Jackson check the whole text: an empty message gives an empty
-    array, text after the object or a second object gives NULL or two elements, and
-    a message that is itself an array or a scalar fails to be an object.
+    Wrapping makes Jackson check the whole text. The end mark comes back as the last
+    element only when nothing closed the array before it, so text after a stray bracket
+    shows, as do a second object, an array or a scalar.
     """
-    wrapped = F.concat(F.lit("["), _col(value), F.lit("]"))
-    return F.from_json(wrapped, _WRAPPED, _LENIENT_OPTIONS)
+    return F.from_json(_marked(value), _WRAPPED, _LENIENT_OPTIONS)
+
+
+def _marked(value) -> Column:
+    value = _col(value)
+    return F.when(~F.contains(value, F.lit(END_MARK)), F.concat(F.lit("["), value, F.lit(f',{{"transactionId":"{END_MARK}"}}]')))
 
 
 def is_single_object(wrapped: Column) -> Column:
-    """True when the wrapped parse holds exactly one object; never NULL."""
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    """True when the wrapped parse holds exactly one object and then the end mark; never NULL."""
+    last = F.get(wrapped, F.lit(1)).getField("transactionId").cast("string")
+    return F.coalesce((F.size(wrapped) == 2) & F.get(wrapped, F.lit(0)).isNotNull() & (last == END_MARK), F.lit(False))
 
 
 def amount_from_text(raw) -> Column:
@@ -84,9 +92,23 @@ def timestamp_from_text(raw) -> Column:
 
 
 def single_object_fields(wrapped) -> Column:
-    """The wrapped parse when it holds exactly one object, else NULL (see `wrapped_fields`)."""
+    """An array of the one object that the wrapped parse holds, else NULL (see `wrapped_fields`)."""
     wrapped = _col(wrapped)
-    return F.when(is_single_object(wrapped), wrapped)
+    return F.when(is_single_object(wrapped), F.slice(wrapped, 1, 1))
+
+
+def number_as_sent(field: str, parsed, value) -> Column:
+    """`parsed`, but a fractional number as the message writes it: the parser rewrites 7.50 as 7.5."""
+    parsed = _col(parsed)
+    sent = F.regexp_extract(_col(value), rf"""["']{field}["']\s*:\s*(-?[0-9][0-9.eE+-]*)""", 1)
+    return F.when(parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & (sent != ""), sent).otherwise(parsed)
+
+
+def date_text(parsed, value) -> Column:
+    """`parsed`, or NULL for digits in quotes: only a JSON number is epoch milliseconds."""
+    parsed = _col(parsed)
+    quoted = _col(value).rlike(r"""["']transactionDate["']\s*:\s*["']""")
+    return F.when(~(parsed.rlike(EPOCH_MILLIS) & quoted), parsed)
 
 
 def typed_fields(prefix: str = "") -> dict:
@@ -139,12 +161,10 @@ _STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "fals
 def strict_fields(body) -> Column:
     """Parse `[body]` strictly into an array of objects with six VARIANT fields.
 
-    As with `wrapped_fields`, the body is one object exactly when the array has one
-    element; anything else (invalid JSON, an array, a scalar, trailing text) is NULL or
-    has another size.
+    The end mark follows the body as in `wrapped_fields`, so `is_single_object` tells
+    whether the body is exactly one object.
     """
-    wrapped = F.concat(F.lit("["), _col(body), F.lit("]"))
-    return F.from_json(wrapped, _STRICT_WRAPPED, _STRICT_OPTIONS)
+    return F.from_json(_marked(body), _STRICT_WRAPPED, _STRICT_OPTIONS)
 
 
 def field_kind(v) -> Column:
@@ -184,7 +204,8 @@ def request_reason(ok, amount_kind, amount_text, date_kind, date_text, type_kind
         return kind.isNotNull() & (kind != "NULL")
 
     bad_amount = present(a_kind) & ~is_numeric_kind(a_kind) & ~((a_kind == "STRING") & a_text.rlike(PLAIN_DECIMAL))
-    bad_date = present(d_kind) & ~is_integer_kind(d_kind) & ~((d_kind == "STRING") & d_text.rlike(ISO_DATE_TIME))
+    bad_date = present(d_kind) & ~is_integer_kind(d_kind) & ~(
+        (d_kind == "STRING") & d_text.rlike(ISO_DATE_TIME) & timestamp_from_text(d_text).isNotNull())
     bad_type = present(t_kind) & ~((t_kind == "STRING") & t_text.isin(*VALID_TYPES))
     return (
         F.when(~ok, F.lit("malformed_json"))

@@ -52,12 +52,15 @@ def repeat_candidates(rows: DataFrame, threshold=REPEAT_THRESHOLD) -> DataFrame:
 def repeat_hits(candidates: DataFrame, within_seconds: int = REPEAT_WITHIN_SECONDS) -> DataFrame:
     """Add `hits`: candidates of the same sender dated in (t - within, t], itself included.
 
-    Keeps only rows with at least two hits. Senders compare exactly.
+    Keeps only rows with at least two hits. Senders compare exactly. Payments are first
+    counted per sender and exact time, so a sender with very many payments at one time is
+    one row in the range count.
     """
     width = within_seconds * MICROS
+    key = ["fromAccountId", "transactionDate"]
     us = F.unix_micros("transactionDate")
     bucket = F.floor(us / F.lit(width)).cast("long")
-    visits = candidates.select(
+    visits = candidates.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).select(
         "*",
         F.inline(
             F.array(
@@ -66,16 +69,9 @@ def repeat_hits(candidates: DataFrame, within_seconds: int = REPEAT_WITHIN_SECON
             )
         ),
     )
-    in_range = (
-        Window.partitionBy("fromAccountId", "_bucket")
-        .orderBy(F.unix_micros("transactionDate"))
-        .rangeBetween(-(width - 1), 0)
-    )
-    return (
-        visits.withColumn("hits", F.count(F.lit(1)).over(in_range))
-        .where(F.col("_own") & (F.col("hits") >= 2))
-        .drop("_bucket", "_own")
-    )
+    in_range = Window.partitionBy("fromAccountId", "_bucket").orderBy(us).rangeBetween(-(width - 1), 0)
+    hits = visits.withColumn("hits", F.sum("_n").over(in_range)).where(F.col("_own") & (F.col("hits") >= 2)).select(*key, "hits")
+    return candidates.join(hits, key)
 
 
 def repeat_alerts(ledger: DataFrame, threshold=REPEAT_THRESHOLD, within_seconds=REPEAT_WITHIN_SECONDS) -> DataFrame:

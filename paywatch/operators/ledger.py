@@ -47,18 +47,14 @@ def first_write_wins(parsed: DataFrame) -> DataFrame:
     return earliest_per_id(parsed, ARRIVAL_ORDER, carry)
 
 
-def stored_ids_among(stored: DataFrame, records: DataFrame, broadcast_limit: int = 1_000_000) -> DataFrame:
+def stored_ids_among(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The stored transaction ids that also occur in `records`.
 
-    A micro-batch is small and the stored table grows without end, so instead of
-    shuffling the stored ids for an anti-join on every batch, the batch's distinct ids
-    are broadcast and the stored id column is filtered map-side. The ids are counted
-    first and broadcast only below `broadcast_limit`; a larger set (a backfill) uses an
-    ordinary shuffled semi-join.
+    Spark measures the records' distinct ids while it runs: few of them, as in a
+    micro-batch, are broadcast to the stored table, many are joined by a shuffle.
     """
     ids = records.where(F.col("transactionId").isNotNull()).select("transactionId").distinct()
-    probe = F.broadcast(ids) if ids.count() <= broadcast_limit else ids
-    return stored.select("transactionId").join(probe, "transactionId", "left_semi")
+    return stored.select("transactionId").join(ids, "transactionId", "left_semi")
 
 
 def ledger_new_rows(parsed: DataFrame, ledger: DataFrame) -> DataFrame:

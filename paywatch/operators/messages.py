@@ -27,14 +27,16 @@ def parse_values(df: DataFrame, keep: tuple, value: str = "value", well_formed:
     beneath: a later filter on `amount` or `transactionId` runs on the decoded fields
     instead of being inlined as repeated JSON parses next to the scan.
     """
-    staged = df.select(*keep, jsoncols.wrapped_fields(value).alias("_wrapped"))
-    names = [c for c in staged.columns if c != "_wrapped"]
+    staged = df.select(*keep, F.col(value).alias("_value"), jsoncols.wrapped_fields(value).alias("_wrapped"))
+    names = [c for c in staged.columns if c not in ("_value", "_wrapped")]
     one = staged.select(
-        *names,
+        *names, "_value",
         jsoncols.is_single_object(F.col("_wrapped")).alias("_well_formed"),
         jsoncols.single_object_fields("_wrapped").alias("_one"),
     )
-    raw = one.select(*names, "_well_formed", F.inline_outer("_one"))
+    raw = one.select(*names, "_value", "_well_formed", F.inline_outer("_one")).withColumns(
+        {f: jsoncols.number_as_sent(f, f, "_value") for f in ("transactionId", "fromAccountId", "toAccountId")}
+        | {"transactionDate": jsoncols.date_text("transactionDate", "_value")})
     typed = jsoncols.typed_fields()
     return raw.select(
         *names,

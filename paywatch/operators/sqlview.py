@@ -1,4 +1,4 @@
-"""The consumer's SQL step: expose a batch as a temporary view and query it with SQL.
+"""Ask questions of a batch in SQL, through a temporary view.
 
 Each micro-batch replaces the view of the previous one. Inside `foreachBatch` the
 batch's own session (`df.sparkSession`) must be used.
@@ -6,13 +6,11 @@ batch's own session (`df.sparkSession`) must be used.
 
 from pyspark.sql import DataFrame
 
-# The consumer's two statements over the batch view: the total of recent amounts and
-# the high-value rows. `{view}` is the view name.
-RECENT_TOTAL_STATEMENT = (
-    "SELECT CAST(SUM(amount) AS DECIMAL(19,2)) AS total_amount FROM {view} "
-    "WHERE transactionDate > current_timestamp() - INTERVAL 1 MINUTE"
-)
-HIGH_VALUE_STATEMENT = "SELECT * FROM {view} WHERE amount > 10000"
+#: How many payments of each type exceed 10,000, and their total. `{view}` is the view's name.
+ALERTS_BY_TYPE = """
+SELECT transactionType, count(*) AS alerts, sum(amount) AS total_amount
+FROM {view} WHERE amount > 10000 GROUP BY transactionType
+"""
 
 
 def sql_view(batch: DataFrame, statement: str, view: str = "transactions") -> DataFrame:

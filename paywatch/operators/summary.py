@@ -86,7 +86,8 @@ def summary_replay(parsed: DataFrame, batch_seconds: int = BATCH_SECONDS, lookba
 
     Every window holding a record gives a row, corrupt and NULL values included.
     """
-    totals = window_totals(parsed, F.lit(True), batch_seconds, lookback_seconds)
+    # One row per window is kept, so that numbering them doesn't decode the topic again.
+    totals = window_totals(parsed, F.lit(True), batch_seconds, lookback_seconds).checkpoint()
     return number_in_time_order(totals, "timestamp").select("id", "total_amount", "timestamp")
 
 
@@ -95,7 +96,7 @@ def summary_replay_deduped(outcomes: DataFrame, batch_seconds: int = BATCH_SECON
 
     `outcomes` is `ledger.ledger_outcomes`: every record with its `reason`.
     """
-    totals = window_totals(outcomes, F.col("reason").isNull(), batch_seconds, lookback_seconds)
+    totals = window_totals(outcomes, F.col("reason").isNull(), batch_seconds, lookback_seconds).checkpoint()
     return number_in_time_order(totals, "timestamp").select("id", "total_amount", "timestamp")
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def append(df: DataFrame, url: str, table: str, properties: dict | None = None, batch_size: int = 10_000, max_connections: int = 8) -> None:
     """Append the rows of `df` to `table` at `url`, creating the table when absent."""
-    # coalesce only merges partitions (no shuffle) and never adds any.
-    df.coalesce(max_connections).write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties or {})
+    # A shuffle first, so that only the writing has so few tasks.
+    df.repartition(max_connections).write.option("batchsize", str(batch_size)).jdbc(url, table, mode="append", properties=properties or {})
 
 
 def read(

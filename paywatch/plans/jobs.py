@@ -7,6 +7,7 @@ back from storage, so the returned rows are exactly the stored ones.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paywatch.operators import ledger as ledger_ops
 from paywatch.operators import requests as request_ops
@@ -15,6 +16,10 @@ from paywatch.operators.summary import window_totals, number_in_time_order, summ
 from paywatch.plans import store
 from paywatch.schema import BATCH_SECONDS, LOOKBACK_SECONDS, SUMMARY_SCHEMA, TRANSACTION_FIELDS, TRANSACTION_SCHEMA
 
+TOPIC_SCHEMA = T.StructType([
+    T.StructField("request_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
+    T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+
 
 def decode_topic(spark: SparkSession, target: str, messages: DataFrame, batch_id: str = "decoded") -> DataFrame:
     """Decode the topic once into a typed table, partitioned by batch and arrival day.
@@ -52,14 +57,16 @@ def table_setup(spark: SparkSession, target: str, ledger: DataFrame, summary: Da
     return counts[0].unionByName(counts[1])
 
 
-def ledger_backfill(spark: SparkSession, target: str, parsed: DataFrame, ledger: DataFrame, batch_id: str = "backfill") -> DataFrame:
+def ledger_backfill(spark: SparkSession, target: str, parsed: DataFrame, ledger: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Merge a parsed topic into the ledger, insert-only with first write winning.
 
     Accepted records go to the ledger's `batch_id` partition, refused ones with their
     reason to `ledger_rejects`. Stored rows are never updated; the returned ledger is
-    every stored row plus the accepted records. Rerunning the same batch rewrites the
-    same partitions with the same rows.
+    every stored row plus the accepted records. The batch is named after its records
+    unless `batch_id` names it: the same records rewrite their own partitions, and other
+    records are added.
     """
+    batch_id = batch_id or store.batch_name(parsed, "topic", "partition", "offset")
     store.create_tables(spark, target, ledger, spark.createDataFrame([], SUMMARY_SCHEMA))
     stored = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, batch_id)
     parsed = parsed.persist()
@@ -80,15 +87,18 @@ def ledger_backfill(spark: SparkSession, target: str, parsed: DataFrame, ledger:
     return store.read_ledger(spark, target).select(*TRANSACTION_FIELDS)
 
 
-def summary_backfill(spark: SparkSession, target: str, parsed: DataFrame, summary: DataFrame, batch_id: str = "backfill") -> DataFrame:
+def summary_backfill(spark: SparkSession, target: str, parsed: DataFrame, summary: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Rebuild the summary series from stored arrivals and append it, ids continuing.
 
     One row per 10-second arrival window; the k-th window gets the largest stored id
-    plus k. Stored rows are untouched and a rerun adds no rows.
+    plus k. Stored rows are untouched. The batch is named after its records unless
+    `batch_id` names it; running it again keeps its ids and adds no rows.
     """
+    batch_id = batch_id or store.batch_name(parsed, "topic", "partition", "offset")
     store.create_tables(spark, target, spark.createDataFrame([], TRANSACTION_SCHEMA), summary)
     stored = store.history(spark, store.summary_path(target), SUMMARY_SCHEMA, batch_id)
-    last_id = F.coalesce(stored.select(F.max("id")).scalar(), F.lit(0))
+    own = store.read_summary(spark, target).where(F.col("batch_id") == batch_id).agg(F.min("id")).first()[0]
+    last_id = own - 1 if own else stored.agg(F.max("id")).first()[0] or 0
     totals = window_totals(parsed, F.lit(True), BATCH_SECONDS, LOOKBACK_SECONDS)
     rows = number_in_time_order(totals, "timestamp", start=last_id).select("id", "total_amount", "timestamp")
     store.write_batch(rows, store.summary_path(target), batch_id)
@@ -96,12 +106,14 @@ def summary_backfill(spark: SparkSession, target: str, parsed: DataFrame, summar
     return written.where(F.col("batch_id") == batch_id).select("id", "total_amount", "timestamp")
 
 
-def submit_transactions(spark: SparkSession, target: str, requests: DataFrame, batch_id: str = "submit") -> DataFrame:
+def submit_transactions(spark: SparkSession, target: str, requests: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Validate raw requests and publish each accepted one as an unkeyed JSON message.
 
     Messages are written to the `topic` table in received_at order (request_id breaking
-    ties); refused requests go to `request_refusals` with their reason.
+    ties); refused requests go to `request_refusals` with their reason. The batch is named
+    after its requests unless `batch_id` names it.
     """
+    batch_id = batch_id or store.batch_name(requests, "request_id")
     checked = request_ops.checked_requests(requests).persist()
     try:
         messages = request_ops.encoded_messages(checked).orderBy("received_at", "request_id")
@@ -114,7 +126,7 @@ def submit_transactions(spark: SparkSession, target: str, requests: DataFrame, b
     return topic.where(F.col("batch_id") == batch_id).select("request_id", "key", "value")
 
 
-def requests_to_ledger(spark: SparkSession, target: str, requests: DataFrame, ledger: DataFrame, batch_id: str = "requests") -> DataFrame:
+def requests_to_ledger(spark: SparkSession, target: str, requests: DataFrame, ledger: DataFrame, batch_id: str | None = None) -> DataFrame:
     """The whole system as one batch: validate requests, publish them, insert into the ledger.
 
     Published messages are parsed as the consumer parses them and inserted in received_at
@@ -122,16 +134,18 @@ def requests_to_ledger(spark: SparkSession, target: str, requests: DataFrame, le
     characters, or the id is stored or taken by an earlier accepted message. Refused
     requests and rejected messages are stored with their reason.
     """
-    published = submit_transactions(spark, target, requests, batch_id)
-    received = requests.select("request_id", "received_at")
-    messages = published.join(received, "request_id")
-    parsed = parse_values(messages, ("request_id", "received_at"))
+    batch_id = batch_id or store.batch_name(requests, "request_id")
+    submit_transactions(spark, target, requests, batch_id)
+    topic = store.read_table(spark, f"{target}/topic", TOPIC_SCHEMA).where(F.col("batch_id") == batch_id)
+    parsed = parse_values(topic, ("request_id", "received_at"))
     store.create_tables(spark, target, ledger, spark.createDataFrame([], SUMMARY_SCHEMA))
     stored = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, batch_id)
     order = ("received_at", "request_id")
     accepted = ledger_ops.accepted_records(parsed, stored, order=order).persist()
     try:
         store.write_batch(accepted.select(*TRANSACTION_FIELDS), store.ledger_path(target), batch_id)
+        inserted = accepted.select("transactionId", "request_id", *[f for f in TRANSACTION_FIELDS if f != "transactionId"])
+        store.write_batch(inserted, f"{target}/inserted", batch_id)
         rejected = (
             parsed.join(accepted.select("request_id", F.lit(True).alias("_ok")), "request_id", "left")
             .where(F.col("_ok").isNull())
@@ -140,7 +154,8 @@ def requests_to_ledger(spark: SparkSession, target: str, requests: DataFrame, le
         store.write_batch(rejected, f"{target}/message_rejects", batch_id)
     finally:
         accepted.unpersist()
-    return accepted.select("transactionId", "request_id", *[f for f in TRANSACTION_FIELDS if f != "transactionId"])
+    stored = store.read_table(spark, f"{target}/inserted", inserted.schema)
+    return stored.where(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def export_history_json(summary: DataFrame, path: str) -> None:
@@ -152,7 +167,7 @@ def export_history_json(summary: DataFrame, path: str) -> None:
     """
     history = summary_history(summary)
     newest = summary.select(F.max(F.struct("timestamp", "id"))).scalar()
-    obj = F.to_json(F.struct("id", "totalAmount", F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp")), {"ignoreNullFields": "false"})
+    obj = F.to_json(F.struct("id", "totalAmount", F.date_format("timestamp", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("timestamp")), {"ignoreNullFields": "false"})
     is_first = F.struct("timestamp", "id") == newest
     lines = history.select(
         "timestamp", "id", F.lit(0).alias("_tail"),

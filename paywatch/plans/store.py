@@ -41,11 +41,11 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | Non
         reader = reader.schema(schema if "batch_id" in schema.names else schema.add("batch_id", "string"))
     try:
         df = reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
-    # A folder without data files (an empty seed) has no partition folders to infer
-    # `batch_id` from; it holds no rows, so it counts as absent.
-    return df if df.inputFiles() else None
+    return df
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -62,13 +62,17 @@ def history(spark: SparkSession, path: str, schema, batch_id: str) -> DataFrame:
 
 def write_batch(df: DataFrame, path: str, batch_id: str) -> None:
     """Replace partition `batch_id` of the table at `path` with the rows of `df`."""
-    (
-        df.withColumn("batch_id", F.lit(str(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    df.drop("batch_id").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def batch_name(rows: DataFrame, *key: str) -> str:
+    """A name for the batch that `rows` are, from the number and content of their keys.
+
+    The same rows give the same name in any order, so a job that runs again replaces its
+    own partition; other rows give another name, so they never replace it.
+    """
+    n, total = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*key).cast("decimal(38,0)"))).first()
+    return f"rows-{n}-{int(total or 0) % (1 << 64):x}" if n else "rows-0"
 
 
 def _copy(schema: StructType) -> StructType:

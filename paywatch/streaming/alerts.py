@@ -35,7 +35,7 @@ from paywatch.operators.alerts import high_value_alerts, repeat_candidates, repe
 from paywatch.operators.ledger import first_write_wins, stored_ids_among
 from paywatch.operators.messages import parse_messages
 from paywatch.plans import store
-from paywatch.schema import HIGH_VALUE_THRESHOLD, REPEAT_THRESHOLD, REPEAT_WITHIN_SECONDS
+from paywatch.schema import HIGH_VALUE_THRESHOLD, MESSAGE_SCHEMA, REPEAT_THRESHOLD, REPEAT_WITHIN_SECONDS
 from paywatch.sources.tables import spread
 
 ALERT_COLUMNS = ("transactionId", "fromAccountId", "amount", "transactionDate")
@@ -50,6 +50,12 @@ def start_high_value_alerts(records: DataFrame, path: str, checkpoint: str, thre
     return writer.start(path)
 
 
+def high_value_alerts_found(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts stored at `path`; an empty frame of their shape when there are none."""
+    shape = high_value_alerts(parse_messages(spark.createDataFrame([], MESSAGE_SCHEMA)))
+    return spark.read.schema(shape.schema).parquet(path)
+
+
 def _latest_before(spark: SparkSession, path: str, schema_ddl: str, epoch: int) -> DataFrame:
     """The snapshot written by the latest batch before `epoch`; empty before the first."""
     empty = spark.createDataFrame([], schema_ddl)

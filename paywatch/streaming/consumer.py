@@ -152,21 +152,30 @@ def run_to_end(records: DataFrame, target: str, ledger: DataFrame, summary: Data
     return ledger_additions(records.sparkSession, target)
 
 
+def commits_so_far(spark: SparkSession, target: str, commits: DataFrame, group: str) -> DataFrame:
+    """The commit log with the positions that earlier restarts under `target` reached for `group`."""
+    fields = ("group_id", "topic", "partition", "committed_offset", "commit_ts")
+    own = store.read_table(spark, f"{target}/offset_commits", commits.select(*fields[1:]).schema)
+    return commits.select(*fields).unionByName(own.select(F.lit(group).alias("group_id"), *fields[1:]))
+
+
 def restart_from_commits(
     spark: SparkSession,
     target: str,
     resumed: DataFrame,
     ledger: DataFrame,
     summary: DataFrame,
-    label: str = "restart",
+    label: str | None = None,
 ) -> DataFrame:
     """Process records resumed from committed offsets as one batch, then commit.
 
-    The batch is written as partition `label`; only after its writes succeed does the
-    group's new position (one past the last offset read per partition) go to the
-    `offset_commits` table. A second restart from the same commits rewrites the same
-    partitions. Returns the resumed records.
+    The batch is written as partition `label`, by default named after its records; only
+    after its writes succeed does the group's new position (one past the last offset read
+    per partition) go to the `offset_commits` table, where `commits_so_far` finds it. A
+    second restart from the same commits rewrites the same partitions. Returns the resumed
+    records.
     """
+    label = label or store.batch_name(resumed, "topic", "partition", "offset")
     store.create_tables(spark, target, ledger, summary)
     # The batch's processing time is taken as the last arrival it holds.
     as_of = resumed.select(F.max("timestamp")).scalar()

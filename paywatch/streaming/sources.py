@@ -48,10 +48,14 @@ def stored_table(
 ) -> DataFrame:
     """Stream the Parquet files of table `name` stored in `folder`, for replays.
 
-    Files are picked by name, `name`.parquet unless `file_glob` says otherwise, and
-    taken oldest first; `max_files_per_trigger` cuts the stream into several batches.
+    The table is one file or a folder of part files. With `file_glob`, the files of
+    `folder` whose names match are read instead. Files are taken oldest first;
+    `max_files_per_trigger` cuts the stream into several batches.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", file_glob or f"{name}.parquet").parquet(folder)
+    if file_glob is not None:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    # A pattern is resolved to the file or folder itself; a plain path to one file is refused.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

@@ -124,3 +124,26 @@ def test_analytics_export_of_an_empty_series_is_an_empty_array(spark, scratch):
     jobs.export_history_json(spark.createDataFrame([], SUMMARY_SCHEMA), f"{scratch}/empty")
     text = "".join(open(p).read() for p in sorted(glob.glob(f"{scratch}/empty/part-*")))
     assert json.loads(text) == []
+
+
+def test_a_second_backfill_adds_to_the_first(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    parsed = messages.parse_messages(tables.messages(spark, folder))
+    led, summ = tables.ledger(spark, folder), tables.summary(spark, folder)
+    noon = F.lit("2026-03-03 12:00:00").cast("timestamp")
+    halves = [parsed.where(F.col("arrival_ts") < noon), parsed.where(F.col("arrival_ts") >= noon)]
+    whole = as_set(jobs.ledger_backfill(spark, f"{scratch}/one", parsed, led).collect(), list(FIELDS))
+    jobs.summary_backfill(spark, f"{scratch}/one", parsed, summ)
+    for half in [*halves, halves[0]]:
+        twice = jobs.ledger_backfill(spark, f"{scratch}/two", half, led)
+        jobs.summary_backfill(spark, f"{scratch}/two", half, summ)
+    assert as_set(twice.collect(), list(FIELDS)) == whole
+    series = [as_set(store.read_summary(spark, f"{scratch}/{t}").collect(), ["id", "total_amount", "timestamp"]) for t in ("one", "two")]
+    assert series[0] == series[1]
+
+
+def test_an_empty_batch_replaces_its_rows(spark, scratch):
+    rows = spark.range(3)
+    store.write_batch(rows, f"{scratch}/t", "a")
+    store.write_batch(rows.limit(0), f"{scratch}/t", "a")
+    assert store.read_batches(spark, f"{scratch}/t", rows.schema).count() == 0

@@ -140,16 +140,32 @@ def test_escaped_strings_survive_encoding(spark, value):
     assert again.first()["transactionId"] == parsed.first()["transactionId"]
 
 
-def test_sql_view_statement_finds_the_high_value_rows(spark):
+def test_sql_view_counts_the_high_value_rows(spark):
     from paywatch.operators import alerts, sqlview
 
     import golden
 
     parsed = messages.parse_messages(golden.records(spark))
-    by_sql = sqlview.sql_view(parsed, sqlview.HIGH_VALUE_STATEMENT, view="golden_batch")
-    assert sorted(r["offset"] for r in by_sql.collect()) == sorted(r["offset"] for r in alerts.high_value_alerts(parsed).collect())
-    total = sqlview.sql_view(parsed, sqlview.RECENT_TOTAL_STATEMENT, view="golden_batch").collect()
-    assert len(total) == 1 and total[0]["total_amount"] is None
+    by_sql = sqlview.sql_view(parsed, sqlview.ALERTS_BY_TYPE, view="golden_batch").collect()
+    assert sum(r["alerts"] for r in by_sql) == alerts.high_value_alerts(parsed).count()
+
+
+# Made up for the test: values that look like one object but are not, and numbers to keep as sent.
+@pytest.mark.parametrize(("value", "well_formed", "transaction_id", "date_read"), [
+    ("null", False, None, False),
+    ('{"transactionId":"x"}] trailing', False, None, False),
+    ('{"transactionId":"x"},{"transactionId":"y"}', False, None, False),
+    ('{"transactionId":7.50}', True, "7.50", False),
+    ('{"transactionId":1e5}', True, "1e5", False),
+    ('{"transactionId":"7.50","transactionDate":1721571624104}', True, "7.50", True),
+    ('{"transactionId":"x","transactionDate":"1721571624104"}', True, "x", False),
+    ('{"transactionId":"x","transactionDate":"2024-07-21T14:20:24Z"}', True, "x", True),
+])
+def test_one_object_and_its_numbers_as_sent(spark, value, well_formed, transaction_id, date_read):
+    row = messages.parse_messages(records(spark, [value])).first()
+    assert row["corrupt"] is not well_formed
+    assert row["transactionId"] == transaction_id
+    assert (row["transactionDate"] is not None) == date_read
 
 
 def test_message_values_keep_every_record(spark, folder):

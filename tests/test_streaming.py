@@ -195,3 +195,14 @@ def test_repeat_alert_stream_with_ids_in_state(spark, scratch, folder):
             spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
         else:
             spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+
+
+def test_a_table_of_part_files_streams_like_one_file(spark, data_root, scratch):
+    one = f"{data_root}/sf0.001"
+    tables.read_table(spark, one, "txn_messages").repartition(3).write.parquet(f"{scratch}/txn_messages.parquet")
+    found = []
+    for i, folder in enumerate((one, scratch)):
+        records = sources.stored_table(spark, folder, "txn_messages", MESSAGE_SCHEMA)
+        alert_streams.start_high_value_alerts(records, f"{scratch}/alerts{i}", f"{scratch}/ck{i}", available_now=True).awaitTermination()
+        found.append(as_set(alert_streams.high_value_alerts_found(spark, f"{scratch}/alerts{i}").collect(), ["partition", "offset"]))
+    assert found[0] and found[0] == found[1]
