@@ -12,19 +12,18 @@ tokens of the ids with one space, as the library does for a vocabulary without a
 
 import json
 import unicodedata
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Different words whose ids a worker remembers; when full, it forgets them all.
-REMEMBERED_WORDS = 300_000
+#: Different runs of characters whose ids a worker remembers; when full, it forgets them all.
+REMEMBERED_WORDS = 500_000
 SPACE = r"\t-\r \x85\xa0  -     　"
 SEPARATORS = set("\x1c\x1d\x1e\x1f")
 NEVER = 1 << 62
@@ -95,7 +94,8 @@ class Vocabulary:
         model = given["model"]
         self.ids: dict[str, int] = dict(model["vocab"])
         self.special = {t["content"]: t["id"] for t in given["added_tokens"]}
-        self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        names = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
+        self.tokens = pa.array([names.get(i, "") for i in range(max(names) + 1)], pa.large_string())
         end, names = model["end_of_word_suffix"] or "", printable_bytes()
         self.letter = np.array([self.ids[x] for x in names], np.int64)
         self.last_letter = np.array([self.ids[x + end] for x in names], np.int64)
@@ -107,11 +107,12 @@ class Vocabulary:
         self.words = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+").findall
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.gaps = regex.compile(rf"[^{SPACE}]+").findall
-        self.known: dict[str, list[int]] = {}  # ids of words
-        self.runs: dict[str | int, tuple[int, ...]] = {}  # ids of runs between white space, or of special tokens
+        #: Ids of runs between white space, or of special tokens, as four bytes each.
+        self.runs: dict[str | int, bytes] = {}
 
-    def learn_words(self, words: list[str]) -> None:
-        """Remember the ids of new words, worked out together for words of about the same length."""
+    def word_ids(self, words: list[str]) -> list[bytes]:
+        """Each word's ids as four bytes each, worked out together for words of about the same length."""
+        out = [b""] * len(words)
         data = [w.encode() for w in words]
         lengths = np.array([len(d) for d in data])
         widths = np.array([1 << max(1, n - 1).bit_length() for n in lengths.tolist()])
@@ -125,10 +126,11 @@ class Vocabulary:
                 symbols[filled] = self.letter[letters]
                 symbols[np.arange(len(some)), n - 1] = self.last_letter[letters[np.cumsum(n) - 1]]
                 symbols = merge_words(symbols, n, self.pairs, self.ranks, self.merged)
-                ids = symbols[symbols >= 0].tolist()
-                ends = np.cumsum((symbols >= 0).sum(axis=1)).tolist()
+                ids = symbols[symbols >= 0].astype("<i4").tobytes()
+                ends = (4 * np.cumsum((symbols >= 0).sum(axis=1))).tolist()
                 for i, a, b in zip(some.tolist(), [0, *ends], ends, strict=False):
-                    self.known[words[i]] = ids[a:b]
+                    out[i] = ids[a:b]
+        return out
 
     def split(self, text: str) -> list:
         """The text's runs without white space, lower-cased; special tokens stand as their ids."""
@@ -144,25 +146,30 @@ class Vocabulary:
             out += self.gaps(part.lower()) if SEPARATORS & set(part) else part.lower().split()
         return out
 
-    def encode(self, texts: list[str]) -> list[array]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; strings of the special tokens in it become those tokens."""
-        split = [self.split(text) for text in texts]
-        runs = self.runs
+        split, runs = [self.split(text) for text in texts], self.runs
         new = {r for text in split for r in text if r not in runs}
         if len(runs) + len(new) > REMEMBERED_WORDS:
             runs.clear()
             new = {r for text in split for r in text}
-        words = {r: self.words(r) for r in new if r.__class__ is str}
-        self.learn_words(list(set(chain.from_iterable(words.values())) - self.known.keys()))
-        known = self.known.__getitem__
-        runs.update((r, tuple(chain.from_iterable(map(known, found)))) for r, found in words.items())
-        runs.update((r, (r,)) for r in new if r.__class__ is int)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        return [array("i", chain.from_iterable(map(runs.__getitem__, text))) for text in split]
-
-    def decode(self, ids) -> str:
-        return " ".join([self.tokens[i] for i in ids])
+        runs.update((r, r.to_bytes(4, "little")) for r in new if r.__class__ is int)
+        new = [r for r in new if r.__class__ is str]
+        # A run of letters is one word; only others need to be cut.
+        whole = [r for r in new if r.isalpha()]
+        runs.update(zip(whole, self.word_ids(whole), strict=True))
+        cut = {r: self.words(r) for r in new if not r.isalpha()}
+        parts = list({w for found in cut.values() for w in found})
+        known = dict(zip(parts, self.word_ids(parts), strict=True)).__getitem__
+        runs.update((r, b"".join(map(known, found))) for r, found in cut.items())
+        return [np.frombuffer(b"".join(map(runs.__getitem__, text)), "<i4") for text in split]
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids: its tokens, joined by one space."""
+        tokens = self.tokens.take(ids.flatten())
+        lengths = np.r_[0, pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)]
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), tokens), pa.scalar(" ", pa.large_string()))
+        return pc.if_else(ids.is_valid(), joined, None)
 
 
 def blocks(texts: pa.Array, characters: int) -> Iterator[list[str]]:
@@ -188,12 +195,9 @@ def encoded(text: Column, spec: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
-        known, flat, ends = vocabulary(spec), array("i"), array("i", [0])
-        for block in blocks(texts, BLOCK_CHARACTERS):
-            for ids in known.encode(block):
-                flat.extend(ids)
-                ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+        found = [ids for block in blocks(texts, BLOCK_CHARACTERS) for ids in vocabulary(spec).encode(block)]
+        ends = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.array([], "<i4")])))
 
     return ids_of(text)
 
@@ -203,7 +207,6 @@ def decoded(ids: Column, spec: str) -> Column:
 
     @F.arrow_udf("string")
     def text_of(lists: pa.Array) -> pa.Array:
-        decode = vocabulary(spec).decode
-        return pa.array([decode(x.values.to_pylist()) if x.is_valid else None for x in lists], pa.string())
+        return vocabulary(spec).decode(lists).cast(pa.string())
 
     return text_of(ids)
