@@ -12,7 +12,7 @@ A null text has no words. Without labels the list is empty and only the fixed li
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paywatch.llm.frames import UPPER, WORD_GAP, remainder, texts
+from paywatch.llm.frames import UPPER, WORD_GAP, kept_table, remainder, texts
 
 SYMBOLS = "#*$%&|<>"
 #: Shares of a text that rules may limit; each is between 0 and 1 or a small mean.
@@ -150,8 +150,9 @@ def learn(measured: DataFrame, labels: DataFrame) -> DecisionList:
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per document: its counts, `base_failed`, and `kept` by the limits and the learned rules."""
-    rules = learn(measures(docs), labels)
-    return measures(docs).select(
+    measured = kept_table(measures(docs))  # a few numbers for each text, so that texts are read once
+    rules = learn(measured, labels)
+    return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         fails_limits().alias("base_failed"), (~fails_limits() & ~rules.rejects()).alias("kept"),
         rules.first_rule().alias("rule"))
