@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node of `edges` (a, b); a component is named by its smallest node.
+    """(node, component) for every node that `edges` (a, b) link to another; a component is named by its smallest node.
 
     Edges are rewired towards ever smaller neighbours until only stars are left: first each
     node's larger neighbours are linked to its smallest neighbour, then its smaller ones. Both
