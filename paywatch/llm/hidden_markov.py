@@ -57,7 +57,8 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 if len(held) > COUNTED:
                     yield counted(held)
                     held = Counter()
-        yield counted(held)
+        if held:
+            yield counted(held)
 
     return docs.select("text").mapInPandas(count, "word string, symbol int, n long").groupBy("word", "symbol").agg(F.sum("n").alias("n"))
 
