@@ -5,11 +5,12 @@ smallest hash are its trigger, and a phrase is a longest run of windows with the
 Phrases overlap, so every window lies in exactly one phrase; since the trigger depends on the
 window's bytes alone, equal windows have equal triggers wherever they stand.
 
-The corpus order of all suffixes would show repeated windows as neighbours. Only equality over
-200 bytes matters here, so that order is worked out as groups, and in two steps, as parse and
-dictionary allow. Phrases that occur twice repeat as a whole and are settled by counting the
-dictionary. Only where different phrases share a trigger, at the edges of repeated passages,
-are single windows compared, once for each different phrase.
+In the order of all suffixes of the corpus, repeated windows are neighbours. That order comes
+from the parse and its dictionary, the different phrases. Phrases that occur twice in the parse
+repeat as a whole, which counting them shows. Windows of different phrases are equal only if
+the phrases share a trigger, at the edges of repeated passages; the suffix array of those
+phrases puts the equal ones side by side. As no window reaches beyond its phrase, suffixes are
+ordered by their first 200 bytes, and what follows a phrase in the parse never decides.
 
 A null or short text has no window and keeps all its bytes. Rows that repeat are repeats of
 each other.
@@ -83,6 +84,32 @@ def window_hashes(data: bytes) -> list[int]:
     return [xxhash.xxh3_64_intdigest(data[i:i + LENGTH]) for i in range(len(data) - LENGTH + 1)]
 
 
+def suffix_ranks(data: np.ndarray, depth: int = LENGTH) -> np.ndarray:
+    """The rank of each suffix of `data` by its first `depth` (8 or more) bytes; equal ones share a rank.
+
+    Prefix doubling: suffixes ordered by n bytes are ordered by 2n with the ranks n bytes on.
+    Only groups that are still equal are sorted again. Suffixes shorter than `depth` have no
+    meaningful rank.
+    """
+    padded = np.r_[data, np.zeros(8, np.uint8)]
+    keys = sum(padded[k:k + len(data)].astype(np.uint64) << np.uint64(56 - 8 * k) for k in range(8))
+    ranks, left, n, step = np.zeros(len(data) + depth, np.int64), np.arange(len(data)), 8, 0
+    while True:
+        order = np.argsort(keys)
+        keys, left = keys[order], left[order]
+        place, group = np.arange(len(left)), ranks[left]
+        new = np.r_[True, keys[1:] != keys[:-1]][:len(left)]
+        # A rank is the place of a group's first suffix in the order of all.
+        begin = np.r_[True, group[1:] != group[:-1]][:len(left)]
+        ranks[left] = group + np.maximum.accumulate(np.where(new, place, 0)) - np.maximum.accumulate(np.where(begin, place, 0))
+        left = left[~(new & np.r_[new[1:], True][:len(left)])]
+        n += step
+        if n == depth or not len(left):
+            return ranks[:len(data)]
+        step = min(n, depth - n)
+        keys = ranks[left] << 32 | ranks[left + step]
+
+
 def runs(places: np.ndarray) -> list[tuple[int, int]]:
     """Runs of adjacent window starts, as (first byte, byte after the last window)."""
     if not len(places):
@@ -94,11 +121,13 @@ def runs(places: np.ndarray) -> list[tuple[int, int]]:
 def shared_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For different phrases, sorted by trigger: the bytes covered by windows that two of them hold."""
     def of(rows: pd.DataFrame) -> pd.DataFrame:
-        hashes = [window_hashes(bytes(x)) for x in rows["bytes"]]
-        sizes = [len(h) for h in hashes]
+        sizes = rows["bytes"].str.len().to_numpy()
+        ends = np.cumsum(sizes)
         # Windows with different triggers differ, so all triggers can be looked at together.
-        _, group, held = np.unique(np.array([x for h in hashes for x in h], np.uint64), return_inverse=True, return_counts=True)
-        found = np.split(held[group] > 1, np.cumsum(sizes)[:-1])
+        ranks = suffix_ranks(np.frombuffer(b"".join(rows["bytes"]), np.uint8))
+        inside = np.repeat(ends, sizes) - np.arange(len(ranks)) >= LENGTH  # the others run into the next phrase
+        times = np.bincount(ranks[inside])
+        found = np.split(inside & (times[np.minimum(ranks, len(times) - 1)] > 1), ends[:-1])
         out = [(key, start + a, start + b) for key, start, twice in zip(rows["row_key"], rows["start"], found, strict=True)
                for a, b in runs(np.flatnonzero(twice))]
         return pd.DataFrame(out, columns=["row_key", "begin", "end"])
