@@ -31,6 +31,8 @@ LENGTH, TRIGGER = 200, 32
 BLOCK = 1 << 22
 #: Different phrases with one trigger that one task compares.
 CROWD = 20_000
+#: Phrases whose suffixes are sorted together, if their triggers allow.
+SORTED_PHRASES = 300
 BYTE_CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 BASE = 0x9E3779B97F4A7C15
 
@@ -137,8 +139,11 @@ def shared_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = rows if rest is None else pd.concat([rest, rows])
         triggers = rows["trigger"].to_numpy()
         whole = int(np.searchsorted(triggers, triggers[-1])) if len(triggers) else 0  # the last trigger may go on
-        if whole:
-            yield of(rows.iloc[:whole])
+        # Few triggers at a time, so that sorting stays in the processor's cache.
+        firsts = np.flatnonzero(np.r_[True, triggers[1:] != triggers[:-1]][:len(triggers)])
+        cuts = np.unique(np.r_[firsts[np.searchsorted(firsts, np.arange(0, whole, SORTED_PHRASES))], whole]) if whole else []
+        for a, b in zip(cuts, cuts[1:], strict=False):
+            yield of(rows.iloc[a:b])
         rest = rows.iloc[whole:]
     if rest is not None and len(rest):
         yield of(rest)
