@@ -17,9 +17,9 @@ from paywatch.llm.queries import GOOD_SCORE, VOCABULARY_FILE
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects; it rejects none if the labels teach it nothing."""
     model = quality_classifier.learn(docs, stored(spark, sf_dir, "labels"))
-    return docs.where(model.score(F.col("text")) >= GOOD_SCORE)
+    return docs.where(model.accepts(model.score(F.col("text")), GOOD_SCORE))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ n-gram says how much more often good texts hold it than bad ones. Texts become u
 these ratios, and dual coordinate descent fits a linear model with hinge loss to them. Documents
 kept back from the fit turn margins into probabilities.
 
-Ratios come from all labelled documents. The linear model is fitted on at most SAMPLE of them,
-chosen by hash. A null text is an empty one and is scored like any other. Without labels of
-both classes every text scores one half.
+Ratios come from all labelled documents. The linear model is fitted on about SAMPLE documents of
+each class at most, chosen by hash, so that a rare class is not lost among the other; the
+probabilities are then corrected to the classes' shares among all labelled documents. A null text
+is an empty one and is scored like any other. Without two labelled documents of each class nothing
+is learned: every text scores one half, and none is rejected.
 """
 
 from collections.abc import Iterator
@@ -18,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Labelled documents of each class that the linear model is fitted on; a smaller class is used whole.
 SAMPLE = 8_000
 FEATURES = 1 << 17
 #: The first features: for each length, whether some run of repeated words is that long, then shares of words in runs.
@@ -43,8 +46,8 @@ def ngrams(text: str) -> np.ndarray:
     return np.unique(np.r_[np.array(marks, np.int64), np.maximum(threes, len(RUNS) + len(SHARES))]).astype(np.int32)
 
 
-def counted(labelled: DataFrame, share: float) -> DataFrame:
-    """How many good and bad texts hold each n-gram, summed per partition, and a hashed share of the texts themselves."""
+def counted(labelled: DataFrame, shares: tuple[float, float]) -> DataFrame:
+    """How many good and bad texts hold each n-gram, summed per partition, and a hashed share of the bad and of the good texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = np.zeros((2, FEATURES), np.int64)
         for rows in batches:
@@ -52,7 +55,7 @@ def counted(labelled: DataFrame, share: float) -> DataFrame:
             for text, quality, u in zip(rows["text"], rows["quality"], rows["u"], strict=True):
                 found = ngrams(text)
                 held[quality, found] += 1
-                if u < share:
+                if u < shares[quality]:
                     sample.append((None, quality, None, found, u))
             yield pd.DataFrame(sample, columns=["feature", "good", "bad", "found", "u"])
         some = np.flatnonzero(held.any(axis=0))
@@ -89,7 +92,8 @@ def fit_probability(margins: np.ndarray, good: np.ndarray) -> tuple[float, float
 
 
 class QualityModel:
-    def __init__(self, ratios: np.ndarray, weights: np.ndarray, slope: float, offset: float):
+    def __init__(self, ratios: np.ndarray, weights: np.ndarray, slope: float, offset: float, learned: bool = True):
+        self.learned = learned
         self.ratios, self.slope, self.offset = ratios.astype(np.float32), slope, offset
         self.weights, self.constant = weights[:-1].astype(np.float32), float(weights[-1])
 
@@ -106,14 +110,19 @@ class QualityModel:
 
         return scored(text)
 
+    def accepts(self, score: Column, least: float) -> Column:
+        """Whether a text of this score counts as good; every text does if nothing was learned."""
+        return score >= least if self.learned else F.lit(True)
+
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit to the documents that `labels` (doc_id, quality: 1 good, 0 bad) covers; other labels are left out."""
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    share = min(1.0, sample / max(1, known.count()))
+    sizes = {r.quality: r.n for r in docs.select("doc_id").join(known, "doc_id").groupBy("quality").agg(F.count("*").alias("n")).collect()}
+    n_bad, n_good = sizes.get(0, 0), sizes.get(1, 0)
     labelled = docs.select("doc_id", "text").join(known, "doc_id").select(
         "text", "quality", (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)).alias("u"))
-    found = counted(labelled, share).checkpoint()
+    found = counted(labelled, (min(1.0, sample / max(1, n_bad)), min(1.0, sample / max(1, n_good)))).checkpoint()
     sums = found.where("feature is not null").groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toPandas()
     held = np.zeros((2, FEATURES))
     held[:, sums["feature"]] = sums["bad"], sums["good"]
@@ -121,10 +130,12 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityMo
     ratios = np.log(part[1] / part[0])
     rows = found.where("feature is null").orderBy("u").toPandas()
     good, texts = rows["good"].to_numpy() == 1, list(rows["found"])
-    back = np.arange(len(rows)) % 5 == 0
+    back = np.where(good, np.cumsum(good), np.cumsum(~good)) % 5 == 1  # a fifth of each class, and at least one text
     if len({*good[back]}) < 2 or len({*good[~back]}) < 2:
-        return QualityModel(ratios, np.zeros(FEATURES + 1), 0.0, 0.0)
+        return QualityModel(ratios, np.zeros(FEATURES + 1), 0.0, 0.0, learned=False)
     weights = fit_hinge([t for t, b in zip(texts, back, strict=True) if not b], good[~back], ratios)
     model = QualityModel(ratios, weights, 1.0, 0.0)
     model.slope, model.offset = fit_probability(np.array([model.margin(t) for t, b in zip(texts, back, strict=True) if b]), good[back])
+    # The odds of the texts kept back become those of all labelled texts.
+    model.offset += float(np.log(n_good / n_bad) - np.log(good[back].sum() / (~good[back]).sum()))
     return model

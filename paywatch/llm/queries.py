@@ -82,7 +82,7 @@ def quality_scores(spark, folder):
     held_out = remainder("doc_id", 4) == 2
     model = quality_classifier.learn(docs.where(~held_out), stored(spark, folder, "labels"))
     return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
-        "predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+        "predicted", model.accepts(F.col("score"), GOOD_SCORE).cast("int"))
 
 
 def documents_without_repeats(spark, folder):
