@@ -1,10 +1,11 @@
 """Learned quality rules: an ordered list of threshold conditions that reject documents.
 
-Measures of each text are cut into a few levels, and labelled documents are counted per
-combination of levels. Sequential covering works on these counts: it grows a conjunction of
-thresholds that holds for bad documents and few good ones, prunes conditions that do not help
-on counts kept aside, sets the covered documents aside and starts again. The rules become one
-ordered Spark conditional expression.
+Sequential covering grows a conjunction of thresholds that holds for bad documents and few good
+ones, prunes conditions that do not help on documents kept aside, sets the covered documents
+aside and starts again. Each condition gets new thresholds, from the labelled documents that
+earlier rules leave and the rule so far covers; they are fine in the tails, where a rare kind of
+bad text stands out. Spark counts all these documents by threshold, and only the counts reach the
+driver. The rules become one ordered Spark conditional expression.
 
 A null text has no words. Without labels the list is empty and only the fixed limits reject.
 """
@@ -17,9 +18,10 @@ from paywatch.llm.frames import UPPER, WORD_GAP, kept_table, remainder, texts
 SYMBOLS = "#*$%&|<>"
 #: Shares of a text that rules may limit; each is between 0 and 1 or a small mean.
 MEASURES = ("symbol_share", "repeat_share", "dup_line_share", "upper_share", "word_length")
-#: Thresholds are these quantiles of the bad and of the good documents: at most 7 for each measure.
-BAD_STEPS, GOOD_STEPS = [0.05, 0.25, 0.5, 0.75], [0.01, 0.5, 0.99]
-MOST_RULES, MOST_CONDITIONS = 8, 3
+#: Thresholds are these quantiles of the bad and of the good documents, and the middle between neighbours.
+TAIL = [0.0, 0.0001, 0.001, 0.003, 0.01, 0.03, 0.05, 0.1, 0.25]
+STEPS = [*TAIL, 0.5, *(1 - q for q in reversed(TAIL))]
+MOST_RULES, MOST_CONDITIONS = 32, 3
 #: A rule must reject this many labelled documents at this precision or better.
 LEAST_COVERED, LEAST_PRECISION = 5, 0.9
 
@@ -84,68 +86,90 @@ class DecisionList:
     def first_rule(self) -> Column:
         found = F.lit(None).cast("int")
         for i, rule in reversed(list(enumerate(self.rules))):
-            holds = F.lit(True)
-            for measure, sign, limit in rule:
-                holds = holds & (F.col(measure) > limit if sign == ">" else F.col(measure) <= limit)
-            found = F.when(holds, i).otherwise(found)
+            found = F.when(_holds(rule), i).otherwise(found)
         return found
 
 
-def level_counts(labelled: DataFrame) -> tuple[dict[str, list[float]], list]:
-    """Thresholds of each measure, and how many good and bad documents have each levels' combination.
-
-    Both cover all labelled documents. The counts have at most 8 values in each of the few measures.
-    """
-    row = labelled.select(
-        *(F.percentile_approx(F.when(F.col("bad"), F.col(m)), BAD_STEPS, 10_000).alias(f"bad_{m}") for m in MEASURES),
-        *(F.percentile_approx(F.when(~F.col("bad"), F.col(m)), GOOD_STEPS, 10_000).alias(f"good_{m}") for m in MEASURES)).first()
-    cuts = {m: sorted({*(row[f"bad_{m}"] or []), *(row[f"good_{m}"] or [])}) for m in MEASURES}
-    level = lambda m: sum((F.when(F.col(m) > c, 1).otherwise(0) for c in cuts[m]), F.lit(0))
-    cells = (
-        labelled.groupBy(*(level(m).alias(m) for m in MEASURES), "aside")
-        .agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect()
-    )
-    return cuts, cells
+def _holds(rule: list[tuple[str, str, float]]) -> Column:
+    holds = F.lit(True)
+    for measure, sign, limit in rule:
+        holds = holds & (F.col(measure) > limit if sign == ">" else F.col(measure) <= limit)
+    return holds
+
+
+def thresholds(rows: DataFrame) -> dict[str, list[float]]:
+    """For each measure, where to cut the rows, in ascending order."""
+    row = rows.select(*(
+        F.percentile_approx(F.when(F.col("bad") == bad, F.col(m)), STEPS, 100_000).alias(f"{m}_{bad}")
+        for m in MEASURES for bad in (True, False))).first()
+    cuts = {}
+    for m in MEASURES:
+        values = sorted({*(row[f"{m}_True"] or []), *(row[f"{m}_False"] or [])})
+        cuts[m] = sorted({*values, *((a + b) / 2 for a, b in zip(values, values[1:], strict=False))})
+    return cuts
+
+
+def next_condition(rows: DataFrame) -> tuple[tuple[int, int], tuple[float, int], tuple[str, str, float] | None]:
+    """Bad and good documents among `rows`, and the worth, bad documents and condition of the best way to narrow them."""
+    cuts = thresholds(rows)
+    level = lambda m: F.size(F.filter(F.array(*map(F.lit, cuts[m])), lambda c: F.col(m) > c)) if cuts[m] else F.lit(0)
+    counts = {m: [[0, 0] for _ in range(len(cuts[m]) + 1)] for m in MEASURES}
+    for c in (
+        rows.select("bad", F.inline(F.array(*(F.struct(F.lit(m).alias("measure"), level(m).alias("level")) for m in MEASURES))))
+        .groupBy("measure", "level").agg(F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect()
+    ):
+        counts[c["measure"]][c["level"]] = [c["bad"], c["good"]]
+    everything = tuple(map(sum, zip(*counts[MEASURES[0]], strict=True)))
+    best, chosen = (0.0, 0, 0), None
+    for m in MEASURES:
+        bad = good = 0
+        for i, limit in enumerate(cuts[m]):
+            bad, good = bad + counts[m][i][0], good + counts[m][i][1]
+            # Of two thresholds that cover the same documents, the one further from ordinary values.
+            for sign, b, g, strict in (("<=", bad, good, -i), (">", everything[0] - bad, everything[1] - good, i)):
+                if (found := (worth(b, g), b, strict)) > best or chosen is None:
+                    best, chosen = found, (m, sign, limit)
+    return everything, best[:2], chosen
+
+
+def worth(bad: int, good: int) -> float:
+    """Precision pulled towards one half while few documents are covered."""
+    return (bad + 1) / (bad + good + 2)
 
 
 def learn(measured: DataFrame, labels: DataFrame) -> DecisionList:
     """Learn which documents to reject from `labels` (doc_id, quality: 1 good, 0 bad)."""
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    labelled = measured.join(known, "doc_id").where(~fails_limits()).select(
+    left = measured.join(known, "doc_id").where(~fails_limits()).select(
         *MEASURES, (F.col("quality") == 0).alias("bad"), (remainder("doc_id", 4) == 0).alias("aside")).checkpoint()
-    cuts, cells = level_counts(labelled)
-    conditions = [(m, sign, i) for m in MEASURES for i in range(len(cuts[m])) for sign in (">", "<=")]
-    meets = lambda c, rule: all((c[m] > i) == (sign == ">") for m, sign, i in rule)
-
-    def strictness(condition) -> int:
-        """Of two thresholds that cover the same documents, the one further from ordinary values."""
-        return condition[2] if condition[1] == ">" else -condition[2]
-
-    def counts(rule, aside: bool) -> tuple[int, int]:
-        hit = [c for c in left if c["aside"] == aside and meets(c, rule)]
-        return sum(c["bad"] for c in hit), sum(c["good"] for c in hit)
-
-    def worth(rule, aside=False) -> float:
-        """Precision pulled towards one half while few documents are covered."""
-        bad, good = counts(rule, aside)
-        return (bad + 1) / (bad + good + 2)
-
-    rules, left = [], cells
+    rules: list = []
     while len(rules) < MOST_RULES:
         rule: list = []
         while len(rule) < MOST_CONDITIONS:
-            best = max(conditions, key=lambda c: (worth([*rule, c]), counts([*rule, c], False)[0], strictness(c)), default=None)
-            if best is None or worth([*rule, best]) <= worth(rule):
+            (bad, good), (value, _), condition = next_condition(left.where(~F.col("aside") & _holds(rule)))
+            if condition is None or not bad or not good and rule or value <= worth(bad, good):
                 break
-            rule.append(best)
-        while len(rule) > 1 and (less := max(([c for c in rule if c != x] for x in rule), key=lambda r: worth(r, True))) and worth(less, True) >= worth(rule, True):
-            rule = less
-        bad, good = (a + b for a, b in zip(counts(rule, False), counts(rule, True), strict=True))
-        if not rule or bad < LEAST_COVERED or bad < LEAST_PRECISION * (bad + good):
+            rule.append(condition)
+        if not rule:
+            break
+        # How many documents meet each combination of the conditions.
+        cells = left.groupBy("aside", F.array(*(_holds([c]) for c in rule)).alias("met")).agg(
+            F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")).collect()
+
+        def counts(some: list, sides: tuple, rule: list = rule, cells: list = cells) -> tuple[int, int]:
+            hit = [c for c in cells if c["aside"] in sides and all(m for m, x in zip(c["met"], rule, strict=True) if x in some)]
+            return sum(c["bad"] for c in hit), sum(c["good"] for c in hit)
+
+        aside = lambda some: worth(*counts(some, (True,)))
+        kept = rule
+        while len(kept) > 1 and aside(less := max(([c for c in kept if c != x] for x in kept), key=aside)) >= aside(kept):
+            kept = less
+        bad, good = counts(kept, (True, False))
+        if bad < LEAST_COVERED or bad < LEAST_PRECISION * (bad + good):
             break
-        rules.append(rule)
-        left = [c for c in left if not meets(c, rule)]
-    return DecisionList([[(m, sign, cuts[m][i]) for m, sign, i in rule] for rule in rules])
+        rules.append(kept)
+        left = left.where(~_holds(kept))
+    return DecisionList(rules)
 
 
 def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
