@@ -3,9 +3,9 @@
 Fixed patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These
 finds are seeds. The word before an identifier and the identifier's shape form a lexical
 pattern, such as `account 9999-aa`. Patterns and the identifiers they catch are a graph: a
-pattern is trusted when most of what it catches is trusted, and an identifier is trusted when
-a trusted pattern catches it. A few exchanges of scores settle both, and the trusted patterns
-mark identifiers that no fixed pattern covers.
+pattern is trusted when most of what it catches is known or caught by other trusted patterns. A
+few exchanges of scores settle this, and the trusted patterns mark identifiers that no fixed
+pattern covers, but not ordinary numbers, which stand in many other contexts too.
 
 A null text is an empty one and has no personal data. Rows that repeat are marked alike.
 """
@@ -30,6 +30,8 @@ KINDS = ("email", "ip", "card", "phone", "context")
 ROUNDS = 3
 #: A pattern marks new identifiers from this many different known ones and this trust on.
 LEAST_SEEDS, LEAST_TRUST = 5, 0.8
+#: An identifier is an ordinary number if fewer of the contexts it stands in are trusted.
+LEAST_SHARE = 0.25
 
 
 def _digits(value):
@@ -80,26 +82,33 @@ def found_identifiers(docs: DataFrame) -> DataFrame:
 
 
 def trusted_patterns(found: DataFrame) -> DataFrame:
-    """The patterns whose identifiers are mostly known or caught by other trusted patterns."""
+    """The trusted patterns, each with the identifiers that it may mark.
+
+    A pattern's trust is the share of its identifiers that are known, or that other trusted
+    patterns catch; these count by the trust of those patterns. What only the pattern itself
+    catches counts against it.
+    """
     edges = (
         found.select(F.explode("words").alias("w"))
         .groupBy("w.pattern", "w.identifier").agg(F.max(F.col("w.known").cast("double")).alias("known"))
-    )
+    ).checkpoint()
+    contexts = edges.groupBy("identifier").agg(F.count("*").alias("contexts"))
     # A pattern with too few different identifiers can never be trusted, whatever the scores.
     wide = edges.groupBy("pattern").count().where(F.col("count") >= LEAST_SEEDS).select("pattern")
-    edges = edges.join(wide, "pattern").checkpoint()
-    scores = edges.select("identifier", F.col("known").alias("score")).groupBy("identifier").agg(F.max("score").alias("score"))
+    edges = edges.join(wide, "pattern").join(contexts, "identifier").checkpoint()
+    scored = edges.withColumn("score", F.col("known"))
     for _ in range(ROUNDS):
         patterns = (
-            edges.join(scores, "identifier").groupBy("pattern")
-            .agg((F.sum("score") / (F.count("*") + 0.5)).alias("trust"), F.sum("known").alias("seeds"))
-        )
-        # An unknown identifier is as good as the best pattern that catches it.
-        scores = (
-            edges.join(patterns, "pattern").groupBy("identifier")
-            .agg(F.greatest(F.max("known"), F.max("trust")).alias("score"))
+            scored.groupBy("pattern").agg((F.sum("score") / (F.count("*") + 0.5)).alias("trust"), F.count_if(F.col("score") > 0).alias("seeds"))
+            .where((F.col("trust") >= LEAST_TRUST) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern", "trust").checkpoint()
         )
-    return patterns.where((F.col("trust") >= LEAST_TRUST) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
+        caught = edges.join(patterns, "pattern").groupBy("identifier").agg(F.sum("trust").alias("all_trust"), F.count("*").alias("trusted"))
+        others = F.col("trusted") - F.when(F.col("trust").isNull(), 0).otherwise(1)
+        scored = edges.join(patterns, "pattern", "left").join(caught, "identifier", "left").withColumn("score", F.when(
+            F.col("known") > 0, 1.0).when((others > 0) & (others >= LEAST_SHARE * (F.col("contexts") - 1)),
+            (F.col("all_trust") - F.coalesce("trust", F.lit(0.0))) / others).otherwise(0.0)).drop("trust", "all_trust", "trusted")
+    return edges.join(patterns, "pattern").join(caught, "identifier").where(
+        F.col("trusted") >= LEAST_SHARE * F.col("contexts")).select("pattern", "identifier")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -111,8 +120,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = found_identifiers(docs).checkpoint()
     learned = (
         found.dropDuplicates(["row_key"]).select("row_key", F.explode("words").alias("w"))
-        .where(~F.col("w.known")).select("row_key", "w.pattern", "w.start", "w.end")
-        .join(trusted_patterns(found), "pattern")
+        .where(~F.col("w.known")).select("row_key", "w.pattern", "w.identifier", "w.start", "w.end")
+        .join(trusted_patterns(found), ["pattern", "identifier"])
         .groupBy("row_key").agg(F.collect_list(F.struct(
             "start", F.lit(len(KINDS) - 1).alias("place"), F.lit(KINDS[-1]).alias("kind"), "end")).alias("more"))
     )
