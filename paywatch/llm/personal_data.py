@@ -1,8 +1,8 @@
 """Find personal data: fixed patterns for known kinds, and contexts learned from them.
 
 Fixed patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These
-finds are seeds. The word before an identifier and the identifier's shape form a lexical
-pattern, such as `account 9999-aa`. Patterns and the identifiers they catch are a graph: a
+finds are seeds. The words next to an identifier form lexical patterns, such as `account number _`,
+whatever the identifier looks like. Patterns and the identifiers they catch are a graph: a
 pattern is trusted when most of what it catches is known or caught by other trusted patterns. A
 few exchanges of scores settle this, and the trusted patterns mark identifiers that no fixed
 pattern covers, but not ordinary numbers, which stand in many other contexts too.
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paywatch.llm.frames import keyed, lowered
-from paywatch.llm.spans import as_kind, listed, matches
+from paywatch.llm.spans import CONTEXT, as_kind, listed, matches
 
 # Each pattern starts only where a run of its characters starts, or where the last match
 # ended, so that long runs take linear time. The matches are those of the plain patterns.
@@ -23,8 +23,10 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[ -]?[0-9]){13,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-#: A word with a digit in it, from the word's start.
-IDENTIFIER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
+#: A word with a digit or an at sign in it, from the word's start.
+IDENTIFIER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+"
+#: What surrounds the identifier in such a word.
+AROUND = r"^[^\p{L}0-9]+|[^\p{L}0-9]+$"
 
 KINDS = ("email", "ip", "card", "phone", "context")
 ROUNDS = 3
@@ -59,25 +61,42 @@ def known_kinds(text: str = "text") -> dict:
     }
 
 
-def _pattern(before, value):
-    """The word before an identifier, if it holds a letter, and the identifier's shape; else null."""
-    word = F.regexp_extract(lowered(before), r"([^\x20\x09-\x0D]*)[\x20\x09-\x0D]*$", 1)
-    shape = F.regexp_replace(F.regexp_replace(F.regexp_replace(value, "[.,;:!?]+$", ""), r"\p{L}+", "a"), "[0-9]", "9")
-    return F.when(word.rlike(r"\p{L}"), F.concat_ws(" ", word, F.left(shape, F.lit(40))))
+def _contexts(before, after):
+    """Up to three patterns: the word before an identifier, the two words before it, and the word after it."""
+    words = F.regexp_extract_all(lowered(before), F.lit(r"\p{L}+"), F.lit(0))
+    following = F.regexp_extract(lowered(after), r"\p{L}+", 0)
+    return F.array(
+        F.when(F.size(words) > 0, F.xxhash64(F.lit(0), F.element_at(words, -1))),
+        F.when(F.size(words) > 1, F.xxhash64(F.lit(1), F.element_at(words, -2), F.element_at(words, -1))),
+        F.when(following != "", F.xxhash64(F.lit(2), following)))
+
+
+def _in_contexts(words: DataFrame) -> DataFrame:
+    """A row for each pattern that an identifier-like word `w` stands in.
+
+    The three kinds of pattern are judged apart, so `identifier` differs between them: two
+    patterns around the same place say nothing new about each other.
+    """
+    return words.select("*", F.posexplode("w.patterns").alias("view", "pattern")).where("pattern is not null").withColumn(
+        "identifier", F.xxhash64("view", "w.identifier"))
 
 
 def found_identifiers(docs: DataFrame) -> DataFrame:
     """One row per document: its matches of each fixed pattern and its identifier-like words."""
     rows = keyed(docs).select("*", *(found.alias(kind) for kind, found in known_kinds().items()),
                               matches("text", IDENTIFIER).alias("words"))
+    # The text after a word is what comes before the next one, or the rest.
+    rest = F.substring(F.col("text"), F.element_at("words", -1)["end"] + 1, F.lit(CONTEXT))
+    following = lambda i: F.coalesce(F.get("words", i + 1)["since"], F.col("rest"))
     base = F.concat(*(as_kind(F.col(kind), i, kind) for i, kind in enumerate(KINDS[:-1])))
     covered = lambda w: F.exists("base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"]))
     return (
-        rows.select("row_key", "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:-1]), base.alias("base"), "words")
-        .withColumn("words", F.transform("words", lambda w: F.struct(
-            w["start"].alias("start"), w["end"].alias("end"), F.xxhash64(w["value"]).alias("identifier"),
-            _pattern(w["before"], w["value"]).alias("pattern"), covered(w).alias("known"))))
-        .withColumn("words", F.filter("words", lambda w: w["pattern"].isNotNull()))
+        rows.select("row_key", "doc_id", *(F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:-1]), base.alias("base"), "words",
+                    F.when(F.size("words") > 0, rest).alias("rest"))
+        .withColumn("words", F.transform("words", lambda w, i: F.struct(
+            w["start"].alias("start"), w["end"].alias("end"), F.xxhash64(F.regexp_replace(w["value"], AROUND, "")).alias("identifier"),
+            _contexts(w["before"], following(i)).alias("patterns"), covered(w).alias("known"))))
+        .drop("rest")
     )
 
 
@@ -89,8 +108,8 @@ def trusted_patterns(found: DataFrame) -> DataFrame:
     catches counts against it.
     """
     edges = (
-        found.select(F.explode("words").alias("w"))
-        .groupBy("w.pattern", "w.identifier").agg(F.max(F.col("w.known").cast("double")).alias("known"))
+        _in_contexts(found.select(F.explode("words").alias("w")))
+        .groupBy("pattern", "identifier").agg(F.max(F.col("w.known").cast("double")).alias("known"))
     ).checkpoint()
     contexts = edges.groupBy("identifier").agg(F.count("*").alias("contexts"))
     # A pattern with too few different identifiers can never be trusted, whatever the scores.
@@ -119,10 +138,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     found = found_identifiers(docs).checkpoint()
     learned = (
-        found.dropDuplicates(["row_key"]).select("row_key", F.explode("words").alias("w"))
-        .where(~F.col("w.known")).select("row_key", "w.pattern", "w.identifier", "w.start", "w.end")
+        _in_contexts(found.dropDuplicates(["row_key"]).select("row_key", F.explode("words").alias("w")).where(~F.col("w.known")))
+        .select("row_key", "pattern", "identifier", "w.start", "w.end")
         .join(trusted_patterns(found), ["pattern", "identifier"])
-        .groupBy("row_key").agg(F.collect_list(F.struct(
+        .groupBy("row_key").agg(F.collect_set(F.struct(
             "start", F.lit(len(KINDS) - 1).alias("place"), F.lit(KINDS[-1]).alias("kind"), "end")).alias("more"))
     )
     return (

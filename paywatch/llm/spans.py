@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-FOUND = "array<struct<start:int,end:int,value:string,before:string>>"
+FOUND = "array<struct<start:int,end:int,value:string,before:string,since:string>>"
 #: How many characters before a match are kept for rules on context.
 CONTEXT = 48
 
@@ -11,7 +11,7 @@ def matches(text: str, pattern: str):
     """All leftmost non-overlapping matches of a Java pattern in the column `text`.
 
     Each has start, end (exclusive), value and `before`: the last characters between the
-    previous match and this one. The text between matches and the matches themselves
+    previous match and this one, and `since`: the first of them. The text between matches and the matches themselves
     alternate, so adding up their lengths gives the positions.
     """
     quoted = pattern.replace("\\", "\\\\").replace("'", "\\'")
@@ -26,7 +26,8 @@ def matches(text: str, pattern: str):
                     done.at + char_length(x.`0`) as start,
                     done.at + char_length(x.`0`) + char_length(x.`1`) as end,
                     x.`1` as value,
-                    right(x.`0`, {CONTEXT}) as before))) as found)),
+                    right(x.`0`, {CONTEXT}) as before,
+                    left(x.`0`, {CONTEXT}) as since))) as found)),
             done -> done.found)""")
 
 
