@@ -1,14 +1,15 @@
 """Find secrets: fixed patterns, and strings that look random rather than named.
 
 Two character Markov models are counted: one over strings that the fixed patterns mark as
-secrets, one over long words without digits, which people have named. A string's
-log-likelihood ratio between the two tells a random token from an ordinary identifier.
+secrets, one over other long strings that don't mix letters and digits, which are mostly names and
+numbers. A string's log-likelihood ratio between the two tells a random token from an ordinary
+one. Every string without a label is judged, by the counts of the others.
 
 A null text is an empty one and has no secrets. Without any sample of either class the models
 know nothing, and only the fixed patterns count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.llm.frames import keyed
@@ -58,29 +59,34 @@ def _pairs(values: DataFrame) -> DataFrame:
 
 
 def character_models(tokens: DataFrame) -> DataFrame:
-    """For every character pair seen: `ratio`, how much likelier it is in random strings, as a log.
+    """For every character pair seen: how many secrets' and ordinary strings' pairs are it, and begin with its first character.
 
-    `tokens` has one row per different `value`, with `known` true for secrets. Ordinary
-    identifiers are the others without a digit. The table has at most one row per pair of the
-    65 characters of a token.
+    `tokens` has one row per different `value`, with `known` true for secrets and `ordinary` for
+    the sample of ordinary strings. The table has at most one row per pair of the 65 characters
+    of a token.
     """
-    samples = tokens.where("known or not value rlike '[0-9]'")
-    pairs = _pairs(samples).groupBy("pair").agg(
-        F.count_if("known").alias("secret"), F.count_if(~F.col("known")).alias("ordinary"))
+    pairs = _pairs(tokens.where("known or ordinary")).groupBy("pair").agg(
+        F.count_if("known").alias("secret"), F.count_if("ordinary").alias("named"))
     before = pairs.groupBy(F.left("pair", F.lit(1)).alias("first")).agg(
-        F.sum("secret").alias("all_secret"), F.sum("ordinary").alias("all_ordinary"))
-    smooth = lambda part, whole: F.log((F.col(part) + SMOOTHING) / (F.col(whole) + SMOOTHING * 65))
-    return pairs.join(F.broadcast(before), F.left("pair", F.lit(1)) == F.col("first")).select(
-        "pair", (smooth("secret", "all_secret") - smooth("ordinary", "all_ordinary")).alias("ratio"))
+        F.sum("secret").alias("all_secret"), F.sum("named").alias("all_named"))
+    return pairs.join(F.broadcast(before), F.left("pair", F.lit(1)) == F.col("first")).drop("first")
 
 
 def random_strings(tokens: DataFrame) -> DataFrame:
-    """The unlabelled values, with letters and digits mixed, that the models take for random."""
-    open_values = tokens.where("not known and value rlike '[0-9]' and value rlike '[A-Za-z]'")
+    """The unlabelled values that the models take for random; a value's own pairs are left out of the ordinary ones."""
+    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    tokens = tokens.withColumn("ordinary", ~F.col("known") & ~mixed)
+    own = (
+        _pairs(tokens.where("not known")).groupBy(F.xxhash64("value").alias("id"), "ordinary", "pair").agg(F.count("*").alias("n"))
+        .withColumn("all_n", F.sum("n").over(Window.partitionBy("id", F.left("pair", F.lit(1)))))
+    )
+    smooth = lambda part, whole: F.log((part + SMOOTHING) / (whole + SMOOTHING * 65))
+    left_out = lambda count, n: F.col(count) - F.when(F.col("ordinary"), F.col(n)).otherwise(0)
+    ratio = smooth(F.col("secret"), F.col("all_secret")) - smooth(left_out("named", "n"), left_out("all_named", "all_n"))
     return (
-        _pairs(open_values).join(F.broadcast(character_models(tokens)), "pair", "left")
-        .groupBy("value").agg(F.avg(F.coalesce("ratio", F.lit(0.0))).alias("ratio"))
-        .where(F.col("ratio") >= LEAST_RATIO).select("value")
+        own.join(F.broadcast(character_models(tokens)), "pair", "left").groupBy("id")
+        .agg((F.sum(F.col("n") * F.coalesce(ratio, F.lit(0.0))) / F.sum("n")).alias("ratio"))
+        .where(F.col("ratio") >= LEAST_RATIO).select("id")
     )
 
 
@@ -94,8 +100,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     tokens = found.select(F.explode("tokens").alias("t")).groupBy("t.value").agg(F.max("t.known").alias("known"))
     more = (
         found.dropDuplicates(["row_key"]).select("row_key", F.explode("tokens").alias("t")).where(~F.col("t.known"))
-        .select("row_key", "t.value", "t.start", "t.end").where("value rlike '[0-9]'")
-        .join(random_strings(tokens), "value")
+        .select("row_key", F.xxhash64("t.value").alias("id"), "t.start", "t.end")
+        .join(random_strings(tokens), "id")
         .groupBy("row_key").agg(F.collect_list(F.struct(
             "start", F.lit(len(KINDS) - 1).alias("place"), F.lit(KINDS[-1]).alias("kind"), "end")).alias("more"))
     )
