@@ -3,8 +3,10 @@
 The words of all training texts are counted. Frequent words are symbols of their own; all other
 words of one ending share a symbol, and within it a word's share follows its count, with room
 for unseen words. So every word has a probability, whatever the size of the vocabulary. States
-learn which symbols go together, by Baum-Welch: each pass computes expected counts in every
-partition with the model of the pass before, and Spark adds them up. The forward recursion,
+learn which symbols go together, by Baum-Welch. The first model gives each state its own random
+part of the corpus-wide word counts, and passes over a few texts tell the states apart; this is only
+where training starts, and none of it stays in the counts. Each pass then computes the expected counts of all training
+texts, whole, with the model of the pass before, and Spark adds them up. The forward recursion,
 scaled at each token, then gives the exact probability of a whole text.
 
 A null or empty text is the end token alone. Without training texts every word is unseen.
@@ -12,7 +14,7 @@ A null or empty text is the end token alone. Without training texts every word i
 
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,11 +26,11 @@ from paywatch.llm.frames import keyed, kept_table
 END = b""  # no word is empty
 #: Words whose counts the workers know, words with a symbol of their own, and symbols for the others.
 FREQUENT, OWN, SHARED = 200_000, 8_192, 256
-STATES, PASSES = 6, 3
-#: The first model comes from this many training texts; the passes then cover all of them once.
-FIRST_TEXTS, FIRST_PASSES = 1_000, 12
-#: Tokens that are worked on in one piece in training, and how many pieces at once.
-STRETCH, PIECES = 64, 4_096
+STATES, PASSES = 6, 4
+#: Passes over the start of so many texts come first, to tell the states apart.
+FIRST_TEXTS, FIRST_PASSES = 1_000, 20
+#: Tokens of the texts that take their training steps together; a longer text is worked on alone.
+TOGETHER = 500_000
 SMOOTHING, PRIOR = 0.1, 200.0
 #: Different words that a worker counts before it hands them on.
 COUNTED = 500_000
@@ -75,33 +77,38 @@ class Model:
         self.step, self.start = steps / steps.sum(axis=1, keepdims=True), start / start.sum()
 
     def expected_counts(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Expected counts in the form of `counts`, by the forward-backward recursion over stretches of the texts."""
+        """Expected counts in the form of `counts`, by the forward-backward recursion; all texts take each step together."""
         n = len(self.shares)
         total = np.zeros_like(self.counts)
-        emit = np.r_[self.emit, np.ones((1, STATES))]  # the last row fills up short stretches
-        stretches = [t[i:i + STRETCH] for t in texts for i in range(0, len(t), STRETCH)]
-        for first in range(0, len(stretches), PIECES):
-            some = stretches[first:first + PIECES]
-            symbols = np.full((len(some), STRETCH), n)
-            symbols[np.arange(STRETCH) < np.array([len(s) for s in some])[:, None]] = np.concatenate(some)
-            symbols = symbols.T
-            ahead = np.empty((STRETCH, len(some), STATES))
-            scale = np.empty((STRETCH, len(some), 1))
-            for t in range(STRETCH):
-                now = (ahead[t - 1] @ self.step if t else self.start) * emit[symbols[t]]
-                scale[t] = now.sum(axis=1, keepdims=True)
-                ahead[t] = now / scale[t]
-            back = np.ones((len(some), STATES))
-            for t in range(STRETCH - 1, -1, -1):
-                held = ahead[t] * back
-                real = symbols[t] < n
-                for k in range(STATES):
-                    total[:n, k] += np.bincount(symbols[t][real], held[real, k], n)
-                if t:
-                    back = emit[symbols[t]] * back / scale[t]
-                    total[n:-1] += self.step * (ahead[t - 1][real].T @ back[real])
-                    back = back @ self.step.T
-            total[-1] += held.sum(axis=0)
+        texts = sorted(texts, key=len, reverse=True)
+        sizes = np.array([len(t) for t in texts])
+        going = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")  # how many texts have a step t
+        ends = np.cumsum(going)
+        # Tokens in the order of the steps, so that those of one step stand side by side.
+        symbols = np.empty(ends[-1], np.int64)
+        for i, t in enumerate(texts):
+            symbols[(ends - going)[:len(t)] + i] = t
+        steps = list(zip((ends - going).tolist(), ends.tolist(), going.tolist(), strict=True))
+        ahead, scale = np.empty((len(symbols), STATES)), np.empty((len(symbols), 1))
+        now = np.tile(self.start, (len(texts), 1))
+        for t, (a, b, m) in enumerate(steps):
+            now = (now[:m] @ self.step if t else now) * self.emit[symbols[a:b]]
+            scale[a:b] = now.sum(axis=1, keepdims=True)
+            now /= scale[a:b]
+            ahead[a:b] = now
+        back = np.ones((going[-1], STATES))
+        for t in range(len(steps) - 1, -1, -1):
+            a, b, m = steps[t]
+            ahead[a:b] *= back
+            if t:
+                c, _, before = steps[t - 1]
+                seen = self.emit[symbols[a:b]] * back / scale[a:b]
+                total[n:-1] += self.step * (ahead[c:c + m].T @ seen)
+                back = np.ones((before, STATES))
+                back[:m] = seen @ self.step.T
+        total[-1] = ahead[:len(texts)].sum(axis=0)
+        for k in range(STATES):
+            total[:n, k] = np.bincount(symbols, ahead[:, k], n)
         return total
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -159,31 +166,53 @@ class Vocabulary:
         return self.symbols(words, self.places(words))
 
 
+def first_model(vocabulary: Vocabulary) -> Model:
+    """Each state has a random part of every symbol's count in the corpus."""
+    parts = np.random.default_rng(3).dirichlet(np.full(STATES, 0.5), len(vocabulary.shares))
+    counts = max(1, vocabulary.tokens) * vocabulary.shares[:, None] * parts
+    return Model(np.r_[counts, np.zeros((STATES + 1, STATES))], vocabulary.shares)
+
+
+def together(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Groups of texts with TOGETHER tokens at most, or one text."""
+    group, size = [], 0
+    for t in texts:
+        if group and size + len(t) > TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(t)
+        size += len(t)
+    if group:
+        yield group
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary) -> Model:
-    """Baum-Welch over all texts, a different part of them in each pass; counts of earlier passes stay."""
-    size = OWN + SHARED + STATES + 1
-    part = F.pmod(F.col("row_key"), F.lit(PASSES))
+    """Baum-Welch: every pass counts all texts anew."""
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            yield pd.DataFrame({"symbols": [vocabulary.sequence(t).astype(np.int32) for t in rows["text"]]})
+
+    sequences = kept_table(docs.select("text").mapInPandas(encode, "symbols array<int>"))
     first = [vocabulary.sequence(r.text) for r in docs.orderBy("row_key").select(F.left("text", F.lit(5_000)).alias("text")).limit(FIRST_TEXTS).collect()]
-    model = Model(np.random.default_rng(3).random((size, STATES)), vocabulary.shares)
-    for _ in range(FIRST_PASSES):
-        model = Model(model.expected_counts(first), vocabulary.shares)
+    model = first_model(vocabulary)
+    for _ in range(FIRST_PASSES if first else 0):
+        model = Model(sum(map(model.expected_counts, together(first))), vocabulary.shares)
     columns = [f"state_{k}" for k in range(STATES)]
-    total = np.zeros((size, STATES))
-    for i in range(PASSES):
+    for _ in range(PASSES):
         def expect(batches: Iterator[pd.DataFrame], model: Model = model) -> Iterator[pd.DataFrame]:
-            held = np.zeros((size, STATES))
-            for rows in batches:
-                for begin in range(0, len(rows), 500):
-                    held += model.expected_counts([vocabulary.sequence(t) for t in rows["text"].iloc[begin:begin + 500]])
+            held = np.zeros_like(model.counts)
+            for group in together(t for rows in batches for t in rows["symbols"]):
+                held += model.expected_counts(group)
             used = np.flatnonzero(held.any(axis=1))
             yield pd.DataFrame(held[used], columns=columns).assign(row=used)
 
         sums = (
-            docs.where(part == i).select("text").mapInPandas(expect, ", ".join(f"{c} double" for c in columns) + ", row int")
+            sequences.mapInPandas(expect, ", ".join(f"{c} double" for c in columns) + ", row int")
             .groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
         )
-        total[sums["row"]] += sums[columns].to_numpy()
-        model = Model(total.copy(), vocabulary.shares)
+        total = np.zeros_like(model.counts)
+        total[sums["row"]] = sums[columns].to_numpy()
+        model = Model(total, vocabulary.shares)
     return model
 
 
