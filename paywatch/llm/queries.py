@@ -8,6 +8,7 @@ from paywatch.llm import (
     bpe,
     credentials,
     decontamination,
+    exact_dedup,
     hidden_markov,
     personal_data,
     quality_classifier,
@@ -97,3 +98,8 @@ def language_scores(spark, folder):
     held_out = remainder("doc_id", 10) == 0
     return hidden_markov.score_texts(docs, docs.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def equal_documents(spark, folder):
+    """Each document's group of texts equal apart from white space, and the one that stays."""
+    return exact_dedup.exact_duplicates(stored(spark, folder, "documents"))

@@ -109,3 +109,57 @@ def leaks(text: str, items: list[tuple[int, str]], size: int = 10):
                     hit |= set(range(i, i + len(window)))
                     found.add(item)
     return len(w), len(hit), sorted(map(str, found))
+
+
+def equal_texts(documents: list[tuple]) -> list[tuple]:
+    """(doc_id, keep_id, group_size, kept, digest) for documents (doc_id, text)."""
+    groups = {}
+    for doc_id, text in documents:
+        groups.setdefault("".join(words(text)), []).append((-len(text or ""), doc_id))
+    return [(i, min(g)[1], len(g), i == min(g)[1], sha(t)) for t, g in groups.items() for _, i in g]
+
+
+def climb(digests: list[str], fan: int = 16) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root over some digests, and for each what stands before and after it on every level."""
+    at, ways = list(range(len(digests))), [[] for _ in digests]
+    while len(digests) > 1:
+        for i, p in enumerate(at):
+            run = digests[p // fan * fan:][:fan]
+            ways[i].append(("".join(run[:p % fan]), "".join(run[p % fan + 1:])))
+            at[i] = p // fan
+        digests = [sha("".join(digests[j:j + fan])) for j in range(0, len(digests), fan)]
+    return digests[0], ways
+
+
+def manifest(rows: list[tuple]) -> list[tuple]:
+    """(id, leaf, subroot, root, proof, folded root) for rows (group, id, leaf, present digest)."""
+    groups = {}
+    for group, *row in rows:
+        groups.setdefault(group, []).append(row)
+    names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = {g: (sorted(groups[g], key=lambda r: (r[0] is not None, r[0] or 0, r[1])), *climb([r[1] for r in sorted(
+        groups[g], key=lambda r: (r[0] is not None, r[0] or 0, r[1]))])) for g in names}
+    root, tops = climb([trees[g][1] for g in names])
+    found = []
+    for g, top in zip(names, tops, strict=True):
+        for (i, leaf, node), way in zip(trees[g][0], trees[g][2], strict=True):
+            for before, after in way + top:
+                node = sha(before + node + after)
+            found.append((i, leaf, trees[g][1], root, sha("".join(b + a for b, a in way + top)), node))
+    return found
+
+
+def beginnings(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """One row for every different beginning of the conversations, each a list of (role, text)."""
+    members = {}
+    for c, turns in conversations.items():
+        for d in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:d]), []).append(c)
+    children = Counter(n[:-1] for n in members if n)
+    leaves, saved = Counter(), Counter()
+    for n, who in members.items():
+        for d in range(len(n) + 1):
+            leaves[n[:d]] += not children[n]
+            saved[n[:d]] += (len(who) - 1) * len(words(n[-1][1])) if n else 0
+    return [(min(who), len(n), min(members[n[:-1]]) if n else None, len(who), children[n], leaves[n], saved[n],
+             sha(",".join(str(c) for c in sorted(who) if len(conversations[c]) == len(n)))) for n, who in members.items()]
