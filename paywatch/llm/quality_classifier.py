@@ -6,21 +6,20 @@ n-gram says how much more often good texts hold it than bad ones. Texts become u
 these ratios, and dual coordinate descent fits a linear model with hinge loss to them. Documents
 kept back from the fit turn margins into probabilities.
 
-Ratios come from all labelled documents. The linear model is fitted on about SAMPLE documents of
-each class at most, chosen by hash, so that a rare class is not lost among the other; the
-probabilities are then corrected to the classes' shares among all labelled documents. A null text
-is an empty one and is scored like any other. Without two labelled documents of each class nothing
-is learned: every text scores one half, and none is rejected.
+Everything is learned from SAMPLE labelled documents of each class at most, chosen by hash, so that
+a rare class is not lost among the other; the probabilities are then corrected to the classes'
+shares among all labelled documents. Only ids are sorted and joined to choose them. Their texts
+stay where they are read, and 16 kB for each text at most go to the driver. A null text is an empty
+one and is scored like any other. Without two labelled documents of each class nothing is learned:
+every text scores one half, and none is rejected.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents of each class that the linear model is fitted on; a smaller class is used whole.
+#: Labelled documents of each class that the model learns from; a smaller class is used whole.
 SAMPLE = 8_000
 FEATURES = 1 << 17
 #: The first features: for each length, whether some run of repeated words is that long, then shares of words in runs.
@@ -46,32 +45,38 @@ def ngrams(text: str) -> np.ndarray:
     return np.unique(np.r_[np.array(marks, np.int64), np.maximum(threes, len(RUNS) + len(SHARES))]).astype(np.int32)
 
 
-def counted(labelled: DataFrame, shares: tuple[float, float]) -> DataFrame:
-    """How many good and bad texts hold each n-gram, summed per partition, and a hashed share of the bad and of the good texts."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros((2, FEATURES), np.int64)
-        for rows in batches:
-            sample = []
-            for text, quality, u in zip(rows["text"], rows["quality"], rows["u"], strict=True):
-                found = ngrams(text)
-                held[quality, found] += 1
-                if u < shares[quality]:
-                    sample.append((None, quality, None, found, u))
-            yield pd.DataFrame(sample, columns=["feature", "good", "bad", "found", "u"])
-        some = np.flatnonzero(held.any(axis=0))
-        yield pd.DataFrame({"feature": some, "good": held[1, some], "bad": held[0, some], "found": None, "u": None})
+def packed_ids(ids: np.ndarray) -> bytes:
+    """Sorted ids in few bytes: one by one, or, if there are many, as one bit for each feature."""
+    if ids.nbytes < FEATURES // 8:
+        return ids.tobytes()
+    held = np.zeros(FEATURES, bool)
+    held[ids] = True
+    return np.packbits(held).tobytes()
+
+
+def unpacked_ids(data: bytes) -> np.ndarray:
+    if len(data) < FEATURES // 8:
+        return np.frombuffer(data, np.int32)
+    return np.flatnonzero(np.unpackbits(np.frombuffer(data, np.uint8)))
+
+
+def packed_ngrams(text: Column) -> Column:
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        return pd.Series([packed_ids(ngrams(t)) for t in texts])
 
-    return labelled.mapInPandas(count, "feature int, good long, bad long, found array<int>, u double")
+    return packed(text)
 
 
-def fit_hinge(rows: list[np.ndarray], good: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+def fit_hinge(rows: list[bytes], good: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     """Weights of a linear model with hinge loss, by dual coordinate descent; the last one is the constant."""
     weights, alpha = np.zeros(len(ratios) + 1), np.zeros(len(rows))
-    values = [ratios[x] / max(1e-9, np.linalg.norm(ratios[x])) for x in rows]
+    lengths = [max(1e-9, float(np.linalg.norm(ratios[unpacked_ids(x)]))) for x in rows]
     order, sign = np.random.default_rng(1), np.where(good, 1.0, -1.0)
     for _ in range(EPOCHS):
         for i in order.permutation(len(rows)):
-            x, v, y = rows[i], values[i], sign[i]
+            x, y = unpacked_ids(rows[i]), sign[i]
+            v = ratios[x] / lengths[i]
             slope = y * (weights[x] @ v + weights[-1]) - 1
             new = min(max(alpha[i] - slope / 2, 0.0), COST)  # a unit vector and the constant: squared length 2
             if step := (new - alpha[i]) * y:
@@ -116,26 +121,32 @@ class QualityModel:
 
 
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
-    """Fit to the documents that `labels` (doc_id, quality: 1 good, 0 bad) covers; other labels are left out."""
-    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sizes = {r.quality: r.n for r in docs.select("doc_id").join(known, "doc_id").groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    n_bad, n_good = sizes.get(0, 0), sizes.get(1, 0)
-    labelled = docs.select("doc_id", "text").join(known, "doc_id").select(
-        "text", "quality", (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)).alias("u"))
-    found = counted(labelled, (min(1.0, sample / max(1, n_bad)), min(1.0, sample / max(1, n_good)))).checkpoint()
-    sums = found.where("feature is not null").groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toPandas()
-    held = np.zeros((2, FEATURES))
-    held[:, sums["feature"]] = sums["bad"], sums["good"]
-    part = (held + SMOOTHING) / (held + SMOOTHING).sum(axis=1, keepdims=True)
-    ratios = np.log(part[1] / part[0])
-    rows = found.where("feature is null").orderBy("u").toPandas()
-    good, texts = rows["good"].to_numpy() == 1, list(rows["found"])
+    """Fit to the documents that `labels` (doc_id, quality: 1 good, 0 bad) covers; other labels are left out.
+
+    Of labels that share an id the lower one counts, and of documents that share an id only one.
+    """
+    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi").withColumn("u", F.xxhash64("doc_id")).checkpoint()
+    sizes = {r.quality: r.n for r in known.groupBy("quality").agg(F.count("*").alias("n")).collect()}
+    chosen = known.where("quality = 0").orderBy("u", "doc_id").limit(sample).union(known.where("quality = 1").orderBy("u", "doc_id").limit(sample))
+    rows = (
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # 2 * sample ids at most
+        .select("doc_id", "quality", "u", packed_ngrams("text").alias("found"))
+        .groupBy("doc_id", "quality", "u").agg(F.min("found").alias("found")).collect()
+    )
+    rows.sort(key=lambda r: (r.u, r.quality))
+    good, texts = np.array([r.quality == 1 for r in rows], bool), [r.found for r in rows]
+    held = np.full((2, FEATURES), SMOOTHING)
+    for is_good, text in zip(good, texts, strict=True):
+        held[int(is_good), unpacked_ids(text)] += 1
+    held /= held.sum(axis=1, keepdims=True)
+    ratios = np.log(held[1] / held[0])
     back = np.where(good, np.cumsum(good), np.cumsum(~good)) % 5 == 1  # a fifth of each class, and at least one text
     if len({*good[back]}) < 2 or len({*good[~back]}) < 2:
         return QualityModel(ratios, np.zeros(FEATURES + 1), 0.0, 0.0, learned=False)
     weights = fit_hinge([t for t, b in zip(texts, back, strict=True) if not b], good[~back], ratios)
     model = QualityModel(ratios, weights, 1.0, 0.0)
-    model.slope, model.offset = fit_probability(np.array([model.margin(t) for t, b in zip(texts, back, strict=True) if b]), good[back])
+    model.slope, model.offset = fit_probability(np.array([model.margin(unpacked_ids(t)) for t, b in zip(texts, back, strict=True) if b]), good[back])
     # The odds of the texts kept back become those of all labelled texts.
-    model.offset += float(np.log(n_good / n_bad) - np.log(good[back].sum() / (~good[back]).sum()))
+    model.offset += float(np.log(sizes[1] / sizes[0]) - np.log(good[back].sum() / (~good[back]).sum()))
     return model

@@ -83,7 +83,7 @@ def quality_scores(spark, folder):
     held_out = remainder("doc_id", 4) == 2
     model = quality_classifier.learn(docs.where(~held_out), stored(spark, folder, "labels"))
     return docs.select("doc_id", held_out.alias("held_out"), model.score(F.col("text")).alias("score")).withColumn(
-        "predicted", model.accepts(F.col("score"), GOOD_SCORE).cast("int"))
+        "predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
 
 
 def documents_without_repeats(spark, folder):
@@ -96,7 +96,7 @@ def language_scores(spark, folder):
     """Each document's log10 probability under two language models trained on nine tenths of the documents."""
     docs = stored(spark, folder, "documents")
     held_out = remainder("doc_id", 10) == 0
-    return hidden_markov.score_texts(docs, docs.where(~held_out)).select(
+    return hidden_markov.score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
