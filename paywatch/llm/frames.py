@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch.plans.store import shared_folder
@@ -21,12 +21,13 @@ def texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """`texts` with `row_key`, which tells rows apart even if they share or lack a doc_id.
+def keyed(docs: DataFrame, *more: Column) -> DataFrame:
+    """`texts` with `row_key`, which tells rows apart even if they share or lack a doc_id, and `more`.
 
-    Rows that agree in both columns share a key and are interchangeable.
+    Rows that agree in doc_id and text share a key and are interchangeable.
     """
-    return texts(docs).select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return docs.select(F.xxhash64("doc_id", text).alias("row_key"), "doc_id", text.alias("text"), *more)
 
 
 def packed(docs: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ The words of all training texts are counted. Frequent words are symbols of their
 words of one ending share a symbol, and within it a word's share follows its count, with room
 for unseen words. So every word has a probability, whatever the size of the vocabulary. States
 learn which symbols go together, by Baum-Welch. The first model gives each state its own random
-part of the corpus-wide word counts, and passes over a few texts tell the states apart; this is only
-where training starts, and none of it stays in the counts. Each pass then computes the expected counts of all training
-texts, whole, with the model of the pass before, and Spark adds them up. The forward recursion,
-scaled at each token, then gives the exact probability of a whole text.
+part of the corpus-wide word counts, and passes over a few whole texts tell the states apart; this is
+only where training starts, and none of it stays in the counts. Each pass then computes the expected
+counts of all training texts, whole, with the model of the pass before, and Spark adds them up. The
+forward recursion, scaled at each token, then gives the exact probability of a whole text. Texts are
+turned into symbols once; training and scoring read those.
 
 A null or empty text is the end token alone. Without training texts every word is unseen.
 """
@@ -18,7 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paywatch.llm.frames import keyed, kept_table
@@ -27,10 +28,12 @@ END = b""  # no word is empty
 #: Words whose counts the workers know, words with a symbol of their own, and symbols for the others.
 FREQUENT, OWN, SHARED = 200_000, 8_192, 256
 STATES, PASSES = 6, 4
-#: Passes over the start of so many texts come first, to tell the states apart.
+#: Passes over so many texts come first, to tell the states apart.
 FIRST_TEXTS, FIRST_PASSES = 1_000, 20
 #: Tokens of the texts that take their training steps together; a longer text is worked on alone.
 TOGETHER = 500_000
+#: So many groups are formed at a time, from texts sorted by length: a step costs the same for one text and for many.
+GROUPS = 8
 SMOOTHING, PRIOR = 0.1, 200.0
 #: Different words that a worker counts before it hands them on.
 COUNTED = 500_000
@@ -132,8 +135,20 @@ class Vocabulary:
     """The frequent words with their counts, and the total of each shared symbol."""
 
     def __init__(self, counts: DataFrame):
-        """`counts` has word, symbol and n. At most FREQUENT words and SHARED totals reach the driver."""
-        top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+        """`counts` has word, symbol and n. At most FREQUENT words and SHARED totals reach the driver.
+
+        Words are frequent from a count on that few enough of them reach; the counts' logarithms
+        tell it, so no task sorts words for the driver.
+        """
+        level = F.floor(16 * F.log2("n"))
+        least = None
+        room = FREQUENT
+        for r in counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).collect():
+            room -= r.words
+            if room < 0:
+                break
+            least = r.level
+        top = sorted(counts.where(F.lit(False) if least is None else level >= least).select("word", "symbol", "n").collect(), key=lambda r: (-r.n, r.word))
         self.place = {r.word.encode(): i for i, r in enumerate(top)}
         self.n = np.array([r.n for r in top], float)
         self.symbol = np.array([i if i < OWN else r.symbol for i, r in enumerate(top)], np.int64)
@@ -161,10 +176,6 @@ class Vocabulary:
         found[rare] = [ending(words[i]) for i in rare.tolist()]
         return found
 
-    def sequence(self, text: str) -> np.ndarray:
-        words = tokens(text)
-        return self.symbols(words, self.places(words))
-
 
 def first_model(vocabulary: Vocabulary) -> Model:
     """Each state has a random part of every symbol's count in the corpus."""
@@ -174,62 +185,70 @@ def first_model(vocabulary: Vocabulary) -> Model:
 
 
 def together(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
-    """Groups of texts with TOGETHER tokens at most, or one text."""
-    group, size = [], 0
-    for t in texts:
-        if group and size + len(t) > TOGETHER:
+    """Groups of texts of similar length with TOGETHER tokens at most, or one text."""
+    def groups(held: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+        group, size = [], 0
+        for t in sorted(held, key=len, reverse=True):
+            if group and size + len(t) > TOGETHER:
+                yield group
+                group, size = [], 0
+            group.append(t)
+            size += len(t)
+        if group:
             yield group
-            group, size = [], 0
-        group.append(t)
+
+    held, size = [], 0
+    for t in texts:
+        held.append(t)
         size += len(t)
-    if group:
-        yield group
+        if size > GROUPS * TOGETHER:
+            yield from groups(held)
+            held, size = [], 0
+    yield from groups(held)
 
 
-def train(docs: DataFrame, vocabulary: Vocabulary) -> Model:
-    """Baum-Welch: every pass counts all texts anew."""
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            yield pd.DataFrame({"symbols": [vocabulary.sequence(t).astype(np.int32) for t in rows["text"]]})
+def next_model(sequences: DataFrame, model: Model) -> Model:
+    """One pass of Baum-Welch: the expected counts of all sequences under `model`."""
+    columns = [f"state_{k}" for k in range(STATES)]
+
+    def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros_like(model.counts)
+        for group in together(t for rows in batches for t in rows["symbols"]):
+            held += model.expected_counts(group)
+        used = np.flatnonzero(held.any(axis=1))
+        yield pd.DataFrame(held[used], columns=columns).assign(row=used)
 
-    sequences = kept_table(docs.select("text").mapInPandas(encode, "symbols array<int>"))
-    first = [vocabulary.sequence(r.text) for r in docs.orderBy("row_key").select(F.left("text", F.lit(5_000)).alias("text")).limit(FIRST_TEXTS).collect()]
+    sums = (
+        sequences.select("symbols").mapInPandas(expect, ", ".join(f"{c} double" for c in columns) + ", row int")
+        .groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
+    )
+    total = np.zeros_like(model.counts)
+    total[sums["row"]] = sums[columns].to_numpy()
+    return Model(total, model.shares)
+
+
+def train(sequences: DataFrame, vocabulary: Vocabulary) -> Model:
+    """Baum-Welch over `symbols`, the texts of `encoded`: every pass counts all of them anew."""
+    first = sequences.select("row_key").orderBy("row_key").limit(FIRST_TEXTS).distinct()
+    some = sequences.join(F.broadcast(first), "row_key").dropDuplicates(["row_key"]).select("symbols").coalesce(4).checkpoint()
     model = first_model(vocabulary)
-    for _ in range(FIRST_PASSES if first else 0):
-        model = Model(sum(map(model.expected_counts, together(first))), vocabulary.shares)
-    columns = [f"state_{k}" for k in range(STATES)]
+    for _ in range(FIRST_PASSES if not some.isEmpty() else 0):
+        model = next_model(some, model)
     for _ in range(PASSES):
-        def expect(batches: Iterator[pd.DataFrame], model: Model = model) -> Iterator[pd.DataFrame]:
-            held = np.zeros_like(model.counts)
-            for group in together(t for rows in batches for t in rows["symbols"]):
-                held += model.expected_counts(group)
-            used = np.flatnonzero(held.any(axis=1))
-            yield pd.DataFrame(held[used], columns=columns).assign(row=used)
-
-        sums = (
-            sequences.mapInPandas(expect, ", ".join(f"{c} double" for c in columns) + ", row int")
-            .groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-        )
-        total = np.zeros_like(model.counts)
-        total[sums["row"]] = sums[columns].to_numpy()
-        model = Model(total, vocabulary.shares)
+        model = next_model(sequences, model)
     return model
 
 
-def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
-    """One row per row of `docs`: row_key, doc_id, n_tokens, n_known, train_tokens, base_score and score.
+def encoded(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The symbols of each text, and what the words add to both scores whatever the states are.
 
-    Both scores are log10 probabilities: of the word-frequency model and of the hidden Markov model.
+    `rows` has row_key, text and learns, which is passed on.
     """
-    counts = kept_table(word_counts(keyed(training)))
-    vocabulary = Vocabulary(counts)
-    model = train(keyed(training), vocabulary)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         logs = np.log10(vocabulary.n + SMOOTHING)
-        for rows in batches:
-            sequences, out = [], []
-            for key, text in zip(rows["row_key"], rows["text"], strict=True):
+        for rows in (batch[i:i + 1000] for batch in batches for i in range(0, len(batch), 1000)):
+            out = []
+            for key, text, learns in zip(rows["row_key"], rows["text"], rows["learns"], strict=True):
                 words = tokens(text)
                 places = vocabulary.places(words)
                 symbols = vocabulary.symbols(words, places)
@@ -237,25 +256,43 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
                 rare = [words[i].decode() for i in np.flatnonzero(places < 0).tolist()]
                 # Words that share a symbol take their part of it: their count against its total.
                 within = logs[known[known >= OWN]].sum() - np.log10(vocabulary.shared[symbols[symbols >= OWN]]).sum()
-                sequences.append(symbols)
-                out.append((key, len(words), len(known), logs[known].sum(), within, rare))
+                out.append((key, learns, symbols.astype(np.int32), len(words), len(known), logs[known].sum(), within, rare))
             if out:
-                result = pd.DataFrame(out, columns=["row_key", "n_tokens", "n_frequent", "counted", "within", "rare"])
-                yield result.assign(within=result["within"] + model.log_likelihoods(sequences))
+                yield pd.DataFrame(out, columns=["row_key", "learns", "symbols", "n_tokens", "n_frequent", "counted", "within", "rare"])
+
+    return rows.select("row_key", "text", "learns").mapInPandas(
+        encode, "row_key long, learns boolean, symbols array<int>, n_tokens long, n_frequent long, counted double, within double, rare array<string>")
+
+
+def score_texts(docs: DataFrame, learns: Column | None = None) -> DataFrame:
+    """One row per row of `docs`: row_key, doc_id, n_tokens, n_known, train_tokens, base_score and score.
+
+    Both scores are log10 probabilities: of the word-frequency model and of the hidden Markov model.
+    Both learn from the rows for which `learns` holds, by default from all.
+    """
+    learns = F.lit(True) if learns is None else F.coalesce(learns, F.lit(False))
+    counts = kept_table(word_counts(keyed(docs.where(learns))))
+    vocabulary = Vocabulary(counts)
+    texts = kept_table(encoded(keyed(docs, learns.alias("learns")), vocabulary))
+    model = train(texts.where("learns"), vocabulary)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yield rows.drop(columns="symbols").assign(within=rows["within"] + model.log_likelihoods(list(rows["symbols"])))
 
-    rows = keyed(docs)
     # Rows that repeat share a key; their sums over rare words are taken once.
-    scored = kept_table(rows.mapInPandas(
-        score, "row_key long, n_tokens long, n_frequent long, counted double, within double, rare array<string>"))
+    scored = texts.select("row_key", "symbols", "n_tokens", "n_frequent", "counted", "within").mapInPandas(
+        score, "row_key long, n_tokens long, n_frequent long, counted double, within double")
     rare = (
-        scored.select("row_key", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
+        texts.select("row_key", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
         .groupBy("row_key").agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rarely"))
     )
     once = scored.groupBy("row_key").agg(F.count("*").alias("copies"), *(
         F.first(c).alias(c) for c in ("n_tokens", "n_frequent", "counted", "within")))
     whole = float(np.log10(vocabulary.tokens + SMOOTHING * (vocabulary.words + 1)))
     rarely = F.coalesce("rarely", F.lit(0.0)) / F.col("copies")
-    return rows.select("row_key", "doc_id").join(once.join(rare, "row_key", "left"), "row_key").select(
+    return keyed(docs).select("row_key", "doc_id").join(once.join(rare, "row_key", "left"), "row_key").select(
         "row_key", "doc_id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) / F.col("copies")).cast("long").alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("counted") + rarely - F.col("n_tokens") * whole).alias("base_score"), (F.col("within") + rarely).alias("score"))
