@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paywatch.operators import alerts, batches, health, ledger, messages, offsets, requests, sqlview, summary
-from paywatch.plans import jobs, store
-from paywatch.schema import MESSAGE_SCHEMA, REQUEST_SCHEMA
+from paywatch.plans import compaction, jobs, store
+from paywatch.schema import BATCH_SECONDS, MESSAGE_SCHEMA, REQUEST_SCHEMA
 from paywatch.sources import tables
 from paywatch.streaming import alerts as alert_streams
-from paywatch.streaming import consumer, publisher
+from paywatch.streaming import consumer, publisher, windows
 from paywatch.streaming import sources as stream_sources
 
 
@@ -113,6 +113,11 @@ def repeat_accounts(spark, folder):
     return alerts.repeat_accounts(tables.ledger(spark, folder))
 
 
+def alert_cases_job(spark, folder):
+    """Suspicious ledger payments grouped into cases through the accounts that they share."""
+    return alerts.alert_cases(tables.ledger(spark, folder))
+
+
 def alerts_per_batch(spark, folder):
     """Per 10-second arrival batch: records and high-value alerts."""
     return batches.alerts_per_batch(_parsed(spark, folder))
@@ -194,6 +199,11 @@ def batch_report(spark, folder):
     return batches.batch_report(ledger.ledger_outcomes(_parsed(spark, folder), tables.ledger(spark, folder)))
 
 
+def load_report(spark, folder):
+    """Per hour: records, the fullest batch, and percentiles of how long payments took to arrive."""
+    return batches.load_report(_parsed(spark, folder))
+
+
 def late_rows(spark, folder):
     """Records too old for their batch's recent total."""
     return batches.late_rows(_parsed(spark, folder))
@@ -250,6 +260,11 @@ def table_setup_job(spark, folder):
     return jobs.table_setup(spark, _target(spark, "table_setup"), tables.ledger(spark, folder), tables.summary(spark, folder))
 
 
+def table_compaction_job(spark, folder):
+    """Rewrite the stored ledger and summary grouped by day and count each day's rows."""
+    return compaction.compact_tables(spark, _target(spark, "table_compaction"), tables.ledger(spark, folder), tables.summary(spark, folder))
+
+
 def ledger_backfill_job(spark, folder):
     """Merge the stored topic into the ledger, insert-only, quarantining refused records."""
     return jobs.ledger_backfill(spark, _target(spark, "ledger_backfill"), _parsed(spark, folder), tables.ledger(spark, folder))
@@ -265,6 +280,11 @@ def submit_transactions_job(spark, folder):
     return jobs.submit_transactions(spark, _target(spark, "submit_transactions"), tables.requests(spark, folder))
 
 
+def recover_requests_job(spark, folder):
+    """Publish the requests refused only for their single quotes; returns them as the consumer reads them."""
+    return jobs.recover_requests(spark, _target(spark, "recover_requests"), tables.requests(spark, folder))
+
+
 def requests_to_ledger_job(spark, folder):
     """The whole system as one batch: validate, publish, insert into the ledger."""
     target = _target(spark, "requests_to_ledger")
@@ -305,6 +325,24 @@ def repeat_alerts_stream(spark, folder):
     return alert_streams.repeat_alerts_found(spark, target)
 
 
+def repeat_alerts_stream_late(spark, folder):
+    """The repeated-payment rule over the topic stream in 10-second windows, with an exact rule for late payments."""
+    target = _target(spark, "repeat_alerts_stream_late")
+    records = stream_sources.stored_table(spark, folder, "txn_messages", MESSAGE_SCHEMA)
+    query = alert_streams.start_repeat_alerts(records, target, f"{target}/_checkpoints/repeat", available_now=True, batch_seconds=BATCH_SECONDS)
+    query.awaitTermination()
+    return alert_streams.repeat_alerts_found(spark, target)
+
+
+def transaction_stream_summary(spark, folder):
+    """The summary rows that the topic stream appends, one per 10-second window with records."""
+    target = _target(spark, "transaction_stream_summary")
+    records = stream_sources.stored_table(spark, folder, "txn_messages", MESSAGE_SCHEMA)
+    query = windows.start_window_summary(records, target, f"{target}/_checkpoints/summary", tables.summary(spark, folder), available_now=True)
+    query.awaitTermination()
+    return windows.summaries_added(spark, target)
+
+
 def submit_stream_job(spark, folder):
     """API requests validated and published as a stream, run to the end of the stored data."""
     target = _target(spark, "submit_stream")

@@ -6,8 +6,11 @@ six fields are taken as text and then typed here, so that one bad field never hi
 the others. Validation of API requests is strict JSON and reports the first check
 that fails.
 
-All of it is built from Spark's own JSON and VARIANT functions: one parse per
-message, no Python in the row path.
+Spark's JSON reader rewrites numbers (7.50 as 7.5) and does not tell them from
+strings. So every string first gets an `s` as its first character, and every number
+becomes a string that begins with `n`. One parse then gives each field's kind and its
+text exactly as sent. All of it is built from Spark's own functions, with no Python in
+the row path.
 """
 
 from pyspark.sql import Column
@@ -16,19 +19,24 @@ from pyspark.sql import types as T
 
 from paywatch.schema import AMOUNT_TYPE, TRANSACTION_FIELDS, VALID_TYPES
 
-# Every field is read as text; typing happens afterwards so each field fails alone.
-_TEXT_FIELDS = T.StructType([T.StructField(f, T.StringType()) for f in TRANSACTION_FIELDS])
-_WRAPPED = T.ArrayType(_TEXT_FIELDS)
-# NaN and Infinity are not JSON; raw control characters inside strings neither.
-_LENIENT_OPTIONS = {"allowNonNumericNumbers": "false"}
+STRING, NUMBER = "s", "n"
+# Names are strings too, so each field's name begins with `s`.
+_MARKED_FIELDS = T.ArrayType(T.StructType([T.StructField(STRING + f, T.StringType()) for f in TRANSACTION_FIELDS]))
+# Follows a value to show that the parser read all of it. No marked string or number is like it.
+_END = "end"
 
-# Stands after a value to show that the parser read all of it.
-END_MARK = "~end of value~"
+# The rest of a string after its first quote, for either quote.
+_REST = {quote: rf"[^{quote}\\]*+(?:\\.[^{quote}\\]*+)*+{quote}" for quote in "\"'"}
+# A whole JSON number that is no field name; anything else stays as it is, for the parser to refuse.
+_NUMBER = r"(?<![\w.+-])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![\w.+-]|\s*+:)"
+# JSON has no control characters of its own, so these can stand for places in it.
+_CONTROL = r"[\x01-\x03]"
 
 # A JSON number, or a string holding one, as the lenient reader accepts for amounts.
 NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # A plain decimal number, the only form a strictly validated string amount may take.
 PLAIN_DECIMAL = r"^-?\d+(\.\d+)?$"
+INTEGER = r"^-?\d+$"
 # An integer of at most 13 digits: epoch milliseconds.
 EPOCH_MILLIS = r"^-?\d{1,13}$"
 # ISO-8601 date-time text: date, 'T' or space, hours and minutes, optional seconds with
@@ -43,25 +51,54 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def wrapped_fields(value) -> Column:
-    """Parse `[value, end mark]` as an array of objects with six text fields.
+def marked(value, single_quotes: bool = True) -> Column:
+    """JSON text whose strings begin with `s` and whose numbers are strings that begin with `n`.
 
-    Wrapping makes Jackson check the whole text. The end mark comes back as the last
-    element only when nothing closed the array before it, so text after a stray bracket
-    shows, as do a second object, an array or a scalar.
+    Strings are matched whole, so what looks like a number or a quote inside them stays as it is.
+    NULL for text with control characters that JSON does not allow.
     """
-    return F.from_json(_marked(value), _WRAPPED, _LENIENT_OPTIONS)
+    value = _col(value)
+    single = rf"(')({_REST["'"]})" if single_quotes else "(\\b\\B)()"
+    tokens = F.regexp_replace(value, rf'(?s)(")({_REST['"']})|{single}|({_NUMBER})', "$1$3\x02$2$4\x01$5\x03")
+    for places, text in (("\x02\x01", '"' + NUMBER), ("\x01\x03", ""), ("\x03", '"'), ("\x02", STRING)):
+        tokens = F.replace(tokens, F.lit(places), F.lit(text))
+    return F.when(~value.rlike(_CONTROL), tokens)
 
 
-def _marked(value) -> Column:
-    value = _col(value)
-    return F.when(~F.contains(value, F.lit(END_MARK)), F.concat(F.lit("["), value, F.lit(f',{{"transactionId":"{END_MARK}"}}]')))
+def wrapped_fields(value, single_quotes: bool = True) -> Column:
+    """Parse `[value, end]` as an array of objects with the six fields as `marked` text.
+
+    Wrapping makes the parser check the whole text. The end comes back as the last element
+    only when nothing closed the array before it, so text after a stray bracket shows, as
+    do a second object, an array or a scalar. Single quotes are refused unless allowed.
+    """
+    text = F.concat(F.lit("["), marked(value, single_quotes), F.lit(f',{{"{STRING}transactionId":"{_END}"}}]'))
+    # NaN and Infinity are not JSON.
+    return F.from_json(text, _MARKED_FIELDS, {"allowNonNumericNumbers": "false", "allowSingleQuotes": str(single_quotes).lower()})
 
 
 def is_single_object(wrapped: Column) -> Column:
-    """True when the wrapped parse holds exactly one object and then the end mark; never NULL."""
-    last = F.get(wrapped, F.lit(1)).getField("transactionId").cast("string")
-    return F.coalesce((F.size(wrapped) == 2) & F.get(wrapped, F.lit(0)).isNotNull() & (last == END_MARK), F.lit(False))
+    """True when the wrapped parse holds exactly one object and then the end; never NULL."""
+    last = F.get(wrapped, F.lit(1)).getField(STRING + "transactionId")
+    return F.coalesce((F.size(wrapped) == 2) & F.get(wrapped, F.lit(0)).isNotNull() & (last == _END), F.lit(False))
+
+
+def single_object_fields(wrapped) -> Column:
+    """An array of the one object that the wrapped parse holds, else NULL (see `wrapped_fields`)."""
+    wrapped = _col(wrapped)
+    return F.when(is_single_object(wrapped), F.slice(wrapped, 1, 1))
+
+
+def is_kind(field, kind: str) -> Column:
+    """Whether a marked field is a string or a number."""
+    return F.left(_col(field), F.lit(1)) == kind
+
+
+def text_of(field) -> Column:
+    """A marked field as sent: a string's text, a number as written, any other value as JSON."""
+    field = _col(field)
+    nested = F.regexp_replace(F.regexp_replace(field, rf'"{NUMBER}(-?[0-9][0-9.eE+-]*)"', "$1"), rf'(?<!\\)"{STRING}', '"')
+    return F.when(is_kind(field, STRING) | is_kind(field, NUMBER), F.substring(field, 2, (1 << 31) - 1)).otherwise(nested)
 
 
 def amount_from_text(raw) -> Column:
@@ -91,41 +128,19 @@ def timestamp_from_text(raw) -> Column:
     )
 
 
-def single_object_fields(wrapped) -> Column:
-    """An array of the one object that the wrapped parse holds, else NULL (see `wrapped_fields`)."""
-    wrapped = _col(wrapped)
-    return F.when(is_single_object(wrapped), F.slice(wrapped, 1, 1))
-
-
-def number_as_sent(field: str, parsed, value) -> Column:
-    """`parsed`, but a fractional number as the message writes it: the parser rewrites 7.50 as 7.5."""
-    parsed = _col(parsed)
-    sent = F.regexp_extract(_col(value), rf"""["']{field}["']\s*:\s*(-?[0-9][0-9.eE+-]*)""", 1)
-    return F.when(parsed.rlike(r"^-?[0-9]+\.[0-9]+(E-?[0-9]+)?$") & (sent != ""), sent).otherwise(parsed)
-
-
-def date_text(parsed, value) -> Column:
-    """`parsed`, or NULL for digits in quotes: only a JSON number is epoch milliseconds."""
-    parsed = _col(parsed)
-    quoted = _col(value).rlike(r"""["']transactionDate["']\s*:\s*["']""")
-    return F.when(~(parsed.rlike(EPOCH_MILLIS) & quoted), parsed)
-
-
-def typed_fields(prefix: str = "") -> dict:
-    """Typed transaction fields from the six text columns `prefix + field`.
+def typed_fields() -> dict:
+    """Typed transaction fields from the six marked columns that `wrapped_fields` gives.
 
     Returns the six typed columns and `bad_amount`, true when an amount is present but
-    not a number that fits DECIMAL(10,2).
+    not a number that fits DECIMAL(10,2). Digits in quotes are no date: only a JSON number
+    is epoch milliseconds.
     """
-    raw = {f: F.col(prefix + f) for f in TRANSACTION_FIELDS}
-    amount = amount_from_text(raw["amount"])
-    return {
-        "transactionId": raw["transactionId"],
-        "fromAccountId": raw["fromAccountId"],
-        "toAccountId": raw["toAccountId"],
+    raw = {f: F.col(STRING + f) for f in TRANSACTION_FIELDS}
+    date = text_of(raw["transactionDate"])
+    amount = amount_from_text(text_of(raw["amount"]))
+    return {f: text_of(raw[f]) for f in TRANSACTION_FIELDS} | {
         "amount": amount,
-        "transactionDate": timestamp_from_text(raw["transactionDate"]),
-        "transactionType": raw["transactionType"],
+        "transactionDate": F.when(is_kind(raw["transactionDate"], NUMBER) | ~date.rlike(EPOCH_MILLIS), timestamp_from_text(date)),
         "bad_amount": raw["amount"].isNotNull() & amount.isNull(),
     }
 
@@ -150,66 +165,55 @@ def encode_transaction(
     return F.to_json(body, {"ignoreNullFields": "false"})
 
 
-# ---- strict request validation -------------------------------------------------------
-
-# Strict JSON: no single quotes, no NaN, no raw control characters; each field is kept
-# as a VARIANT so its JSON type (string, number, null, ...) stays known.
-_STRICT_WRAPPED = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in TRANSACTION_FIELDS]))
-_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def strict_fields(body) -> Column:
-    """Parse `[body]` strictly into an array of objects with six VARIANT fields.
-
-    The end mark follows the body as in `wrapped_fields`, so `is_single_object` tells
-    whether the body is exactly one object.
-    """
-    return F.from_json(_marked(body), _STRICT_WRAPPED, _STRICT_OPTIONS)
+# ---- requests ------------------------------------------------------------------------
 
 
-def field_kind(v) -> Column:
-    """The JSON type of a VARIANT field: 'STRING', 'BIGINT', 'DECIMAL(5,2)', 'DOUBLE', 'NULL', ...
+def request_reason(ok) -> Column:
+    """First failed check of a request, or NULL when it is accepted.
 
-    SQL NULL when the field is absent.
+    `ok` tells whether the body is one strict JSON object; its fields are the marked
+    columns of `wrapped_fields`. Missing and null fields pass.
     """
-    v = _col(v)
-    return F.when(v.isNotNull(), F.when(F.is_variant_null(v), F.lit("NULL")).otherwise(F.schema_of_variant(v)))
+    amount, date, kind = (F.col(STRING + f) for f in ("amount", "transactionDate", "transactionType"))
 
+    def fails(field, passes):
+        return field.isNotNull() & ~F.coalesce(passes, F.lit(False))
 
-def variant_text(v) -> Column:
-    """A VARIANT field as text: a string unchanged, any other JSON value as its JSON text."""
-    return F.try_variant_get(_col(v), "$", "string")
+    iso = text_of(date).rlike(ISO_DATE_TIME) & timestamp_from_text(text_of(date)).isNotNull()
+    return (
+        F.when(~_col(ok), F.lit("malformed_json"))
+        .when(fails(amount, is_kind(amount, NUMBER) | (is_kind(amount, STRING) & text_of(amount).rlike(PLAIN_DECIMAL))), F.lit("bad_amount"))
+        .when(fails(date, F.when(is_kind(date, NUMBER), text_of(date).rlike(INTEGER)).otherwise(is_kind(date, STRING) & iso)), F.lit("bad_date"))
+        .when(fails(kind, is_kind(kind, STRING) & text_of(kind).isin(*VALID_TYPES)), F.lit("bad_type"))
+    )
 
 
-def is_numeric_kind(kind) -> Column:
-    return _col(kind).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$")
+def request_message() -> Column:
+    """The message that an accepted request publishes, from its marked columns.
 
+    The amount is written with the digits sent, whatever their number.
+    """
+    text = {f: text_of(STRING + f) for f in TRANSACTION_FIELDS}
+    options = {"ignoreNullFields": "false"}
+    names = F.to_json(F.struct(*[text[f].alias(f) for f in ("transactionId", "fromAccountId", "toAccountId")]), options)
+    # Leading zeros are not valid in a JSON number; a string amount "007.50" is sent as 7.50.
+    amount = F.regexp_replace(text["amount"], r"^(-?)0+(\d)", "$1$2")
+    rest = F.to_json(F.struct(F.unix_millis(timestamp_from_text(text["transactionDate"])).alias("transactionDate"), text["transactionType"].alias("transactionType")), options)
+    return F.concat(F.regexp_replace(names, r"\}$", ',"amount":'), F.coalesce(amount, F.lit("null")), F.regexp_replace(rest, r"^\{", ","))
 
-def is_integer_kind(kind) -> Column:
-    return _col(kind).rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$")
 
+def in_double_quotes(body) -> Column:
+    """JSON text whose single-quoted strings are written in double quotes; nothing else changes.
 
-def request_reason(ok, amount_kind, amount_text, date_kind, date_text, type_kind, type_text) -> Column:
-    """First failed check of a request, or NULL when it is accepted.
-
-    Arguments are columns: `ok` (the body is one strict JSON object), then the JSON
-    type and text of amount, transactionDate and transactionType. Missing and null
-    fields pass.
+    Inside single quotes a double quote needs no escape and an apostrophe has one.
     """
-    ok, a_kind, a_text, d_kind, d_text, t_kind, t_text = map(
-        _col, (ok, amount_kind, amount_text, date_kind, date_text, type_kind, type_text)
-    )
+    body = _col(body)
+    tokens = F.regexp_extract_all(body, F.lit(rf"""(?s)"{_REST['"']}|'{_REST["'"]}|[^"']++|["']"""), F.lit(0))
 
-    def present(kind):
-        return kind.isNotNull() & (kind != "NULL")
+    def rewritten(token):
+        inner = F.regexp_replace(F.regexp_replace(token, "(?s)^.|.$", ""), r"""(?s)(\\[^'])|\\(')|(")""", "$1$2\x01$3")
+        inner = F.replace(F.replace(inner, F.lit('\x01"'), F.lit('\\"')), F.lit("\x01"), F.lit(""))
+        return F.concat(F.lit('"'), inner, F.lit('"'))
 
-    bad_amount = present(a_kind) & ~is_numeric_kind(a_kind) & ~((a_kind == "STRING") & a_text.rlike(PLAIN_DECIMAL))
-    bad_date = present(d_kind) & ~is_integer_kind(d_kind) & ~(
-        (d_kind == "STRING") & d_text.rlike(ISO_DATE_TIME) & timestamp_from_text(d_text).isNotNull())
-    bad_type = present(t_kind) & ~((t_kind == "STRING") & t_text.isin(*VALID_TYPES))
-    return (
-        F.when(~ok, F.lit("malformed_json"))
-        .when(bad_amount, F.lit("bad_amount"))
-        .when(bad_date, F.lit("bad_date"))
-        .when(bad_type, F.lit("bad_type"))
-    )
+    whole = F.transform(tokens, lambda t: F.when(F.startswith(t, F.lit("'")) & (F.length(t) > 1), rewritten(t)).otherwise(t))
+    return F.when(~body.rlike(_CONTROL), F.array_join(whole, ""))

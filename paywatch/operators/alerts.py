@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paywatch.functions.timecols import MICROS
+from paywatch.operators.components import connected_components
 from paywatch.schema import HIGH_VALUE_THRESHOLD, REPEAT_THRESHOLD, REPEAT_WITHIN_SECONDS
 
 
@@ -119,6 +120,29 @@ def repeat_accounts(ledger: DataFrame) -> DataFrame:
     )
 
 
+def alert_cases(ledger: DataFrame) -> DataFrame:
+    """Suspicious ledger payments grouped into cases, so that linked payments are reviewed once.
+
+    Two payments that share an account, as sender or receiver, are in the same case, and so
+    are all that a chain of such payments links. A payment without any account is a case of
+    its own. case_id is the smallest transactionId of the case.
+
+    The graph has accounts as nodes and payments as links between two of them, so an account
+    in very many payments costs one link for each account it deals with, and payments are
+    never paired with each other.
+    """
+    flagged = alert_feed(ledger).select("transactionId").distinct()
+    payments = ledger.select("transactionId", "fromAccountId", "toAccountId").join(flagged, "transactionId", "left_semi").checkpoint()
+    links = payments.where("fromAccountId <> toAccountId").select(F.col("fromAccountId").alias("a"), F.col("toAccountId").alias("b"))
+    groups = connected_components(links).withColumnsRenamed({"node": "account", "component": "linked"})
+    placed = payments.select("transactionId", F.coalesce("fromAccountId", "toAccountId").alias("account")).join(groups, "account", "left").select(
+        "transactionId",
+        # Marked, so that an account and a payment of the same name are different cases.
+        F.coalesce(F.concat(F.lit("a"), F.coalesce("linked", "account")), F.concat(F.lit("p"), F.col("transactionId"))).alias("_case"))
+    cases = placed.groupBy("_case").agg(F.min("transactionId").alias("case_id"), F.count("*").alias("case_payments"))
+    return placed.join(cases, "_case").select("transactionId", "case_id", "case_payments")
+
+
 # The same result in plain SQL (DuckDB, over a view `txn_ledger`) for the tests: the same rules written
 # as correlated subqueries, the plain statement of what the Spark plans compute.
 REPEAT_ALERTS_SQL = """

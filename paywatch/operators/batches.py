@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paywatch.functions.timecols import bucket_end, seconds_between, shift
+from paywatch.functions.timecols import MICROS, bucket_end, bucket_start, seconds_between, shift
 from paywatch.operators.alerts import amount_limit
 from paywatch.schema import BATCH_SECONDS, HIGH_VALUE_THRESHOLD, LOOKBACK_SECONDS, TOTAL_TYPE
 
@@ -88,3 +88,42 @@ def future_dated_rows(parsed: DataFrame, skew_seconds: float = 1) -> DataFrame:
         "topic", "partition", "offset", "transactionId", "transactionDate", "arrival_ts",
         seconds_between("transactionDate", "arrival_ts").alias("ahead_seconds"),
     )
+
+
+def load_report(parsed: DataFrame, percents: tuple[int, ...] = (50, 95, 99), batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Per UTC hour of arrival: records, the fullest batch, and exact percentiles of the payments' delay.
+
+    A delay is the arrival minus the payment's date, negative for a date that lies ahead. The
+    p-th percentile is the smallest delay that at least p percent of the hour's delays do not
+    exceed. An hour without dated payments has no delays.
+
+    Delays are counted per whole second first. The counts tell in which second a percentile
+    lies, and only that second's delays are then put in order: a million different ones at
+    most, however busy the hour.
+    """
+    hour = bucket_start("arrival_ts", 3600).alias("hour")
+    load = (
+        parsed.groupBy(hour, bucket_end("arrival_ts", batch_seconds).alias("window_end")).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("hour").agg(F.sum("n").alias("records"), F.max("n").alias("peak_batch"))
+    )
+    delay = F.unix_micros("arrival_ts") - F.unix_micros("transactionDate")
+    delays = parsed.where(F.col("transactionDate").isNotNull()).groupBy(hour, delay.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+    delays = delays.withColumn("second", F.floor(F.col("delay") / F.lit(MICROS))).checkpoint()
+
+    in_hour = Window.partitionBy("hour")
+    seconds = delays.groupBy("hour", "second").agg(F.sum("n").alias("n"), F.max("delay").alias("longest")).select(
+        "hour", "second", "n",
+        (F.sum("n").over(in_hour.orderBy("second")) - F.col("n")).alias("before"),
+        F.sum("n").over(in_hour).alias("all"), F.max("longest").over(in_hour).alias("longest"),
+    ).withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
+    rank = F.floor((F.col("all") * F.col("percent") + 99) / 100) - F.col("before")
+    wanted = seconds.where((rank > 0) & (rank <= F.col("n"))).select("hour", "second", "percent", rank.alias("rank"), "longest")
+    up_to = F.sum("n").over(Window.partitionBy("hour", "percent").orderBy("delay"))
+    found = (
+        delays.join(wanted, ["hour", "second"]).withColumn("up_to", up_to).where("up_to >= rank")
+        .groupBy("hour").agg(
+            *[(F.min(F.when(F.col("percent") == p, F.col("delay"))) / F.lit(float(MICROS))).alias(f"p{p}_seconds") for p in percents],
+            (F.max("longest") / F.lit(float(MICROS))).alias("max_seconds"))
+    )
+    return load.join(found, "hour", "left").select("hour", "records", "peak_batch", *[f"p{p}_seconds" for p in percents], "max_seconds")
+

@@ -6,8 +6,8 @@ encoded as one unkeyed JSON message of exactly six fields: strings as sent (a nu
 becomes its text), the amount as the JSON number sent, not limited to DECIMAL(10,2), and
 the date as epoch milliseconds.
 
-The body is parsed once into six VARIANT fields; the checks and the encoding read
-those fields in later projections.
+The body is parsed once into six text fields that keep their kind; the checks and the
+encoding read those fields in later projections.
 """
 
 from pyspark.sql import DataFrame
@@ -15,19 +15,15 @@ from pyspark.sql import functions as F
 
 from paywatch.functions import jsoncols
 from paywatch.functions.timecols import bucket_start
-from paywatch.schema import TRANSACTION_FIELDS
-
-CHECKED = ("amount", "transactionDate", "transactionType")
 
 
 def checked_requests(requests: DataFrame) -> DataFrame:
     """request_id, received_at, `reason` (NULL when accepted) and the encoded message `value`.
 
     `value` is the six-field JSON message the request would publish; it is set for
-    accepted requests only. Every column is plain (no VARIANT), so the result can be
-    cached or shuffled cheaply.
+    accepted requests only.
     """
-    parsed = requests.select("request_id", "received_at", jsoncols.strict_fields("body").alias("_w"))
+    parsed = requests.select("request_id", "received_at", jsoncols.wrapped_fields("body", single_quotes=False).alias("_w"))
     one = parsed.select(
         "request_id", "received_at",
         jsoncols.is_single_object(F.col("_w")).alias("_ok"),
@@ -35,45 +31,10 @@ def checked_requests(requests: DataFrame) -> DataFrame:
     )
     # The fields leave the parse through a generator, so filters on the outcome are not
     # pushed down as repeated parses of the body.
-    fields = one.select("request_id", "received_at", "_ok", F.inline_outer("_one")).select(
-        "request_id", "received_at", "_ok", *[F.col(f).alias(f"v_{f}") for f in TRANSACTION_FIELDS]
-    )
-    described = fields.select(
-        "*",
-        *[jsoncols.field_kind(f"v_{f}").alias(f"k_{f}") for f in CHECKED],
-        *[jsoncols.variant_text(f"v_{f}").alias(f"t_{f}") for f in CHECKED],
-    )
-    reason = jsoncols.request_reason(
-        "_ok", "k_amount", "t_amount", "k_transactionDate", "t_transactionDate", "k_transactionType", "t_transactionType"
-    )
-    return described.select(
-        "request_id", "received_at", reason.alias("reason"),
-        F.when(reason.isNull(), _encoded()).alias("value"),
-    )
-
-
-def _text(field: str) -> F.Column:
-    v = F.col(f"v_{field}")
-    return F.when(~F.is_variant_null(v), jsoncols.variant_text(v))
-
-
-def _encoded() -> F.Column:
-    """The message JSON from the staged VARIANT fields of `checked_requests`."""
-    # Leading zeros are not valid in a JSON number; a string amount "007.50" is sent as 7.50.
-    plain = F.regexp_replace(F.col("t_amount"), r"^(-?)0+(\d)", "$1$2")
-    amount = F.when(jsoncols.is_numeric_kind(F.col("k_amount")), F.col("v_amount")).when(
-        F.col("k_amount") == "STRING", F.try_parse_json(plain)
-    )
-    date = jsoncols.timestamp_from_text(F.when(~F.is_variant_null(F.col("v_transactionDate")), F.col("t_transactionDate")))
-    body = F.struct(
-        _text("transactionId").alias("transactionId"),
-        _text("fromAccountId").alias("fromAccountId"),
-        _text("toAccountId").alias("toAccountId"),
-        amount.alias("amount"),
-        F.unix_millis(date).alias("transactionDate"),
-        _text("transactionType").alias("transactionType"),
-    )
-    return F.to_json(body, {"ignoreNullFields": "false"})
+    fields = one.select("request_id", "received_at", "_ok", F.inline_outer("_one"))
+    reason = jsoncols.request_reason("_ok")
+    return fields.select(
+        "request_id", "received_at", reason.alias("reason"), F.when(reason.isNull(), jsoncols.request_message()).alias("value"))
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -103,3 +64,13 @@ def encoded_messages(checked: DataFrame) -> DataFrame:
 def request_messages(requests: DataFrame) -> DataFrame:
     """Accepted requests as topic messages: request_id, received_at, key (NULL) and value."""
     return encoded_messages(checked_requests(requests))
+
+
+def recovered_requests(requests: DataFrame) -> DataFrame:
+    """The malformed requests as `checked_requests` gives them once single quotes count as double ones.
+
+    This is what a scheduler sends that writes a Python dictionary into the body. `reason` is
+    NULL for a request that only the quotes kept from being accepted.
+    """
+    malformed = checked_requests(requests).where("reason = 'malformed_json'").select("request_id")
+    return checked_requests(requests.withColumn("body", jsoncols.in_double_quotes("body"))).join(malformed, "request_id", "left_semi")

@@ -87,23 +87,25 @@ def ledger_backfill(spark: SparkSession, target: str, parsed: DataFrame, ledger:
     return store.read_ledger(spark, target).select(*TRANSACTION_FIELDS)
 
 
-def summary_backfill(spark: SparkSession, target: str, parsed: DataFrame, summary: DataFrame, batch_id: str | None = None) -> DataFrame:
+def summary_backfill(spark: SparkSession, target: str, parsed: DataFrame, summary: DataFrame) -> DataFrame:
     """Rebuild the summary series from stored arrivals and append it, ids continuing.
 
-    One row per 10-second arrival window; the k-th window gets the largest stored id
-    plus k. Stored rows are untouched. The batch is named after its records unless
-    `batch_id` names it; running it again keeps its ids and adds no rows.
+    One row per 10-second arrival window; windows that a job or the consumer already stored
+    under `target` are left as they are, so a topic that has grown adds only its new windows.
+    The k-th new window gets the largest stored id plus k. Returns the stored rows of all
+    windows that hold arrivals.
     """
-    batch_id = batch_id or store.batch_name(parsed, "topic", "partition", "offset")
     store.create_tables(spark, target, spark.createDataFrame([], TRANSACTION_SCHEMA), summary)
-    stored = store.history(spark, store.summary_path(target), SUMMARY_SCHEMA, batch_id)
-    own = store.read_summary(spark, target).where(F.col("batch_id") == batch_id).agg(F.min("id")).first()[0]
-    last_id = own - 1 if own else stored.agg(F.max("id")).first()[0] or 0
-    totals = window_totals(parsed, F.lit(True), BATCH_SECONDS, LOOKBACK_SECONDS)
-    rows = number_in_time_order(totals, "timestamp", start=last_id).select("id", "total_amount", "timestamp")
-    store.write_batch(rows, store.summary_path(target), batch_id)
-    written = store.read_summary(spark, target)
-    return written.where(F.col("batch_id") == batch_id).select("id", "total_amount", "timestamp")
+    stored = store.read_summary(spark, target)
+    totals = window_totals(parsed, F.lit(True), BATCH_SECONDS, LOOKBACK_SECONDS).checkpoint()
+    known = stored.where(F.col("batch_id") != store.SEED_BATCH)
+    new = totals.join(known.select("timestamp"), "timestamp", "left_anti").checkpoint()
+    if not new.isEmpty():
+        last_id = stored.agg(F.max("id")).first()[0] or 0
+        rows = number_in_time_order(new, "timestamp", start=last_id).select("id", "total_amount", "timestamp")
+        store.write_batch(rows, store.summary_path(target), store.batch_name(new, "timestamp"))
+    written = store.read_summary(spark, target).where(F.col("batch_id") != store.SEED_BATCH)
+    return written.join(totals.select("timestamp"), "timestamp", "left_semi").select("id", "total_amount", "timestamp")
 
 
 def submit_transactions(spark: SparkSession, target: str, requests: DataFrame, batch_id: str | None = None) -> DataFrame:
@@ -126,6 +128,25 @@ def submit_transactions(spark: SparkSession, target: str, requests: DataFrame, b
     return topic.where(F.col("batch_id") == batch_id).select("request_id", "key", "value")
 
 
+def recover_requests(spark: SparkSession, target: str, requests: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """Publish the requests that were refused only because their strings stand in single quotes.
+
+    Recovered requests go to the `topic` table as in `submit_transactions`; the others that are
+    not JSON go to `request_refusals` with the reason that remains. Returns each recovered
+    request with the six fields as the consumer reads its message.
+    """
+    batch_id = batch_id or "recovered-" + store.batch_name(requests, "request_id")
+    tried = request_ops.recovered_requests(requests).persist()
+    try:
+        messages = request_ops.encoded_messages(tried).orderBy("received_at", "request_id")
+        store.write_batch(messages, f"{target}/topic", batch_id)
+        store.write_batch(tried.where(F.col("reason").isNotNull()).select("request_id", "reason"), f"{target}/request_refusals", batch_id)
+    finally:
+        tried.unpersist()
+    topic = store.read_table(spark, f"{target}/topic", TOPIC_SCHEMA).where(F.col("batch_id") == batch_id)
+    return parse_values(topic, ("request_id",)).drop("corrupt")
+
+
 def requests_to_ledger(spark: SparkSession, target: str, requests: DataFrame, ledger: DataFrame, batch_id: str | None = None) -> DataFrame:
     """The whole system as one batch: validate requests, publish them, insert into the ledger.
 

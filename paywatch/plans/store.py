@@ -33,19 +33,50 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """The table at `path` with its `batch_id` column, or None when it does not exist."""
-    reader = spark.read
-    if schema is not None:
-        schema = _copy(schema)
-        reader = reader.schema(schema if "batch_id" in schema.names else schema.add("batch_id", "string"))
+def _read(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The Parquet table at `path`, or None when there is none."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        df = reader.parquet(path)
+        return reader.parquet(path)
     except AnalysisException as error:
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
-    return df
+
+
+def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at `path` with its `batch_id` column, or None when it does not exist.
+
+    After a compaction, the rows of the batches that it covered come from its folder.
+    """
+    if schema is not None:
+        schema = _copy(schema)
+        schema = schema if "batch_id" in schema.names else schema.add("batch_id", "string")
+    rows = _read(spark, path, schema)
+    version = rows is not None and latest_version(spark, path)
+    if not version:
+        return rows
+    folder, covered = version
+    later = rows.join(F.broadcast(covered), "batch_id", "left_anti")  # a row for each batch
+    return _read(spark, folder, _copy(rows.schema)).select(*rows.columns).unionByName(later)
+
+
+def versions_path(path: str) -> str:
+    """Where the compacted versions of the table at `path` lie."""
+    return f"{path.rstrip('/')}_by_day"
+
+
+def latest_version(spark: SparkSession, path: str) -> tuple[str, DataFrame] | None:
+    """The folder of the table's latest complete compaction and the batches that it covers."""
+    published = _read(spark, f"{versions_path(path)}/published", "version string, published_at timestamp, batch_id string")
+    latest = published and published.orderBy(F.desc("published_at"), "version").first()
+    return latest and (f"{versions_path(path)}/{latest.version}", published.where(F.col("version") == latest.version).select("batch_id"))
+
+
+def publish_version(path: str, version: str, batches: DataFrame) -> None:
+    """Make `version` the one that readers use; a single file, so it appears at once or not at all."""
+    batches.select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at"), "batch_id").coalesce(1).write.mode("append").parquet(
+        f"{versions_path(path)}/published")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -60,6 +91,18 @@ def history(spark: SparkSession, path: str, schema, batch_id: str) -> DataFrame:
     return df.where(F.col("batch_id") != batch_id).select(*schema.names)
 
 
+def latest_before(spark: SparkSession, path: str, schema_ddl: str, epoch: int) -> DataFrame:
+    """The snapshot written by the latest batch before `epoch`; empty before the first."""
+    empty = spark.createDataFrame([], schema_ddl)
+    table = read_batches(spark, path)
+    if table is None:
+        return empty
+    numbered = table.withColumn("_epoch", F.col("batch_id").cast("long"))
+    prior = numbered.where(F.col("_epoch") < epoch)
+    latest = prior.select(F.max("_epoch")).scalar()
+    return prior.where(F.col("_epoch") == latest).select(*empty.columns)
+
+
 def write_batch(df: DataFrame, path: str, batch_id: str) -> None:
     """Replace partition `batch_id` of the table at `path` with the rows of `df`."""
     df.drop("batch_id").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")

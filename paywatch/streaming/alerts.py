@@ -14,8 +14,10 @@ tables next to the alerts:
   future one: those dated after (latest date seen - watermark - window). Older
   candidates are dropped, which bounds the state by the watermark.
 
-With `ids_in_state`, first arrivals come instead from a stateful processor that keeps
-one entry per id in the RocksDB state store, so a batch looks up only its own ids.
+With `batch_seconds`, what the watermark misses is exact: a candidate counts as late when it is
+dated before the latest date among the candidates of earlier arrival windows, less the watermark,
+and late candidates neither alert nor pair. The latest date is kept per window, so it makes no
+difference how many windows, or which part of one, a micro-batch holds.
 
 Each batch flags every candidate of the pool (snapshot plus new candidates) with at least
 two hits that was not flagged before, appends those alerts, and writes the next
@@ -24,13 +26,10 @@ always has real partners, so the alerts are a subset of the rule's exact answer;
 is missed only when it or its partner was older than the watermark on arrival.
 """
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from paywatch.functions.timecols import shift
+from paywatch.functions.timecols import bucket_end, shift
 from paywatch.operators.alerts import high_value_alerts, repeat_candidates, repeat_hits
 from paywatch.operators.ledger import first_write_wins, stored_ids_among
 from paywatch.operators.messages import parse_messages
@@ -39,7 +38,6 @@ from paywatch.schema import HIGH_VALUE_THRESHOLD, MESSAGE_SCHEMA, REPEAT_THRESHO
 from paywatch.sources.tables import spread
 
 ALERT_COLUMNS = ("transactionId", "fromAccountId", "amount", "transactionDate")
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def start_high_value_alerts(records: DataFrame, path: str, checkpoint: str, threshold=HIGH_VALUE_THRESHOLD, available_now: bool = False, trigger_seconds: int = 10):
@@ -56,19 +54,25 @@ def high_value_alerts_found(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(shape.schema).parquet(path)
 
 
-def _latest_before(spark: SparkSession, path: str, schema_ddl: str, epoch: int) -> DataFrame:
-    """The snapshot written by the latest batch before `epoch`; empty before the first."""
-    empty = spark.createDataFrame([], schema_ddl)
-    table = store.read_batches(spark, path)
-    if table is None:
-        return empty
-    numbered = table.withColumn("_epoch", F.col("batch_id").cast("long"))
-    prior = numbered.where(F.col("_epoch") < epoch)
-    latest = prior.select(F.max("_epoch")).scalar()
-    return prior.where(F.col("_epoch") == latest).select(*empty.columns)
+STATE_DDL = "transactionId string, fromAccountId string, amount decimal(10,2), transactionDate timestamp, alerted boolean"
 
 
-STATE_DDL = "transactionId string, fromAccountId string, amount decimal(10,2), transactionDate timestamp, alerted boolean"
+def in_time(candidates: DataFrame, epoch: int, path: str, watermark_seconds: int, batch_seconds: int) -> DataFrame:
+    """The candidates not dated before the latest date of earlier arrival windows, less the watermark.
+
+    The table at `path` carries the latest date of the last window and that of all before it.
+    """
+    end = bucket_end("arrival_ts", batch_seconds)
+    dates = candidates.groupBy(end.alias("window_end")).agg(F.max("transactionDate").alias("latest"))
+    known = store.latest_before(candidates.sparkSession, path, "window_end timestamp, latest timestamp", epoch)
+    # One row for each window of arrivals in the batch, whatever number of payments they hold.
+    dates = known.unionByName(dates).groupBy("window_end").agg(F.max("latest").alias("latest")).checkpoint()
+    last = dates.agg(F.max("window_end")).first()[0]
+    before = dates.where(F.col("window_end") < F.lit(last)).agg(F.max("window_end").alias("window_end"), F.max("latest").alias("latest")).where("latest is not null")
+    store.write_batch(dates.where(F.col("window_end") == F.lit(last)).unionByName(before), path, str(int(epoch)))
+    earlier = Window.orderBy("window_end").rowsBetween(Window.unboundedPreceding, -1)
+    limits = dates.select("window_end", shift(F.max("latest").over(earlier), -watermark_seconds).alias("_from"))
+    return candidates.withColumn("window_end", end).join(limits, "window_end").where("_from is null or transactionDate >= _from").drop("_from")
 
 
 def advance_pairs(
@@ -78,15 +82,17 @@ def advance_pairs(
     threshold=REPEAT_THRESHOLD,
     within_seconds: int = REPEAT_WITHIN_SECONDS,
     watermark_seconds: int = 120,
+    batch_seconds: int | None = None,
 ) -> None:
     """Pair one batch of first arrivals with the live candidates and append new alerts."""
     spark = firsts.sparkSession
     bid = str(int(epoch))
     state_path, alerts_path = f"{target}/repeat_state", f"{target}/repeat_alerts"
-    fresh = repeat_candidates(firsts, threshold).where(
-        F.col("transactionDate") <= shift("arrival_ts", watermark_seconds)
-    ).select(*ALERT_COLUMNS, F.lit(False).alias("alerted"))
-    pool = _latest_before(spark, state_path, STATE_DDL, int(epoch)).unionByName(fresh).persist()
+    fresh = repeat_candidates(firsts, threshold).where(F.col("transactionDate") <= shift("arrival_ts", watermark_seconds))
+    if batch_seconds is not None:
+        fresh = in_time(fresh, epoch, f"{target}/latest_dates", watermark_seconds, batch_seconds)
+    fresh = fresh.select(*ALERT_COLUMNS, F.lit(False).alias("alerted"))
+    pool = store.latest_before(spark, state_path, STATE_DDL, int(epoch)).unionByName(fresh).persist()
     try:
         flagged = repeat_hits(pool, within_seconds).persist()
         new_alerts = flagged.where(~F.col("alerted")).select(*ALERT_COLUMNS)
@@ -127,57 +133,12 @@ def repeat_alerts_batch(batch: DataFrame, epoch: int, target: str, **rule) -> No
         batch_firsts.unpersist()
 
 
-class KeepFirstArrival(StatefulProcessor):
-    """Per transaction id: pass on its earliest record once, and nothing after."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", T.StructType([T.StructField("seen", T.BooleanType())]))
-
-    def handleInputRows(self, key, rows, timerValues):
-        if self.seen.exists():
-            return
-        records = pd.concat(list(rows), ignore_index=True).sort_values(["arrival_ts", "partition", "offset"], kind="mergesort")
-        self.seen.update((True,))
-        yield records.head(1)
-
-    def close(self) -> None:
-        pass
-
-
-def first_arrivals_in_state(records: DataFrame) -> DataFrame:
-    """The first arrival of each transaction id on a stream, remembered in the state store."""
-    parsed = parse_messages(records).where(F.col("transactionId").isNotNull())
-    return parsed.groupBy("transactionId").transformWithStateInPandas(
-        statefulProcessor=KeepFirstArrival(), outputStructType=parsed.schema, outputMode="Append", timeMode="None"
-    )
-
-
-def start_repeat_alerts(
-    records: DataFrame,
-    target: str,
-    checkpoint: str,
-    available_now: bool = False,
-    trigger_seconds: int = 10,
-    ids_in_state: bool = False,
-    **rule,
-):
+def start_repeat_alerts(records: DataFrame, target: str, checkpoint: str, available_now: bool = False, trigger_seconds: int = 10, **rule):
     """Run the repeated-payment rule continuously; alerts go to `target`/repeat_alerts.
 
-    With `ids_in_state`, first arrivals are kept in the RocksDB state store (a Python
-    stateful processor per id; the package must be available on the executors) instead
-    of the `seen_ids` table, so a batch's cost no longer grows with all ids ever seen.
+    `rule` has the parameters of `advance_pairs`.
     """
-    if ids_in_state:
-        records.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-        stream, step = first_arrivals_in_state(records), advance_pairs
-    else:
-        stream, step = records, repeat_alerts_batch
-
-    def run_batch(df, epoch):
-        if not df.isEmpty():
-            step(df, epoch, target, **rule)
-
-    writer = stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(lambda df, epoch: repeat_alerts_batch(df, epoch, target, **rule)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 

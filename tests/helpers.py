@@ -65,7 +65,7 @@ def _text(v):
     if v is None:
         return None
     if isinstance(v, Num):
-        return str(v) if re.fullmatch(r"-?\d+", v) else repr(float(v))
+        return str(v)
     if isinstance(v, str):
         return v
     if isinstance(v, bool):

@@ -147,3 +147,18 @@ def test_an_empty_batch_replaces_its_rows(spark, scratch):
     store.write_batch(rows, f"{scratch}/t", "a")
     store.write_batch(rows.limit(0), f"{scratch}/t", "a")
     assert store.read_batches(spark, f"{scratch}/t", rows.schema).count() == 0
+
+
+def test_a_grown_topic_adds_only_its_new_windows(spark, data_root, scratch):
+    folder = f"{data_root}/odd"
+    parsed = messages.parse_messages(tables.messages(spark, folder)).persist()
+    summ = tables.summary(spark, folder)
+    columns = ["id", "total_amount", "timestamp"]
+    whole = snapshot(jobs.summary_backfill(spark, f"{scratch}/one", parsed, summ), columns)
+    half = parsed.where(F.col("arrival_ts") < F.lit("2026-03-03 12:00:00").cast("timestamp"))
+    first = snapshot(jobs.summary_backfill(spark, f"{scratch}/two", half, summ), columns)
+    assert 0 < len(first) < len(whole)
+    for _ in range(2):
+        assert snapshot(jobs.summary_backfill(spark, f"{scratch}/two", parsed, summ), columns) == whole
+    assert store.read_summary(spark, f"{scratch}/two").count() == summ.count() + len(whole)
+    parsed.unpersist()

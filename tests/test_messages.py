@@ -35,6 +35,23 @@ GOLDEN = [
     ('{"amount":null}', {}, False),
     ('{"transactionType":"transfer"}', {"transactionType": "transfer"}, False),
     ('{"transactionId":7,"extra":1}', {"transactionId": "7"}, False),
+    # Numbers as sent, whatever stands before them or how many digits they have.
+    ('{"transactionId":7.50,"fromAccountId":1e5,"toAccountId":-0.0}', {"transactionId": "7.50", "fromAccountId": "1e5", "toAccountId": "-0.0"}, False),
+    ('{"transactionId":' + "1234567890" * 4 + '1234}', {"transactionId": "1234567890" * 4 + "1234"}, False),
+    ('{"memo":{"transactionId":1.5},"transactionId":7.50}', {"transactionId": "7.50"}, False),
+    ('{"memo":"\\"transactionId\\": 3, \\\\","transactionId":"7.50"}', {"transactionId": "7.50"}, False),
+    ('{"amount":1.00499999999999999999}', {"amount": Decimal("1.00")}, False),
+    ('{"amount":1e400}', {}, True),
+    ('{"amount":007}', {}, True),
+    ('{"transactionDate":1.0}', {}, False),
+    ('{"transactionDate":"1721571624104"}', {}, False),
+    ('{"transactionId":"~end of value~"}', {"transactionId": "~end of value~"}, False),
+    ('{"transactionId":"sn"}', {"transactionId": "sn"}, False),
+    ('{"transactionId":{"a":[1.50,"x"]}}', {"transactionId": '{"a":[1.50,"x"]}'}, False),
+    ('{"transactionId":true,"toAccountId":""}', {"transactionId": "true", "toAccountId": ""}, False),
+    ('{1:2}', {}, True),
+    ("{'transactionId': 'say \"5\"'}", {"transactionId": 'say "5"'}, False),
+    ('{"transactionId":"O\'Neil"}', {"transactionId": "O'Neil"}, False),
     ('{}', {}, False),
     ("{'transactionId': 'txn_1001'}", {"transactionId": "txn_1001"}, False),
     ('  {"fromAccountId":" ACC-1 "}\n', {"fromAccountId": " ACC-1 "}, False),

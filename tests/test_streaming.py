@@ -1,8 +1,9 @@
+import datetime as dt
 import os
 import time
 
 import pyarrow.parquet as pq
-from helpers import FIELDS, as_set
+from helpers import FIELDS, UTC, as_set, parse_value, repeat_flags
 from pyspark.sql import functions as F
 
 from paywatch.operators import alerts, ledger, messages
@@ -10,7 +11,7 @@ from paywatch.plans import jobs, store
 from paywatch.schema import MESSAGE_SCHEMA, REQUEST_SCHEMA
 from paywatch.sources import tables
 from paywatch.streaming import alerts as alert_streams
-from paywatch.streaming import consumer, publisher
+from paywatch.streaming import consumer, publisher, windows
 from paywatch.streaming import sources
 
 
@@ -145,58 +146,6 @@ def test_high_value_alert_stream_restart_neither_loses_nor_repeats(spark, scratc
     assert got.count() >= first
 
 
-def test_claiming_consumer_matches_batch_ledger_and_restarts(spark, scratch, folder):
-    from paywatch.streaming import claims
-
-    stream_dir = split_by_time(f"{folder}/txn_messages.parquet", f"{scratch}/in", "txn_messages", "timestamp", 3)
-    records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob="txn_messages-*.parquet")
-    led, summ = tables.ledger(spark, folder), tables.summary(spark, folder)
-    target = f"{scratch}/out"
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    try:
-        query = claims.start_claiming_consumer(records, target, f"{scratch}/ck", led, summ, available_now=True, as_of=F.col("arrival_ts"))
-        query.awaitTermination()
-        added = consumer.ledger_additions(spark, target)
-        parsed = messages.parse_messages(tables.messages(spark, folder))
-        expected = ledger.accepted_records(parsed, led).select(*FIELDS)
-        assert as_set(added.collect(), list(FIELDS)) == as_set(expected.collect(), list(FIELDS))
-        rejects = spark.read.parquet(f"{target}/ledger_rejects").count()
-        assert rejects == ledger.ledger_rejects(parsed, led).count()
-        assert store.read_summary(spark, target).where("batch_id != 'seed'").count() == 3
-
-        query = claims.start_claiming_consumer(records, target, f"{scratch}/ck", led, summ, available_now=True, as_of=F.col("arrival_ts"))
-        query.awaitTermination()
-        assert consumer.ledger_additions(spark, target).count() == added.count()
-    finally:
-        if before is None:
-            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
-        else:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
-
-
-def test_repeat_alert_stream_with_ids_in_state(spark, scratch, folder):
-    exact = _rule_over_topic(spark, folder)
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass", None)
-    try:
-        stream_dir = split_by_time(f"{folder}/txn_messages.parquet", f"{scratch}/in", "txn_messages", "timestamp", 3)
-        records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob="txn_messages-*.parquet")
-        query = alert_streams.start_repeat_alerts(records, f"{scratch}/out", f"{scratch}/ck", available_now=True, ids_in_state=True)
-        query.awaitTermination()
-        found = [r["transactionId"] for r in alert_streams.repeat_alerts_found(spark, f"{scratch}/out").collect()]
-        assert set(found) <= exact and len(found) == len(set(found))
-
-        one = f"{scratch}/one"
-        records = sources.stored_table(spark, folder, "txn_messages", MESSAGE_SCHEMA)
-        query = alert_streams.start_repeat_alerts(records, one, f"{one}-ck", available_now=True, ids_in_state=True)
-        query.awaitTermination()
-        assert {r["transactionId"] for r in alert_streams.repeat_alerts_found(spark, one).collect()} == exact
-    finally:
-        if before is None:
-            spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
-        else:
-            spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
-
-
 def test_a_table_of_part_files_streams_like_one_file(spark, data_root, scratch):
     one = f"{data_root}/sf0.001"
     tables.read_table(spark, one, "txn_messages").repartition(3).write.parquet(f"{scratch}/txn_messages.parquet")
@@ -206,3 +155,59 @@ def test_a_table_of_part_files_streams_like_one_file(spark, data_root, scratch):
         alert_streams.start_high_value_alerts(records, f"{scratch}/alerts{i}", f"{scratch}/ck{i}", available_now=True).awaitTermination()
         found.append(as_set(alert_streams.high_value_alerts_found(spark, f"{scratch}/alerts{i}").collect(), ["partition", "offset"]))
     assert found[0] and found[0] == found[1]
+
+
+def brute_force_late(values, within=60, watermark=120, threshold=1000):
+    """Ids flagged by the repeated-payment rule when the topic is taken window by window."""
+    records = sorted((r["timestamp"].replace(tzinfo=UTC), r["partition"], r["offset"], parse_value(r["value"])) for r in values)
+    first, latest, kept, window, dates = set(), None, [], None, []
+    for arrived, _, _, p in records:
+        if (end := int(arrived.timestamp()) // 10) != window:
+            latest = max([d for d in (latest, *dates) if d], default=None)
+            window, dates = end, []
+        if p["transactionId"] is None or p["transactionId"] in first:
+            continue
+        first.add(p["transactionId"])
+        date = p["transactionDate"]
+        if p["amount"] is None or p["amount"] <= threshold or p["fromAccountId"] is None or date is None or date > arrived + dt.timedelta(seconds=watermark):
+            continue
+        dates.append(date)
+        if latest is None or date >= latest - dt.timedelta(seconds=watermark):
+            kept.append((p["transactionId"], p["fromAccountId"], date))
+    return set(repeat_flags(kept, within))
+
+
+def test_late_payments_are_exact_however_the_topic_is_cut(spark, scratch, folder):
+    values = pq.read_table(f"{folder}/txn_messages.parquet").to_pylist()
+    expected = brute_force_late(values)
+    assert expected
+    for parts in (1, 5):  # five pieces end within a window
+        stream_dir = split_by_time(f"{folder}/txn_messages.parquet", f"{scratch}/in{parts}", "txn_messages", "timestamp", parts)
+        records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob="txn_messages-*.parquet")
+        out = f"{scratch}/out{parts}"
+        for _ in range(2):  # a restart on the same checkpoint adds nothing
+            alert_streams.start_repeat_alerts(records, out, f"{out}/ck", available_now=True, batch_seconds=10).awaitTermination()
+        found = [r["transactionId"] for r in alert_streams.repeat_alerts_found(spark, out).collect()]
+        assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_window_summaries_are_the_same_for_any_cut(spark, scratch, folder):
+    from paywatch.operators import summary as summary_ops
+
+    summ = tables.summary(spark, folder)
+    last = summ.agg(F.max("id")).first()[0]
+    replay = summary_ops.summary_replay(messages.parse_messages(tables.messages(spark, folder))).withColumn("id", F.col("id") + last)
+    columns = ["id", "total_amount", "timestamp"]
+    expected = as_set(replay.collect(), columns)
+    for parts in (1, 4):
+        stream_dir = split_by_time(f"{folder}/txn_messages.parquet", f"{scratch}/in{parts}", "txn_messages", "timestamp", parts)
+        out = f"{scratch}/out{parts}"
+        for glob in ("txn_messages-[01].parquet", "txn_messages-*.parquet"):  # the second run goes on after a restart
+            records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob=glob)
+            windows.start_window_summary(records, out, f"{out}/ck", summ, available_now=True).awaitTermination()
+        assert as_set(windows.summaries_added(spark, out).collect(), columns) == expected
+        # The last batch once more, as after a crash.
+        windows.add_batch(spark.read.parquet(f"{stream_dir}/txn_messages-{parts - 1}.parquet"), parts - 1, out)
+        assert as_set(windows.summaries_added(spark, out).collect(), columns) == expected
+        windows.add_batch(spark.createDataFrame([], MESSAGE_SCHEMA), parts, out)
+        assert store.read_summary(spark, out).count() == summ.count() + len(expected)
