@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _read(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+def read_files(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The Parquet table at `path`, or None when there is none."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     try:
@@ -44,21 +44,23 @@ def _read(spark: SparkSession, path: str, schema: StructType | str | None = None
         return None
 
 
+def with_batch_id(schema: StructType) -> StructType:
+    return _copy(schema) if "batch_id" in schema.names else _copy(schema).add("batch_id", "string")
+
+
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """The table at `path` with its `batch_id` column, or None when it does not exist.
 
     After a compaction, the rows of the batches that it covered come from its folder.
     """
-    if schema is not None:
-        schema = _copy(schema)
-        schema = schema if "batch_id" in schema.names else schema.add("batch_id", "string")
-    rows = _read(spark, path, schema)
+    schema = schema and with_batch_id(schema)
+    rows = read_files(spark, path, schema)
     version = rows is not None and latest_version(spark, path)
     if not version:
         return rows
     folder, covered = version
     later = rows.join(F.broadcast(covered), "batch_id", "left_anti")  # a row for each batch
-    return _read(spark, folder, _copy(rows.schema)).select(*rows.columns).unionByName(later)
+    return read_files(spark, folder, _copy(rows.schema)).select(*rows.columns).unionByName(later)
 
 
 def versions_path(path: str) -> str:
@@ -68,7 +70,7 @@ def versions_path(path: str) -> str:
 
 def latest_version(spark: SparkSession, path: str) -> tuple[str, DataFrame] | None:
     """The folder of the table's latest complete compaction and the batches that it covers."""
-    published = _read(spark, f"{versions_path(path)}/published", "version string, published_at timestamp, batch_id string")
+    published = read_files(spark, f"{versions_path(path)}/published", "version string, published_at timestamp, batch_id string")
     latest = published and published.orderBy(F.desc("published_at"), "version").first()
     return latest and (f"{versions_path(path)}/{latest.version}", published.where(F.col("version") == latest.version).select("batch_id"))
 

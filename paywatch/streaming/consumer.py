@@ -22,7 +22,7 @@ from paywatch.functions.timecols import shift
 from paywatch.operators import ledger as ledger_ops
 from paywatch.operators.alerts import high_value_alerts
 from paywatch.operators.messages import parse_values
-from paywatch.plans import store
+from paywatch.plans import id_index, store
 from paywatch.sources.tables import spread
 from paywatch.schema import (
     HIGH_VALUE_THRESHOLD,
@@ -30,7 +30,6 @@ from paywatch.schema import (
     SUMMARY_SCHEMA,
     TOTAL_TYPE,
     TRANSACTION_FIELDS,
-    TRANSACTION_SCHEMA,
 )
 
 AS_OF = "_as_of"
@@ -100,8 +99,7 @@ def process_batch(
     keep = ("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"), AS_OF)
     # Decoded once and kept for the batch: the ledger decision reads it twice.
     parsed = parse_values(spread(batch), keep).persist()
-    history = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, bid)
-    stored = ledger_ops.stored_ids_among(history, parsed)
+    stored = id_index.stored_ids(spark, target, parsed, bid)
     accepted = ledger_ops.accepted_records(parsed, stored).persist()
     outcomes = ledger_ops.ledger_outcomes(parsed, stored, accepted).persist()
     try:
@@ -122,20 +120,25 @@ def start_consumer(
     available_now: bool = False,
     as_of=None,
     dedupe_analytics: bool = False,
+    reindex_every: int = 1_000,
 ):
     """Start the consumer over a stream of raw records; returns the StreamingQuery.
 
     Creates the ledger and summary tables under `target` where absent (starting from
     `ledger` and `summary`). `as_of` is a column for the batch's processing time; by
-    default the stream's current time.
+    default the stream's current time. The index of stored ids is rebuilt after every
+    `reindex_every` batches.
     """
     spark = records.sparkSession
     store.create_tables(spark, target, ledger, summary)
     stamped = records.withColumn(AS_OF, F.current_timestamp() if as_of is None else as_of)
-    writer = (
-        stamped.writeStream.foreachBatch(lambda df, eid: process_batch(df, eid, target, dedupe_analytics=dedupe_analytics))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def run_batch(batch: DataFrame, epoch: int) -> None:
+        if epoch and epoch % reindex_every == 0:
+            id_index.build_index(spark, target)
+        process_batch(batch, epoch, target, dedupe_analytics=dedupe_analytics)
+
+    writer = stamped.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 

@@ -50,6 +50,16 @@ def test_consumer_matches_batch_ledger_and_survives_restart(spark, scratch, fold
     assert after == before
 
 
+def test_consumer_with_an_index_of_stored_ids(spark, scratch, data_root):
+    folder = f"{data_root}/odd"
+    stream_dir = split_by_time(f"{folder}/txn_messages.parquet", f"{scratch}/in", "txn_messages", "timestamp", 4)
+    records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob="txn_messages-*.parquet")
+    led = tables.ledger(spark, folder)
+    consumer.start_consumer(records, f"{scratch}/out", f"{scratch}/ck", led, tables.summary(spark, folder), available_now=True, reindex_every=2).awaitTermination()
+    expected = ledger.accepted_records(messages.parse_messages(tables.messages(spark, folder)), led).select(*FIELDS)
+    assert as_set(consumer.ledger_additions(spark, f"{scratch}/out").collect(), list(FIELDS)) == as_set(expected.collect(), list(FIELDS))
+
+
 def test_restart_from_commits_is_repeatable(spark, scratch, folder):
     from paywatch.operators import offsets
 
