@@ -12,12 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paywatch.operators import alerts, batches, health, ledger, messages, offsets, requests, sqlview, summary
+from paywatch.operators import accounts, alerts, batches, health, ledger, messages, offsets, requests, sqlview, summary
 from paywatch.plans import compaction, jobs, store
 from paywatch.schema import BATCH_SECONDS, MESSAGE_SCHEMA, REQUEST_SCHEMA
 from paywatch.sources import tables
 from paywatch.streaming import alerts as alert_streams
-from paywatch.streaming import consumer, publisher, windows
+from paywatch.streaming import archive, consumer, publisher, windows
 from paywatch.streaming import sources as stream_sources
 
 
@@ -118,6 +118,16 @@ def alert_cases_job(spark, folder):
     return alerts.alert_cases(tables.ledger(spark, folder))
 
 
+def daily_status_report(spark, folder):
+    """Each day's stored payments as suspicious or normal, with their number and total."""
+    return accounts.daily_status_report(tables.ledger(spark, folder))
+
+
+def account_statement_job(spark, folder):
+    """Each account's stored payments in date order, with a running net amount and suspicious ones marked."""
+    return accounts.account_statements(tables.ledger(spark, folder))
+
+
 def alerts_per_batch(spark, folder):
     """Per 10-second arrival batch: records and high-value alerts."""
     return batches.alerts_per_batch(_parsed(spark, folder))
@@ -285,6 +295,18 @@ def recover_requests_job(spark, folder):
     return jobs.recover_requests(spark, _target(spark, "recover_requests"), tables.requests(spark, folder))
 
 
+def scheduler_check_job(spark, folder):
+    """Which of the scheduler's test payments are reported as suspicious."""
+    return jobs.scheduler_check(spark, _target(spark, "scheduler_check"), tables.requests(spark, folder))
+
+
+def payment_trace_job(spark, folder, group: str = "ledger-writer"):
+    """How far each payment got from API request through topic to ledger; lost ones are set aside."""
+    return jobs.payment_trace(
+        spark, _target(spark, "payment_trace"), tables.requests(spark, folder), _parsed(spark, folder), tables.ledger(spark, folder),
+        tables.offset_commits(spark, folder), group)
+
+
 def requests_to_ledger_job(spark, folder):
     """The whole system as one batch: validate, publish, insert into the ledger."""
     target = _target(spark, "requests_to_ledger")
@@ -343,6 +365,14 @@ def transaction_stream_summary(spark, folder):
     return windows.summaries_added(spark, target)
 
 
+def topic_archive_job(spark, folder):
+    """The topic's raw records archived by day as they arrive, with the offsets that are missing."""
+    target = _target(spark, "topic_archive")
+    records = stream_sources.stored_table(spark, folder, "txn_messages", MESSAGE_SCHEMA)
+    archive.start_archive(records, f"{target}/archive", f"{target}/_checkpoints/archive", available_now=True).awaitTermination()
+    return archive.archive_report(archive.archived(spark, f"{target}/archive"))
+
+
 def submit_stream_job(spark, folder):
     """API requests validated and published as a stream, run to the end of the stored data."""
     target = _target(spark, "submit_stream")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paywatch.operators import accounts, trace
 from paywatch.operators import ledger as ledger_ops
 from paywatch.operators import requests as request_ops
 from paywatch.operators.messages import parse_values
@@ -147,6 +148,25 @@ def recover_requests(spark: SparkSession, target: str, requests: DataFrame, batc
     return parse_values(topic, ("request_id",)).drop("corrupt")
 
 
+def scheduler_check(spark: SparkSession, target: str, requests: DataFrame) -> DataFrame:
+    """Publish all requests that can be, and tell which of the scheduler's payments are suspicious.
+
+    The scheduler's requests are those that only their single quotes kept from being accepted.
+    """
+    submit_transactions(spark, target, requests, "accepted")
+    recover_requests(spark, target, requests, "recovered")
+    topic = store.read_table(spark, f"{target}/topic", TOPIC_SCHEMA).withColumn("scheduled", F.col("batch_id") == "recovered")
+    return accounts.scheduler_check(parse_values(topic, ("request_id", "received_at", "scheduled")))
+
+
+def payment_trace(spark: SparkSession, target: str, requests: DataFrame, parsed: DataFrame, ledger: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """How far each payment got; lost and unpublished ones are also stored in `to_retry`, for another attempt."""
+    accepted = parse_values(request_ops.request_messages(requests), ())
+    traced = trace.payment_trace(accepted, parsed, ledger, commits, group).checkpoint()
+    store.write_batch(traced.where("stage in ('lost', 'unpublished')"), f"{target}/to_retry", store.batch_name(traced, "transactionId", "stage"))
+    return traced
+
+
 def requests_to_ledger(spark: SparkSession, target: str, requests: DataFrame, ledger: DataFrame, batch_id: str | None = None) -> DataFrame:
     """The whole system as one batch: validate requests, publish them, insert into the ledger.
 
