@@ -1,12 +1,12 @@
 """Find secrets: fixed patterns, and strings that look random rather than named.
 
-Two character Markov models are counted: one over strings that the fixed patterns mark as
-secrets, one over other long strings that don't mix letters and digits, which are mostly names and
-numbers. A string's log-likelihood ratio between the two tells a random token from an ordinary
-one. Every string without a label is judged, by the counts of the others.
+Two character Markov models are counted: one over the strings that the fixed patterns mark as
+secrets, one over all other words, names and numbers of the corpus, each different one once. A
+string's log-likelihood ratio between the two tells a random token from an ordinary one. Every long
+string without a label is judged, by the counts of the others.
 
-A null text is an empty one and has no secrets. Without any sample of either class the models
-know nothing, and only the fixed patterns count.
+A null text is an empty one and has no secrets. Where the fixed patterns mark nothing there is no
+sample of secrets, and no string counts as random.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -21,8 +21,11 @@ ASSIGN = KEYWORDS + r"""["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9+/_.=-]++"""
 ASSIGNED = r"""^""" + KEYWORDS + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 ACCESS = r"AKIA[A-Z0-9]{16,}+"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
-#: Strings long enough to judge by their characters.
+#: Strings long enough to judge by their characters, and what stands between strings of any length.
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
+BETWEEN = r"[^A-Za-z0-9+/_=-]++"
+#: A string with fewer different characters, such as a ruled line, is not random.
+LEAST_CHARACTERS = 6
 
 KINDS = ("assign", "access", "hex", "random")
 #: A string counts as random from this mean log-likelihood ratio (in nats per character pair) on.
@@ -54,39 +57,36 @@ def found_tokens(docs: DataFrame) -> DataFrame:
 
 def _pairs(values: DataFrame) -> DataFrame:
     """Each value's adjacent character pairs, a blank standing before its first character."""
-    return values.withColumn("pair", F.explode(F.expr(
-        "transform(sequence(1, char_length(value)), i -> substring(concat(' ', value), i, 2))")))
+    before, after = F.split(F.concat(F.lit(" "), F.col("value")), ""), F.split("value", "")
+    return values.withColumn("pair", F.explode(F.zip_with(before, after, lambda a, b: F.concat(a, b)))).where(F.length("pair") == 2)
 
 
-def character_models(tokens: DataFrame) -> DataFrame:
+def character_models(values: DataFrame) -> DataFrame:
     """For every character pair seen: how many secrets' and ordinary strings' pairs are it, and begin with its first character.
 
-    `tokens` has one row per different `value`, with `known` true for secrets and `ordinary` for
-    the sample of ordinary strings. The table has at most one row per pair of the 65 characters
-    of a token.
+    `values` has one row per different `value`, with `known` true for secrets. The table has at
+    most one row per pair of the 65 characters of a string.
     """
-    pairs = _pairs(tokens.where("known or ordinary")).groupBy("pair").agg(
-        F.count_if("known").alias("secret"), F.count_if("ordinary").alias("named"))
+    pairs = _pairs(values).groupBy("pair").agg(F.count_if("known").alias("secret"), F.count_if(~F.col("known")).alias("named"))
     before = pairs.groupBy(F.left("pair", F.lit(1)).alias("first")).agg(
         F.sum("secret").alias("all_secret"), F.sum("named").alias("all_named"))
     return pairs.join(F.broadcast(before), F.left("pair", F.lit(1)) == F.col("first")).drop("first")
 
 
-def random_strings(tokens: DataFrame) -> DataFrame:
-    """The unlabelled values that the models take for random; a value's own pairs are left out of the ordinary ones."""
-    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
-    tokens = tokens.withColumn("ordinary", ~F.col("known") & ~mixed)
+def random_strings(values: DataFrame) -> DataFrame:
+    """The unlabelled `long` values that the models take for random; a value's own pairs are left out of the ordinary ones."""
     own = (
-        _pairs(tokens.where("not known")).groupBy(F.xxhash64("value").alias("id"), "ordinary", "pair").agg(F.count("*").alias("n"))
+        _pairs(values.where("long and not known").where(F.size(F.array_distinct(F.split("value", ""))) >= LEAST_CHARACTERS))
+        .groupBy(F.xxhash64("value").alias("id"), "pair").agg(F.count("*").alias("n"))
         .withColumn("all_n", F.sum("n").over(Window.partitionBy("id", F.left("pair", F.lit(1)))))
     )
     smooth = lambda part, whole: F.log((part + SMOOTHING) / (whole + SMOOTHING * 65))
-    left_out = lambda count, n: F.col(count) - F.when(F.col("ordinary"), F.col(n)).otherwise(0)
-    ratio = smooth(F.col("secret"), F.col("all_secret")) - smooth(left_out("named", "n"), left_out("all_named", "all_n"))
+    ratio = smooth(F.col("secret"), F.col("all_secret")) - smooth(F.col("named") - F.col("n"), F.col("all_named") - F.col("all_n"))
+    # Every string has a pair that begins with the blank, so without secrets its count is zero.
     return (
-        own.join(F.broadcast(character_models(tokens)), "pair", "left").groupBy("id")
-        .agg((F.sum(F.col("n") * F.coalesce(ratio, F.lit(0.0))) / F.sum("n")).alias("ratio"))
-        .where(F.col("ratio") >= LEAST_RATIO).select("id")
+        own.join(F.broadcast(character_models(values)), "pair").groupBy("id")
+        .agg((F.sum(F.col("n") * ratio) / F.sum("n")).alias("ratio"), F.max(F.when(F.left("pair", F.lit(1)) == " ", F.col("all_secret"))).alias("secrets"))
+        .where((F.col("ratio") >= LEAST_RATIO) & (F.col("secrets") > 0)).select("id")
     )
 
 
@@ -97,11 +97,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     each an array of (start, place, kind, end) with code point positions.
     """
     found = found_tokens(docs).checkpoint()
-    tokens = found.select(F.explode("tokens").alias("t")).groupBy("t.value").agg(F.max("t.known").alias("known"))
+    words = docs.select(F.explode(F.split("text", BETWEEN)).alias("value")).where(F.length("value") > 1)
+    values = (
+        words.select("value", F.lit(False).alias("known"), F.lit(False).alias("long"))
+        .union(found.select(F.explode("tokens").alias("t")).select("t.value", "t.known", F.lit(True)))
+        .groupBy("value").agg(F.max("known").alias("known"), F.max("long").alias("long")).checkpoint()
+    )
     more = (
         found.dropDuplicates(["row_key"]).select("row_key", F.explode("tokens").alias("t")).where(~F.col("t.known"))
         .select("row_key", F.xxhash64("t.value").alias("id"), "t.start", "t.end")
-        .join(random_strings(tokens), "id")
+        .join(random_strings(values), "id")
         .groupBy("row_key").agg(F.collect_list(F.struct(
             "start", F.lit(len(KINDS) - 1).alias("place"), F.lit(KINDS[-1]).alias("kind"), "end")).alias("more"))
     )
