@@ -29,7 +29,7 @@ END = b""  # no word is empty
 FREQUENT, OWN, SHARED = 200_000, 8_192, 256
 STATES, PASSES = 6, 4
 #: Passes over so many texts come first, to tell the states apart.
-FIRST_TEXTS, FIRST_PASSES = 1_000, 20
+FIRST_TEXTS, FIRST_PASSES, FEW = 1_000, 20, 4
 #: Tokens of the texts that take their training steps together; a longer text is worked on alone.
 TOGETHER = 500_000
 #: So many groups are formed at a time, from texts sorted by length: a step costs the same for one text and for many.
@@ -207,14 +207,29 @@ def together(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
     yield from groups(held)
 
 
+def expected(batches: Iterator[pd.DataFrame], model: Model) -> np.ndarray:
+    """The expected counts of one task's sequences."""
+    held = np.zeros_like(model.counts)
+    for group in together(t for rows in batches for t in rows["symbols"]):
+        held += model.expected_counts(group)
+    return held
+
+
+def next_model_of_few(sequences: DataFrame, model: Model) -> Model:
+    """As `next_model`, for sequences in FEW partitions at most: their counts are added up without a shuffle."""
+    def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield pd.DataFrame({"counts": [expected(batches, model).tobytes()]})
+
+    parts = sequences.mapInPandas(expect, "counts binary").collect()
+    return Model(sum(np.frombuffer(p.counts).reshape(model.counts.shape) for p in parts), model.shares)
+
+
 def next_model(sequences: DataFrame, model: Model) -> Model:
     """One pass of Baum-Welch: the expected counts of all sequences under `model`."""
     columns = [f"state_{k}" for k in range(STATES)]
 
     def expect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros_like(model.counts)
-        for group in together(t for rows in batches for t in rows["symbols"]):
-            held += model.expected_counts(group)
+        held = expected(batches, model)
         used = np.flatnonzero(held.any(axis=1))
         yield pd.DataFrame(held[used], columns=columns).assign(row=used)
 
@@ -230,10 +245,10 @@ def next_model(sequences: DataFrame, model: Model) -> Model:
 def train(sequences: DataFrame, vocabulary: Vocabulary) -> Model:
     """Baum-Welch over `symbols`, the texts of `encoded`: every pass counts all of them anew."""
     first = sequences.select("row_key").orderBy("row_key").limit(FIRST_TEXTS).distinct()
-    some = sequences.join(F.broadcast(first), "row_key").dropDuplicates(["row_key"]).select("symbols").coalesce(4).checkpoint()
+    some = sequences.join(F.broadcast(first), "row_key").dropDuplicates(["row_key"]).select("symbols").coalesce(FEW).checkpoint()
     model = first_model(vocabulary)
     for _ in range(FIRST_PASSES if not some.isEmpty() else 0):
-        model = next_model(some, model)
+        model = next_model_of_few(some, model)
     for _ in range(PASSES):
         model = next_model(sequences, model)
     return model
