@@ -16,6 +16,7 @@ A null or empty text is the end token alone. Without training texts every word i
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -53,7 +54,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """word, symbol (the shared one of its ending) and n for all tokens of the texts."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def counted(held: Counter) -> pd.DataFrame:
-            return pd.DataFrame({"word": [w.decode() for w in held], "symbol": [ending(w) for w in held], "n": list(held.values())})
+            return pd.DataFrame({"word": [w.decode() for w in held], "n": list(held.values())})
 
         held: Counter = Counter()
         for rows in batches:
@@ -65,7 +66,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
         if held:
             yield counted(held)
 
-    return docs.select("text").mapInPandas(count, "word string, symbol int, n long").groupBy("word", "symbol").agg(F.sum("n").alias("n"))
+    last = F.substring(F.col("word").cast("binary"), -3, 3)
+    return docs.select("text").mapInPandas(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).select(
+        "word", (F.crc32(last) % SHARED + OWN).cast("int").alias("symbol"), "n")
 
 
 class Model:
@@ -83,54 +86,54 @@ class Model:
         """Expected counts in the form of `counts`, by the forward-backward recursion; all texts take each step together."""
         n = len(self.shares)
         total = np.zeros_like(self.counts)
-        texts = sorted(texts, key=len, reverse=True)
-        sizes = np.array([len(t) for t in texts])
-        going = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")  # how many texts have a step t
-        ends = np.cumsum(going)
-        # Tokens in the order of the steps, so that those of one step stand side by side.
-        symbols = np.empty(ends[-1], np.int64)
-        for i, t in enumerate(texts):
-            symbols[(ends - going)[:len(t)] + i] = t
-        steps = list(zip((ends - going).tolist(), ends.tolist(), going.tolist(), strict=True))
-        ahead, scale = np.empty((len(symbols), STATES)), np.empty((len(symbols), 1))
+        _, symbols, steps = in_steps(texts)
+        seen = self.emit.take(symbols, axis=0)
+        ahead, scale, ones = np.empty_like(seen), np.empty((len(symbols), 1)), np.ones((STATES, 1))
         now = np.tile(self.start, (len(texts), 1))
-        for t, (a, b, m) in enumerate(steps):
-            now = (now[:m] @ self.step if t else now) * self.emit[symbols[a:b]]
-            scale[a:b] = now.sum(axis=1, keepdims=True)
-            now /= scale[a:b]
-            ahead[a:b] = now
-        back = np.ones((going[-1], STATES))
-        for t in range(len(steps) - 1, -1, -1):
-            a, b, m = steps[t]
-            ahead[a:b] *= back
-            if t:
-                c, _, before = steps[t - 1]
-                seen = self.emit[symbols[a:b]] * back / scale[a:b]
-                total[n:-1] += self.step * (ahead[c:c + m].T @ seen)
-                back = np.ones((before, STATES))
-                back[:m] = seen @ self.step.T
-        total[-1] = ahead[:len(texts)].sum(axis=0)
+        for a, b, m in steps:
+            here = np.multiply(now[:m] @ self.step if a else now, seen[a:b], out=ahead[a:b])
+            here /= np.matmul(here, ones, out=scale[a:b])
+            now = here
+        seen /= scale
+        back, turned, pairs = np.ones((len(texts), STATES)), np.ascontiguousarray(self.step.T), np.zeros_like(self.step)
+        for (before, _, _), (a, b, m) in zip(steps[-2::-1], steps[:0:-1], strict=True):
+            seen[a:b] *= back[:m]
+            pairs += ahead[before:before + m].T @ seen[a:b]
+            ahead[a:b] *= back[:m]
+            np.matmul(seen[a:b], turned, out=back[:m])
+        ahead[:len(texts)] *= back
+        total[n:-1], total[-1] = self.step * pairs, ahead[:len(texts)].sum(axis=0)
         for k in range(STATES):
             total[:n, k] = np.bincount(symbols, ahead[:, k], n)
         return total
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 of the exact probability of each symbol sequence; all texts take each step together."""
-        order = np.argsort([-len(t) for t in texts], kind="stable")
-        sizes = np.array([len(texts[i]) for i in order])
-        flat, begin = np.concatenate([texts[i] for i in order]), np.r_[0, np.cumsum(sizes)[:-1]]
-        going = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left").tolist()
-        result, now = np.zeros(len(texts)), np.tile(self.start, (len(texts), 1))
-        for t, n in enumerate(going):
-            now = (now[:n] @ self.step if t else now[:n]) * self.emit[flat[begin[:n] + t]]
-            scale = now.sum(axis=1)
-            result[:n] += np.log10(scale)
-            now /= scale[:, None]
+        order, symbols, steps = in_steps(texts)
+        result, now, ones = np.zeros(len(texts)), np.tile(self.start, (len(texts), 1)), np.ones((STATES, 1))
+        for a, b, m in steps:
+            now = (now[:m] @ self.step if a else now) * self.emit.take(symbols[a:b], axis=0)
+            scale = now @ ones
+            now /= scale
+            result[:m] += np.log10(scale[:, 0])
         out = np.empty(len(texts))
         out[order] = result
         return out
 
 
+def in_steps(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int, int]]]:
+    """The texts' order, longest first; their symbols, those of one step side by side; and each step's begin, end and size."""
+    order = np.argsort([-len(t) for t in texts], kind="stable")
+    sizes = np.array([len(texts[i]) for i in order])
+    going = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")  # how many texts have a step t
+    ends = np.cumsum(going)
+    begins = ends - going
+    symbols = np.empty(ends[-1], np.int64)
+    for i, k in enumerate(order.tolist()):
+        symbols[begins[:sizes[i]] + i] = texts[k]
+    return order, symbols, list(zip(begins.tolist(), ends.tolist(), going.tolist(), strict=True))
+
+
 class Vocabulary:
     """The frequent words with their counts, and the total of each shared symbol."""
 
@@ -167,8 +170,7 @@ class Vocabulary:
 
     def places(self, words: list[bytes]) -> np.ndarray:
         """Each word's place among the frequent ones, or -1."""
-        get = self.place.get
-        return np.array([get(w, -1) for w in words], np.int64)
+        return np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
 
     def symbols(self, words: list[bytes], places: np.ndarray) -> np.ndarray:
         found = self.symbol[places] if len(self.symbol) else np.zeros(len(places), np.int64)
