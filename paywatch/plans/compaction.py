@@ -4,7 +4,7 @@ A compaction writes all rows of a table into a new folder beside it, grouped by
 many files as the rows fill. Only when that folder is complete does an entry in the table of
 versions name it. Readers follow the latest entry, so a compaction that fails leaves the table
 as it was. Every row keeps its `batch_id`: batches that came later are read from where their
-jobs wrote them, and jobs go on as before. Old files are left for whoever owns the storage.
+jobs wrote them, as are rows that a stream still replaces, and jobs go on as before. Old files are left for whoever owns the storage.
 """
 
 import uuid
@@ -27,7 +27,7 @@ def compact(spark: SparkSession, path: str, schema: StructType, time_column: str
     tasks by a hash of the row, and no file holds more than `rows_per_file`.
     """
     # The files are listed here, once: batches that arrive later are not covered.
-    rows = store.read_table(spark, path, schema)
+    rows = store.read_table(spark, path, schema).where(F.col("batch_id") != store.OPEN_BATCH)
     by_day = rows.withColumn("day", F.date_from_unix_date(day_of(time_column).cast("int")))
     files = by_day.groupBy(F.col("day").alias("_day")).agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
     dealt = by_day.join(F.broadcast(files), F.col("day").eqNullSafe(F.col("_day"))).withColumn(  # a row for each day

@@ -11,13 +11,15 @@ intermediate data.
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from paywatch.schema import SUMMARY_SCHEMA, TRANSACTION_SCHEMA
 
 SEED_BATCH = "seed"
+#: The batch of rows that are still replaced as records arrive; a compaction leaves it where it is.
+OPEN_BATCH = "open-window"
 
 
 def shared_folder(spark: SparkSession, *parts: str) -> str:
@@ -93,16 +95,28 @@ def history(spark: SparkSession, path: str, schema, batch_id: str) -> DataFrame:
     return df.where(F.col("batch_id") != batch_id).select(*schema.names)
 
 
-def latest_before(spark: SparkSession, path: str, schema_ddl: str, epoch: int) -> DataFrame:
-    """The snapshot written by the latest batch before `epoch`; empty before the first."""
-    empty = spark.createDataFrame([], schema_ddl)
-    table = read_batches(spark, path)
-    if table is None:
-        return empty
-    numbered = table.withColumn("_epoch", F.col("batch_id").cast("long"))
-    prior = numbered.where(F.col("_epoch") < epoch)
-    latest = prior.select(F.max("_epoch")).scalar()
-    return prior.where(F.col("_epoch") == latest).select(*empty.columns)
+def _latest_snapshot(spark: SparkSession, path: str, epoch: int) -> Row | None:
+    snapshots = read_files(spark, path, "epoch long, slot int")
+    return snapshots and snapshots.where(F.col("epoch") < epoch).orderBy(F.desc("epoch")).first()
+
+
+def read_snapshot(spark: SparkSession, path: str, schema_ddl: str, epoch: int) -> DataFrame:
+    """The snapshot that the latest batch before `epoch` left at `path`; empty before the first."""
+    latest = _latest_snapshot(spark, path, epoch)
+    if not latest:
+        return spark.createDataFrame([], schema_ddl)
+    return spark.read.schema(schema_ddl).parquet(f"{path}/slot={latest.slot}")
+
+
+def write_snapshot(df: DataFrame, path: str, epoch: int) -> None:
+    """Leave `df`, which must have rows, at `path` for the batches after `epoch`.
+
+    Two snapshots are kept. The new one takes the place of the older, so the one that batch
+    `epoch` started from stays until the next batch, and a retry finds it.
+    """
+    latest = _latest_snapshot(df.sparkSession, path, epoch)
+    slot = 1 - latest.slot if latest else 0
+    df.withColumn("epoch", F.lit(epoch).cast("long")).write.mode("overwrite").parquet(f"{path}/slot={slot}")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: str) -> None:

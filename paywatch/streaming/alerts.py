@@ -3,16 +3,15 @@
 High-value alerts need no state: each record is checked alone, and the Parquet file sink
 with a checkpoint writes every alert exactly once, whatever the batch boundaries.
 
-The repeated-payment rule needs two kinds of state, both kept as batch-partitioned
-tables next to the alerts:
+The repeated-payment rule needs two kinds of state, both kept as tables next to the alerts:
 
 * `seen_ids`: every transaction id already counted, so only an id's first arrival is a
   candidate (the earliest within a batch, then none from later batches). Exact first
-  arrival needs every id ever seen, so this table grows with the distinct ids, like a
-  key index; each batch only filters it map-side against its own ids;
-* `repeat_state`: a snapshot, per batch, of the candidates still able to pair with a
-  future one: those dated after (latest date seen - watermark - window). Older
-  candidates are dropped, which bounds the state by the watermark.
+  arrival needs every id ever seen, so this table grows with the distinct ids. It is indexed
+  by hash bucket, and each batch reads the buckets of its own ids only;
+* `repeat_state`: a snapshot of the candidates still able to pair with a future one: those
+  dated after (latest date seen - watermark - window). Older candidates are dropped, which
+  bounds the state by the watermark, and each snapshot replaces the last but one.
 
 With `batch_seconds`, what the watermark misses is exact: a candidate counts as late when it is
 dated before the latest date among the candidates of earlier arrival windows, less the watermark,
@@ -31,9 +30,9 @@ from pyspark.sql import functions as F
 
 from paywatch.functions.timecols import bucket_end, shift
 from paywatch.operators.alerts import high_value_alerts, repeat_candidates, repeat_hits
-from paywatch.operators.ledger import first_write_wins, stored_ids_among
+from paywatch.operators.ledger import first_write_wins
 from paywatch.operators.messages import parse_messages
-from paywatch.plans import store
+from paywatch.plans import id_index, store
 from paywatch.schema import HIGH_VALUE_THRESHOLD, MESSAGE_SCHEMA, REPEAT_THRESHOLD, REPEAT_WITHIN_SECONDS
 from paywatch.sources.tables import spread
 
@@ -64,12 +63,13 @@ def in_time(candidates: DataFrame, epoch: int, path: str, watermark_seconds: int
     """
     end = bucket_end("arrival_ts", batch_seconds)
     dates = candidates.groupBy(end.alias("window_end")).agg(F.max("transactionDate").alias("latest"))
-    known = store.latest_before(candidates.sparkSession, path, "window_end timestamp, latest timestamp", epoch)
+    known = store.read_snapshot(candidates.sparkSession, path, "window_end timestamp, latest timestamp", epoch)
     # One row for each window of arrivals in the batch, whatever number of payments they hold.
     dates = known.unionByName(dates).groupBy("window_end").agg(F.max("latest").alias("latest")).checkpoint()
     last = dates.agg(F.max("window_end")).first()[0]
     before = dates.where(F.col("window_end") < F.lit(last)).agg(F.max("window_end").alias("window_end"), F.max("latest").alias("latest")).where("latest is not null")
-    store.write_batch(dates.where(F.col("window_end") == F.lit(last)).unionByName(before), path, str(int(epoch)))
+    if last is not None:
+        store.write_snapshot(dates.where(F.col("window_end") == F.lit(last)).unionByName(before), path, int(epoch))
     earlier = Window.orderBy("window_end").rowsBetween(Window.unboundedPreceding, -1)
     limits = dates.select("window_end", shift(F.max("latest").over(earlier), -watermark_seconds).alias("_from"))
     return candidates.withColumn("window_end", end).join(limits, "window_end").where("_from is null or transactionDate >= _from").drop("_from")
@@ -92,7 +92,7 @@ def advance_pairs(
     if batch_seconds is not None:
         fresh = in_time(fresh, epoch, f"{target}/latest_dates", watermark_seconds, batch_seconds)
     fresh = fresh.select(*ALERT_COLUMNS, F.lit(False).alias("alerted"))
-    pool = store.latest_before(spark, state_path, STATE_DDL, int(epoch)).unionByName(fresh).persist()
+    pool = store.read_snapshot(spark, state_path, STATE_DDL, int(epoch)).unionByName(fresh).persist()
     try:
         flagged = repeat_hits(pool, within_seconds).persist()
         new_alerts = flagged.where(~F.col("alerted")).select(*ALERT_COLUMNS)
@@ -105,7 +105,7 @@ def advance_pairs(
             .select(*ALERT_COLUMNS, (F.col("alerted") | F.coalesce("_hit", F.lit(False))).alias("alerted"))
             .where(F.col("transactionDate") > horizon)
         )
-        store.write_batch(snapshot, state_path, bid)
+        store.write_snapshot(snapshot, state_path, int(epoch))
         flagged.unpersist()
     finally:
         pool.unpersist()
@@ -118,27 +118,30 @@ def repeat_alerts_batch(batch: DataFrame, epoch: int, target: str, **rule) -> No
     """
     if batch.isEmpty():
         return
-    spark = batch.sparkSession
-    seen_path = f"{target}/seen_ids"
+    seen_path, bid = f"{target}/seen_ids", str(int(epoch))
     batch_firsts = first_write_wins(parse_messages(spread(batch))).persist()
     try:
-        firsts = batch_firsts
-        seen = store.read_batches(spark, seen_path)
-        if seen is not None:
-            earlier = seen.where(F.col("batch_id").cast("long") < int(epoch))
-            firsts = batch_firsts.join(stored_ids_among(earlier, batch_firsts), "transactionId", "left_anti")
-        store.write_batch(firsts.select("transactionId"), seen_path, str(int(epoch)))
+        seen = id_index.stored_ids(batch.sparkSession, seen_path, batch_firsts, bid)
+        firsts = batch_firsts.join(seen, "transactionId", "left_anti").persist()
+        store.write_batch(firsts.select("transactionId"), seen_path, bid)
         advance_pairs(firsts, epoch, target, **rule)
+        firsts.unpersist()
     finally:
         batch_firsts.unpersist()
 
 
-def start_repeat_alerts(records: DataFrame, target: str, checkpoint: str, available_now: bool = False, trigger_seconds: int = 10, **rule):
+def start_repeat_alerts(records: DataFrame, target: str, checkpoint: str, available_now: bool = False, trigger_seconds: int = 10, reindex_every: int = 1_000, **rule):
     """Run the repeated-payment rule continuously; alerts go to `target`/repeat_alerts.
 
-    `rule` has the parameters of `advance_pairs`.
+    The index of ids already counted is rebuilt after every `reindex_every` batches. `rule`
+    has the parameters of `advance_pairs`.
     """
-    writer = records.writeStream.foreachBatch(lambda df, epoch: repeat_alerts_batch(df, epoch, target, **rule)).option("checkpointLocation", checkpoint)
+    def run_batch(batch: DataFrame, epoch: int) -> None:
+        if epoch and epoch % reindex_every == 0:
+            id_index.build_index(batch.sparkSession, f"{target}/seen_ids")
+        repeat_alerts_batch(batch, epoch, target, **rule)
+
+    writer = records.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 

@@ -99,7 +99,7 @@ def process_batch(
     keep = ("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"), AS_OF)
     # Decoded once and kept for the batch: the ledger decision reads it twice.
     parsed = parse_values(spread(batch), keep).persist()
-    stored = id_index.stored_ids(spark, target, parsed, bid)
+    stored = id_index.stored_ids(spark, store.ledger_path(target), parsed, bid)
     accepted = ledger_ops.accepted_records(parsed, stored).persist()
     outcomes = ledger_ops.ledger_outcomes(parsed, stored, accepted).persist()
     try:
@@ -135,7 +135,7 @@ def start_consumer(
 
     def run_batch(batch: DataFrame, epoch: int) -> None:
         if epoch and epoch % reindex_every == 0:
-            id_index.build_index(spark, target)
+            id_index.build_index(spark, store.ledger_path(target))
         process_batch(batch, epoch, target, dedupe_analytics=dedupe_analytics)
 
     writer = stamped.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)

@@ -21,8 +21,6 @@ from paywatch.plans import store
 from paywatch.schema import BATCH_SECONDS, LOOKBACK_SECONDS, SUMMARY_SCHEMA, TOTAL_TYPE, TRANSACTION_SCHEMA
 from paywatch.sources.tables import spread
 
-#: The partition of the summary that holds the window still open.
-OPEN = "open-window"
 SUMS = "timestamp timestamp, total decimal(38,2)"
 
 
@@ -36,16 +34,16 @@ def add_batch(batch: DataFrame, epoch: int, target: str, batch_seconds: int = BA
         parse_messages(spread(batch)).select(bucket_end("arrival_ts", batch_seconds).alias("timestamp"), "amount", "transactionDate")
         .groupBy("timestamp").agg(F.sum(F.when(recent, F.col("amount"))).cast("decimal(38,2)").alias("total"))
     )
-    carried = store.latest_before(spark, f"{target}/open_windows", SUMS, int(epoch))
+    carried = store.read_snapshot(spark, f"{target}/open_windows", SUMS, int(epoch))
     windows = sums.unionByName(carried).groupBy("timestamp").agg(F.sum("total").cast("decimal(38,2)").alias("total")).checkpoint()
     last = windows.agg(F.max("timestamp")).first()[0]
 
-    earlier = store.read_summary(spark, target).where(~F.col("batch_id").isin(bid, OPEN))
+    earlier = store.read_summary(spark, target).where(~F.col("batch_id").isin(bid, store.OPEN_BATCH))
     last_id = earlier.agg(F.max("id")).first()[0] or 0
     rows = number_in_time_order(windows, "timestamp", start=last_id).select("id", F.col("total").cast(TOTAL_TYPE).alias("total_amount"), "timestamp").checkpoint()
-    store.write_batch(rows.where(F.col("timestamp") == F.lit(last)), store.summary_path(target), OPEN)
+    store.write_batch(rows.where(F.col("timestamp") == F.lit(last)), store.summary_path(target), store.OPEN_BATCH)
     store.write_batch(rows.where(F.col("timestamp") < F.lit(last)), store.summary_path(target), bid)
-    store.write_batch(windows.where(F.col("timestamp") == F.lit(last)), f"{target}/open_windows", bid)
+    store.write_snapshot(windows.where(F.col("timestamp") == F.lit(last)), f"{target}/open_windows", int(epoch))
 
 
 def start_window_summary(records: DataFrame, target: str, checkpoint: str, summary: DataFrame, available_now: bool = False, trigger_seconds: int = BATCH_SECONDS):

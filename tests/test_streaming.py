@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 import time
 
@@ -7,8 +8,8 @@ from helpers import FIELDS, UTC, as_set, parse_value, repeat_flags
 from pyspark.sql import functions as F
 
 from paywatch.operators import alerts, ledger, messages
-from paywatch.plans import jobs, store
-from paywatch.schema import MESSAGE_SCHEMA, REQUEST_SCHEMA
+from paywatch.plans import compaction, jobs, store
+from paywatch.schema import MESSAGE_SCHEMA, REQUEST_SCHEMA, SUMMARY_SCHEMA
 from paywatch.sources import tables
 from paywatch.streaming import alerts as alert_streams
 from paywatch.streaming import consumer, publisher, windows
@@ -196,9 +197,10 @@ def test_late_payments_are_exact_however_the_topic_is_cut(spark, scratch, folder
         records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob="txn_messages-*.parquet")
         out = f"{scratch}/out{parts}"
         for _ in range(2):  # a restart on the same checkpoint adds nothing
-            alert_streams.start_repeat_alerts(records, out, f"{out}/ck", available_now=True, batch_seconds=10).awaitTermination()
+            alert_streams.start_repeat_alerts(records, out, f"{out}/ck", available_now=True, batch_seconds=10, reindex_every=2).awaitTermination()
         found = [r["transactionId"] for r in alert_streams.repeat_alerts_found(spark, out).collect()]
         assert len(found) == len(set(found)) and set(found) == expected
+        assert len(glob.glob(f"{out}/repeat_state/slot=*")) == min(parts, 2)  # earlier snapshots are replaced
 
 
 def test_window_summaries_are_the_same_for_any_cut(spark, scratch, folder):
@@ -212,9 +214,11 @@ def test_window_summaries_are_the_same_for_any_cut(spark, scratch, folder):
     for parts in (1, 4):
         stream_dir = split_by_time(f"{folder}/txn_messages.parquet", f"{scratch}/in{parts}", "txn_messages", "timestamp", parts)
         out = f"{scratch}/out{parts}"
-        for glob in ("txn_messages-[01].parquet", "txn_messages-*.parquet"):  # the second run goes on after a restart
-            records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob=glob)
+        for files in ("txn_messages-[01].parquet", "txn_messages-*.parquet"):  # the second run goes on after a restart
+            records = sources.stored_table(spark, stream_dir, "txn_messages", MESSAGE_SCHEMA, max_files_per_trigger=1, file_glob=files)
             windows.start_window_summary(records, out, f"{out}/ck", summ, available_now=True).awaitTermination()
+            # A compaction while the last window is open neither keeps its old total nor repeats it.
+            compaction.compact(spark, store.summary_path(out), SUMMARY_SCHEMA, "timestamp")
         assert as_set(windows.summaries_added(spark, out).collect(), columns) == expected
         # The last batch once more, as after a crash.
         windows.add_batch(spark.read.parquet(f"{stream_dir}/txn_messages-{parts - 1}.parquet"), parts - 1, out)
