@@ -1,9 +1,11 @@
 """Remove every byte that lies in a passage occurring more than once in the corpus.
 
 Texts are parsed into phrases by a rolling hash. In each window of 200 bytes, the 32 bytes of
-smallest hash are its trigger, and a phrase is a longest run of windows with the same trigger.
-Phrases overlap, so every window lies in exactly one phrase; since the trigger depends on the
-window's bytes alone, equal windows have equal triggers wherever they stand.
+smallest hash are its trigger, and a phrase is a run of windows with the same trigger, up to as
+many as one place of the trigger can serve. Phrases overlap, so every window lies in exactly one
+phrase; since the trigger depends on the window's bytes alone, equal windows have equal triggers
+wherever they stand. A phrase that holds its trigger twice, as periodic text does, may repeat
+within itself, and is always looked into.
 
 In the order of all suffixes of the corpus, repeated windows are neighbours. That order comes
 from the parse and its dictionary, the different phrases. Phrases that occur twice in the parse
@@ -48,8 +50,8 @@ def rolling_hashes(data: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(32)
 
 
-def phrases(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each phrase: its first window, its number of windows, and its trigger's hash."""
+def phrases(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each phrase: its first window, its number of windows, its trigger's hash, and whether that occurs twice."""
     for begin in range(0, len(data) - LENGTH + 1, BLOCK):
         hashes = rolling_hashes(np.frombuffer(data[begin:begin + BLOCK + LENGTH - 1], np.uint8))
         # The upper half of a key is the hash, the lower half its place: of equal hashes, the first wins.
@@ -59,27 +61,37 @@ def phrases(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
             keys = np.minimum(keys[:-n], keys[n:])
             n *= 2
         keys = np.minimum(keys[:len(keys) - (whole - n)], keys[whole - n:])
-        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-        places = (keys[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        yield begin + starts, np.diff(np.r_[starts, len(keys)]), hashes[places].view(np.int64)
+        # Runs of windows whose trigger stands in one place; places with equal triggers go on the same run.
+        moves = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+        triggers = hashes[(keys[moves] & np.uint64(0xFFFFFFFF)).astype(np.int64)]
+        fresh = np.r_[True, triggers[1:] != triggers[:-1]]
+        runs_from, lengths = moves[fresh], np.diff(np.r_[moves[fresh], len(keys)])
+        pieces = -(-lengths // whole)
+        nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        starts = np.repeat(runs_from, pieces) + nth * whole
+        windows = np.diff(np.r_[starts, len(keys)])
+        folded = np.searchsorted(moves, starts, "right") != np.searchsorted(moves, starts + windows - 1, "right")
+        yield begin + starts, windows, np.repeat(triggers[fresh], pieces).view(np.int64), folded
 
 
 def parsed(docs: DataFrame) -> DataFrame:
-    """row_key, start, windows, trigger and phrase (the hash of its bytes) for every phrase of every text."""
+    """row_key, start, windows, trigger, folded and phrase (the hash of its bytes) for every phrase of every text."""
+    columns = ["row_key", "start", "windows", "trigger", "folded", "phrase"]
+
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            out = [[], [], [], [], []]
+            out = [[] for _ in columns]
             for key, text in zip(rows["row_key"], rows["text"], strict=True):
                 data = text.encode()
-                for starts, windows, triggers in phrases(data):
+                for starts, windows, triggers, folded in phrases(data):
                     whole = [xxhash.xxh3_64_intdigest(data[a:a + n + LENGTH - 1]) for a, n in zip(starts.tolist(), windows.tolist(), strict=True)]
-                    found = np.full(len(starts), key), starts, windows, triggers, np.array(whole, np.uint64).view(np.int64)
+                    found = np.full(len(starts), key), starts, windows, triggers, folded, np.array(whole, np.uint64).view(np.int64)
                     for column, values in zip(out, found, strict=True):
                         column.append(values)
             if out[0]:
-                yield pd.DataFrame(dict(zip(["row_key", "start", "windows", "trigger", "phrase"], map(np.concatenate, out), strict=True)))
+                yield pd.DataFrame(dict(zip(columns, map(np.concatenate, out), strict=True)))
 
-    return docs.mapInPandas(parse, "row_key long, start int, windows int, trigger long, phrase long")
+    return docs.mapInPandas(parse, "row_key long, start int, windows int, trigger long, folded boolean, phrase long")
 
 
 def window_hashes(data: bytes) -> list[int]:
@@ -184,12 +196,15 @@ def repeated_spans(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     by another plan with the same result.
     """
     found = parsed(docs)
-    again = found.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("mixed"))
-    repeated = kept_table(found.join(again.where("n > 1").select("trigger", "mixed"), "trigger"))
+    again = found.groupBy("trigger").agg(
+        F.count("*").alias("n"), ((F.min("phrase") != F.max("phrase")) | F.max("folded")).alias("mixed"))
+    # Stored first: a join that follows the aggregate in one stage could not be split at a frequent trigger.
+    again = kept_table(again.where("n > 1 or mixed").select("trigger", "mixed"))
+    repeated = kept_table(found.join(again, "trigger"))
     mixed = repeated.where("mixed").groupBy("trigger", "phrase").agg(
-        F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "windows")).alias("first"))
+        F.count("*").alias("copies"), F.max("folded").alias("folded"), F.min(F.struct("row_key", "start", "windows")).alias("first"))
     mixed = kept_table(mixed)
-    phrases_of = mixed.groupBy("trigger").agg((F.count("*") > crowd).alias("crowded"), (F.count("*") > 1).alias("several"))
+    phrases_of = mixed.groupBy("trigger").agg((F.count("*") > crowd).alias("crowded"), ((F.count("*") > 1) | F.max("folded")).alias("several"))
     wanted = mixed.join(phrases_of.where("several"), "trigger").select("trigger", "crowded", "first.*")
     cut = kept_table(phrase_bytes(docs, wanted))
     edges = (
