@@ -75,13 +75,13 @@ def shard_documents(rows: DataFrame, keys: list[str], shards: int = 16, seed: in
     """Add `shard` (0 to shards - 1) and `slot` (0 upwards without gaps in each shard).
 
     Shard sizes differ by at most one row. No rows give no rows; null keys are values like any other.
+    Columns of other names stay as they are.
     """
     total = rows.count()
     place = feistel_position(F.col("row_number"), total, seed)
-    return (
-        global_row_numbers(rows, keys)
-        .withColumn("position", place)
-        .withColumn("shard", (F.col("position") % shards).cast("int"))
-        .withColumn("slot", F.floor(F.col("position") / shards).cast("long"))
-        .drop("row_number", "position")
-    )
+    # Packed, so that no column of the caller's has the name of one used here.
+    numbered = global_row_numbers(rows.select(F.struct("*").alias("row")), [f"row.`{k}`" for k in keys])
+    return numbered.withColumn("position", place).select(
+        *(f"row.`{c}`" for c in rows.columns if c not in ("shard", "slot")),
+        (F.col("position") % shards).cast("int").alias("shard"),
+        F.floor(F.col("position") / shards).cast("long").alias("slot"))
