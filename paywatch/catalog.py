@@ -29,6 +29,11 @@ def _target(spark: SparkSession, job: str) -> str:
     return store.shared_folder(spark, "paywatch", job, uuid.uuid4().hex)
 
 
+def _decoded_once(spark, folder) -> DataFrame:
+    """The decoded topic, stored under a fresh folder for reports that read it more than once."""
+    return jobs.decode_topic(spark, _target(spark, "decoded_topic"), tables.messages(spark, folder))
+
+
 def _latest_arrival(spark, folder):
     """The time of the last stored record: `as_of` for a report over the stored topic."""
     return tables.read_table(spark, folder, "txn_messages").select(F.max("timestamp")).scalar()
@@ -153,7 +158,7 @@ def ledger_new_rows(spark, folder):
 
 def ledger_rejects(spark, folder):
     """Topic records the ledger refuses, with the first reason."""
-    return ledger.ledger_rejects(_parsed(spark, folder), tables.ledger(spark, folder))
+    return ledger.ledger_rejects(_decoded_once(spark, folder), tables.ledger(spark, folder))
 
 
 def type_domain_report(spark, folder):
@@ -181,7 +186,7 @@ def summary_replay(spark, folder):
 
 def summary_replay_deduped(spark, folder):
     """The replayed series counting only the records the ledger accepts."""
-    return summary.summary_replay_deduped(ledger.ledger_outcomes(_parsed(spark, folder), tables.ledger(spark, folder)))
+    return summary.summary_replay_deduped(ledger.ledger_outcomes(_decoded_once(spark, folder), tables.ledger(spark, folder)))
 
 
 def summary_ids(spark, folder):
@@ -206,7 +211,7 @@ def sliding_minute_totals(spark, folder):
 
 def batch_report(spark, folder):
     """Per arrival batch: records, corrupt, accepted, rejected, alerts, late rows and the total."""
-    return batches.batch_report(ledger.ledger_outcomes(_parsed(spark, folder), tables.ledger(spark, folder)))
+    return batches.batch_report(ledger.ledger_outcomes(_decoded_once(spark, folder), tables.ledger(spark, folder)))
 
 
 def load_report(spark, folder):

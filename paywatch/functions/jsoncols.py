@@ -13,6 +13,9 @@ text exactly as sent. All of it is built from Spark's own functions, with no Pyt
 the row path.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +33,7 @@ _REST = {quote: rf"[^{quote}\\]*+(?:\\.[^{quote}\\]*+)*+{quote}" for quote in "\
 # A whole JSON number that is no field name; anything else stays as it is, for the parser to refuse.
 _NUMBER = r"(?<![\w.+-])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?![\w.+-]|\s*+:)"
 # JSON has no control characters of its own, so these can stand for places in it.
-_CONTROL = r"[\x01-\x03]"
+_CONTROL = ("\x01", "\x02", "\x03")
 
 # A JSON number, or a string holding one, as the lenient reader accepts for amounts.
 NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -51,6 +54,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _has_control(value: Column) -> Column:
+    return reduce(or_, [F.contains(value, F.lit(c)) for c in _CONTROL])
+
+
 def marked(value, single_quotes: bool = True) -> Column:
     """JSON text whose strings begin with `s` and whose numbers are strings that begin with `n`.
 
@@ -62,7 +69,7 @@ def marked(value, single_quotes: bool = True) -> Column:
     tokens = F.regexp_replace(value, rf'(?s)(")({_REST['"']})|{single}|({_NUMBER})', "$1$3\x02$2$4\x01$5\x03")
     for places, text in (("\x02\x01", '"' + NUMBER), ("\x01\x03", ""), ("\x03", '"'), ("\x02", STRING)):
         tokens = F.replace(tokens, F.lit(places), F.lit(text))
-    return F.when(~value.rlike(_CONTROL), tokens)
+    return F.when(~_has_control(value), tokens)
 
 
 def wrapped_fields(value, single_quotes: bool = True) -> Column:
@@ -115,33 +122,38 @@ def timestamp_from_text(raw) -> Column:
     including impossible dates, gives NULL.
     """
     raw = _col(raw)
-
-    def part(i):
-        return F.regexp_extract(raw, ISO_DATE_TIME, i)
-
-    seconds = F.when(part(3) == "", F.lit(":00")).otherwise(part(3))
-    zone = F.when(part(4) == "", F.lit("Z")).otherwise(part(4))
-    iso = F.concat(part(1), F.lit("T"), part(2), seconds, zone)
+    # Date, hours and minutes have fixed places in text that matches; `$` also matches before a line end.
+    text = F.rtrim(raw, F.lit("\r\n\u0085\u2028\u2029"))
+    rest = F.substring(text, 17, (1 << 31) - 1)
+    seconds = F.when(F.startswith(rest, F.lit(":")), F.lit("")).otherwise(F.lit(":00"))
+    zone = F.when(rest.rlike("[Z+-]"), F.lit("")).otherwise(F.lit("Z"))
+    iso = F.concat(F.left(text, F.lit(10)), F.lit("T"), F.substring(text, 12, 5), seconds, rest, zone)
     return (
         F.when(raw.rlike(EPOCH_MILLIS), F.timestamp_millis(raw.cast("long")))
         .when(raw.rlike(ISO_DATE_TIME), iso.try_cast(T.TimestampType()))
     )
 
 
+def field_texts() -> list:
+    """The six fields as sent, from the marked columns that `wrapped_fields` gives, and `_date_is_number`."""
+    return [text_of(STRING + f).alias(f) for f in TRANSACTION_FIELDS] + [
+        is_kind(STRING + "transactionDate", NUMBER).alias("_date_is_number")
+    ]
+
+
 def typed_fields() -> dict:
-    """Typed transaction fields from the six marked columns that `wrapped_fields` gives.
+    """Typed transaction fields from the columns of `field_texts`.
 
     Returns the six typed columns and `bad_amount`, true when an amount is present but
     not a number that fits DECIMAL(10,2). Digits in quotes are no date: only a JSON number
     is epoch milliseconds.
     """
-    raw = {f: F.col(STRING + f) for f in TRANSACTION_FIELDS}
-    date = text_of(raw["transactionDate"])
-    amount = amount_from_text(text_of(raw["amount"]))
-    return {f: text_of(raw[f]) for f in TRANSACTION_FIELDS} | {
+    date = F.col("transactionDate")
+    amount = amount_from_text("amount")
+    return {f: F.col(f) for f in TRANSACTION_FIELDS} | {
         "amount": amount,
-        "transactionDate": F.when(is_kind(raw["transactionDate"], NUMBER) | ~date.rlike(EPOCH_MILLIS), timestamp_from_text(date)),
-        "bad_amount": raw["amount"].isNotNull() & amount.isNull(),
+        "transactionDate": F.when(F.col("_date_is_number") | ~date.rlike(EPOCH_MILLIS), timestamp_from_text(date)),
+        "bad_amount": F.col("amount").isNotNull() & amount.isNull(),
     }
 
 
@@ -216,4 +228,4 @@ def in_double_quotes(body) -> Column:
         return F.concat(F.lit('"'), inner, F.lit('"'))
 
     whole = F.transform(tokens, lambda t: F.when(F.startswith(t, F.lit("'")) & (F.length(t) > 1), rewritten(t)).otherwise(t))
-    return F.when(~body.rlike(_CONTROL), F.array_join(whole, ""))
+    return F.when(~_has_control(body), F.array_join(whole, ""))

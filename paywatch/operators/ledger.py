@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from paywatch.schema import LEDGER_MAX_CHARS, LEDGER_STRING_FIELDS, TRANSACTION_FIELDS, VALID_TYPES
 
 ARRIVAL_ORDER = ("arrival_ts", "partition", "offset")
+OTHER_FIELDS = tuple(f for f in TRANSACTION_FIELDS if f != "transactionId")
 
 
 def refusal_reason(id_col: str = "transactionId") -> F.Column:
@@ -43,7 +44,7 @@ def earliest_per_id(rows: DataFrame, order: tuple, carry: tuple) -> DataFrame:
 
 def first_write_wins(parsed: DataFrame) -> DataFrame:
     """The earliest-arriving record of each transaction id on the topic, whatever its content."""
-    carry = ("topic", "partition", "offset", "arrival_ts") + tuple(f for f in TRANSACTION_FIELDS if f != "transactionId")
+    carry = ("topic", "partition", "offset", "arrival_ts") + OTHER_FIELDS
     return earliest_per_id(parsed, ARRIVAL_ORDER, carry)
 
 
@@ -64,12 +65,13 @@ def ledger_new_rows(parsed: DataFrame, ledger: DataFrame) -> DataFrame:
     ).select("topic", "partition", "offset", *TRANSACTION_FIELDS)
 
 
-def accepted_records(parsed: DataFrame, ledger: DataFrame, order: tuple = ARRIVAL_ORDER, carry: tuple = ()) -> DataFrame:
+def accepted_records(
+    parsed: DataFrame, ledger: DataFrame, order: tuple = ARRIVAL_ORDER, carry: tuple = (), fields: tuple = OTHER_FIELDS
+) -> DataFrame:
     """The records the ledger accepts: one per id, its first eligible arrival, id not stored.
 
-    Returns transactionId, the arrival-order columns, the other five fields and `carry`.
+    Returns transactionId, the arrival-order columns, `fields` (the other five) and `carry`.
     """
-    fields = tuple(f for f in TRANSACTION_FIELDS if f != "transactionId")
     keep = tuple(order) + tuple(c for c in carry if c not in order) + fields
     eligible = parsed.where(refusal_reason().isNull())
     first = earliest_per_id(eligible, tuple(order), keep)
@@ -81,10 +83,12 @@ def ledger_outcomes(parsed: DataFrame, ledger: DataFrame, accepted: DataFrame |
 
     `accepted` may pass in `accepted_records(parsed, ledger)` when the caller already
     has it. Tables written from the decision should take their rows from `accepted`,
-    which holds one row per id by construction.
+    which holds one row per id by construction. `parsed` is read twice, so give it stored
+    or persisted: decoding messages costs far more than all the rest.
     """
     if accepted is None:
-        accepted = accepted_records(parsed, ledger)
+        # Only the place of each accepted record is needed, so only that is shuffled.
+        accepted = accepted_records(parsed, ledger, fields=())
     winners = accepted.select("transactionId", *ARRIVAL_ORDER, F.lit(True).alias("_accepted"))
     refused = refusal_reason()
     return (

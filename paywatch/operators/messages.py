@@ -35,8 +35,10 @@ def parse_values(df: DataFrame, keep: tuple, value: str = "value", well_formed:
         jsoncols.single_object_fields("_wrapped").alias("_one"),
     )
     raw = one.select(*names, "_well_formed", F.inline_outer("_one"))
+    # A step of its own, so that each text is taken once, however often its type's rules look at it.
+    texts = raw.select(*names, "_well_formed", *jsoncols.field_texts())
     typed = jsoncols.typed_fields()
-    return raw.select(
+    return texts.select(
         *names,
         *[typed[f].alias(f) for f in TRANSACTION_FIELDS],
         (~F.col("_well_formed") | typed["bad_amount"]).alias("corrupt"),

@@ -6,6 +6,7 @@ from decimal import Decimal
 from helpers import UTC, as_set, ledger_outcomes, parse_value, request_reason, rows
 
 from paywatch import catalog
+from paywatch.operators import ledger
 
 MINUTE = dt.timedelta(seconds=60)
 LIMIT = Decimal("10000.00")
@@ -82,3 +83,20 @@ def test_validation_report_matches_row_by_row(spark, folder):
     got = catalog.validation_report(spark, folder).collect()
     assert as_set(got, ["hour", "outcome", "requests"]) == as_set(expected, ["hour", "outcome", "requests"])
     assert sum(r["requests"] for r in got) == sum(counts.values())
+
+
+def test_reports_on_ledger_outcomes_decode_the_topic_once(spark, folder, monkeypatch, capsys):
+    plans, decide = [], ledger.ledger_outcomes
+
+    def watched(*args):
+        outcomes = decide(*args)
+        capsys.readouterr()
+        outcomes.explain()
+        plans.append(capsys.readouterr().out)
+        return outcomes
+
+    monkeypatch.setattr(ledger, "ledger_outcomes", watched)
+    for report in (catalog.summary_replay_deduped, catalog.batch_report, catalog.ledger_rejects):
+        report(spark, folder)
+    # Each decides on stored rows, which it reads twice, and not on messages still to be decoded.
+    assert [("Scan parquet" in p, "from_json" in p) for p in plans] == [(True, False)] * 3
