ledger_backfill_job: decode the topic once and shuffle no unused texts

Symptom: A backfill spent most of its CPU time decoding the same messages again; on 1.5 million records it took 1,266 CPU seconds a GB.
Evidence: Naming the batch decoded all 1.5 million records before they were kept. Two steps then filled the kept copy at the same time, and executors decoded another 2.25 million between them. The outcomes were kept too, with every column, though only the rejects read them.
Fix: Keep the decoded records before the batch is named, so that the naming fills the copy and all later steps read it. Don't keep the outcomes. Decide null_id and too_long before the join, so that the texts aren't shuffled with each record unless the caller uses them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1733 -> 1099 s, shuffle 3.61 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 14.08 -> 10.86 GB, longest task 43 -> 45 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7144 -> 4884 s, shuffle 21.95 -> 18.64 GB, spill 0.00 -> 0.00 GB, read 76.23 -> 64.84 GB, longest task 59 -> 68 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1694 -> 994 s, shuffle 3.61 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 14.18 -> 10.86 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -90,15 +90,12 @@ def ledger_outcomes(parsed: DataFrame, ledger: DataFrame, accepted: DataFrame |
         # Only the place of each accepted record is needed, so only that is shuffled.
         accepted = accepted_records(parsed, ledger, fields=())
     winners = accepted.select("transactionId", *ARRIVAL_ORDER, F.lit(True).alias("_accepted"))
-    refused = refusal_reason()
+    # Checked before the join, so that the texts are shuffled only for callers that use them.
+    checked = parsed.withColumn("_refused", refusal_reason())
     return (
-        parsed.join(winners, ["transactionId", *ARRIVAL_ORDER], "left")
-        .withColumn(
-            "reason",
-            F.when(refused.isNotNull(), refused)
-            .when(F.col("_accepted").isNull(), F.lit("duplicate_id")),
-        )
-        .drop("_accepted")
+        checked.join(winners, ["transactionId", *ARRIVAL_ORDER], "left")
+        .withColumn("reason", F.coalesce("_refused", F.when(F.col("_accepted").isNull(), F.lit("duplicate_id"))))
+        .drop("_refused", "_accepted")
     )
 
 

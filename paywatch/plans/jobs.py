@@ -67,13 +67,14 @@ def ledger_backfill(spark: SparkSession, target: str, parsed: DataFrame, ledger:
     unless `batch_id` names it: the same records rewrite their own partitions, and other
     records are added.
     """
+    # Kept from its first reading on: naming the batch decodes every record, and the steps below use those rows.
+    parsed = parsed.persist()
     batch_id = batch_id or store.batch_name(parsed, "topic", "partition", "offset")
     store.create_tables(spark, target, ledger, spark.createDataFrame([], SUMMARY_SCHEMA))
     stored = store.history(spark, store.ledger_path(target), TRANSACTION_SCHEMA, batch_id)
-    parsed = parsed.persist()
     stored_ids = ledger_ops.stored_ids_among(stored, parsed)
     accepted = ledger_ops.accepted_records(parsed, stored_ids).persist()
-    outcomes = ledger_ops.ledger_outcomes(parsed, stored_ids, accepted).persist()
+    outcomes = ledger_ops.ledger_outcomes(parsed, stored_ids, accepted)
     try:
         store.write_batch(accepted.select(*TRANSACTION_FIELDS), store.ledger_path(target), batch_id)
         store.write_batch(
@@ -82,7 +83,6 @@ def ledger_backfill(spark: SparkSession, target: str, parsed: DataFrame, ledger:
             batch_id,
         )
     finally:
-        outcomes.unpersist()
         accepted.unpersist()
         parsed.unpersist()
     return store.read_ledger(spark, target).select(*TRANSACTION_FIELDS)

@@ -162,3 +162,31 @@ def test_a_grown_topic_adds_only_its_new_windows(spark, data_root, scratch):
         assert snapshot(jobs.summary_backfill(spark, f"{scratch}/two", parsed, summ), columns) == whole
     assert store.read_summary(spark, f"{scratch}/two").count() == summ.count() + len(whole)
     parsed.unpersist()
+
+
+def test_a_backfill_decodes_each_record_once(spark, scratch):
+    import golden
+
+    from paywatch.schema import MESSAGE_SCHEMA, TRANSACTION_SCHEMA
+
+    # Made-up topic: an id sent twice, a record stored twice, a NULL value, a NULL id, an id that
+    # the ledger holds and a text that is too long.
+    values = ['{"transactionId":"a","amount":1}', '{"transactionId":"a","amount":2}', None, '{"amount":3}', '{"transactionId":"old"}',
+              f'{{"transactionId":"b","toAccountId":"{"x" * 256}"}}', '{"transactionId":"b"}', '{"transactionId":"b"}']
+    offsets = [0, 1, 2, 3, 4, 5, 6, 6]
+    topic = spark.createDataFrame([(None, v, "transactions", 0, o, golden.t("14:00:00"), 1) for v, o in zip(values, offsets)], MESSAGE_SCHEMA)
+    stored = spark.createDataFrame([("old", None, None, None, None, None)], TRANSACTION_SCHEMA)
+
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    counted = topic.withColumn("value", F.udf(seen, "string")("value"))
+    merged = jobs.ledger_backfill(spark, scratch, messages.parse_messages(counted), stored)
+    assert {r["transactionId"]: r["amount"] for r in merged.collect()} == {"a": 1, "b": None, "old": None}
+    rejected = spark.read.parquet(f"{scratch}/ledger_rejects").select("offset", "transactionId", "reason").collect()
+    assert sorted(map(tuple, rejected)) == [
+        (1, "a", "duplicate_id"), (2, None, "null_id"), (3, None, "null_id"), (4, "old", "duplicate_id"), (5, "b", "too_long")]
+    assert read.value == len(values)

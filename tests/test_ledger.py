@@ -123,3 +123,13 @@ def test_a_hot_id_holding_a_third_of_the_records(spark):
     assert got == sequential(reference, [])
     hot_accepted = [k for k, v in got.items() if v is None and k[2] % 3 == 0]
     assert len(hot_accepted) == 1
+
+
+def test_outcomes_without_texts_shuffle_none(spark, capsys):
+    parsed = messages.parse_messages(golden.records(spark)).persist()
+    capsys.readouterr()
+    ledger.ledger_outcomes(parsed, empty_ledger(spark)).select("offset", "reason").explain("extended")
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    parsed.unpersist()
+    from_record = plan[plan.index("Join LeftOuter"):].splitlines()[1]
+    assert "offset" in from_record and "toAccountId" not in from_record.split("CASE WHEN")[0]
