@@ -36,6 +36,7 @@ AS_OF = "_as_of"
 
 
 def write_outcomes(
+    parsed: DataFrame,
     outcomes: DataFrame,
     accepted: DataFrame,
     bid: str,
@@ -47,32 +48,32 @@ def write_outcomes(
 ) -> None:
     """Write one decided micro-batch: ledger rows, rejects, alerts and the summary row.
 
-    `outcomes` holds every record of the batch with its `reason` (NULL when accepted)
-    and `_as_of`; `accepted` holds the accepted records, one per id. Each table gets
-    the batch's own partition `bid`.
+    `parsed` holds every record of the batch with `_as_of`, `outcomes` the same records
+    with their `reason` (NULL when accepted), and `accepted` the accepted records, one
+    per id. Each table gets the batch's own partition `bid`.
     """
-    spark = outcomes.sparkSession
+    spark = parsed.sparkSession
     store.write_batch(accepted.select(*TRANSACTION_FIELDS), store.ledger_path(target), bid)
     store.write_batch(
         outcomes.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "transactionId", "reason"),
         f"{target}/ledger_rejects",
         bid,
     )
-    store.write_batch(high_value_alerts(outcomes, threshold), f"{target}/alerts", bid)
+    store.write_batch(high_value_alerts(parsed, threshold), f"{target}/alerts", bid)
 
     previous = store.history(spark, store.summary_path(target), SUMMARY_SCHEMA, bid)
     last_id = F.coalesce(previous.select(F.max("id")).scalar(), F.lit(0))
-    recent = F.col("transactionDate") > shift(F.col(AS_OF), -lookback_seconds)
+    counted, recent = parsed, F.col("transactionDate") > shift(F.col(AS_OF), -lookback_seconds)
     if dedupe_analytics:
-        recent = recent & F.col("reason").isNull()
-    row = outcomes.agg(
+        counted, recent = outcomes, recent & F.col("reason").isNull()
+    row = counted.agg(
         F.max(AS_OF).alias("timestamp"),
         F.sum(F.when(recent, F.col("amount"))).cast(TOTAL_TYPE).alias("total_amount"),
     ).select((last_id + 1).cast("long").alias("id"), "total_amount", "timestamp")
     store.write_batch(row, store.summary_path(target), bid)
     if preview:
         store.read_summary(spark, target).where(F.col("batch_id") == bid).drop("batch_id").show()
-        high_value_alerts(outcomes.orderBy("arrival_ts", "partition", "offset"), threshold).show(20, truncate=False)
+        high_value_alerts(parsed.orderBy("arrival_ts", "partition", "offset"), threshold).show(20, truncate=False)
 
 
 def process_batch(
@@ -92,18 +93,21 @@ def process_batch(
     the batch's summary row and its first 20 alerts in arrival order are printed, as a
     console view of the batch (at most 20 rows reach the driver).
     """
-    if batch.isEmpty():
-        return
     spark = batch.sparkSession
     bid = str(batch_id)
     keep = ("topic", "partition", "offset", F.col("timestamp").alias("arrival_ts"), AS_OF)
-    # Decoded once and kept for the batch: the ledger decision reads it twice.
+    # Decoded once, by the count, and kept for the batch: all steps after it read the kept rows.
     parsed = parse_values(spread(batch), keep).persist()
+    if parsed.count() == 0:
+        parsed.unpersist()
+        return
     stored = id_index.stored_ids(spark, store.ledger_path(target), parsed, bid)
     accepted = ledger_ops.accepted_records(parsed, stored).persist()
-    outcomes = ledger_ops.ledger_outcomes(parsed, stored, accepted).persist()
+    outcomes = ledger_ops.ledger_outcomes(parsed, stored, accepted)
+    if dedupe_analytics:
+        outcomes.persist()  # the total reads them as well as the rejects
     try:
-        write_outcomes(outcomes, accepted, bid, target, lookback_seconds, threshold, dedupe_analytics, preview)
+        write_outcomes(parsed, outcomes, accepted, bid, target, lookback_seconds, threshold, dedupe_analytics, preview)
     finally:
         outcomes.unpersist()
         accepted.unpersist()

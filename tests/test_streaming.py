@@ -225,3 +225,43 @@ def test_window_summaries_are_the_same_for_any_cut(spark, scratch, folder):
         assert as_set(windows.summaries_added(spark, out).collect(), columns) == expected
         windows.add_batch(spark.createDataFrame([], MESSAGE_SCHEMA), parts, out)
         assert store.read_summary(spark, out).count() == summ.count() + len(expected)
+
+
+def test_a_micro_batch_is_decoded_once_before_the_ledger_is_searched(spark, scratch, monkeypatch):
+    import golden
+
+    from paywatch.plans import id_index
+    from paywatch.schema import TRANSACTION_SCHEMA
+
+    # Made-up batch: an id sent twice, a record stored twice, a NULL value, a NULL id and an id that the ledger holds.
+    date = '"transactionDate":"2026-03-03T14:00:00Z"'
+    values = [f'{{"transactionId":"a","amount":20000,{date}}}', f'{{"transactionId":"a","amount":2,{date}}}', None, f'{{"amount":3,{date}}}',
+              f'{{"transactionId":"old","amount":4,{date}}}', '{"transactionId":"b","amount":5}', '{"transactionId":"b","amount":5}']
+    as_of = F.lit("2026-03-03 14:00:30").cast("timestamp")
+    batch = spark.createDataFrame([(None, v, "transactions", 0, o, golden.t("14:00:00"), 1) for v, o in zip(values, [0, 1, 2, 3, 4, 5, 5])], MESSAGE_SCHEMA)
+    stored, no_summary = spark.createDataFrame([("old", None, None, None, None, None)], TRANSACTION_SCHEMA), spark.createDataFrame([], SUMMARY_SCHEMA)
+
+    read, before = spark.sparkContext.accumulator(0), []
+
+    def seen(value):
+        read.add(1)
+        return value
+
+    def search(*args, find=id_index.stored_ids):
+        before.append(read.value)
+        return find(*args)
+
+    monkeypatch.setattr(id_index, "stored_ids", search)
+    counted = batch.withColumn("value", F.udf(seen, "string")("value")).withColumn(consumer.AS_OF, as_of)
+    for batch_id, dedupe, total in ((0, False, 20009), (1, True, 20000)):
+        read.value, target = 0, f"{scratch}/{batch_id}"
+        store.create_tables(spark, target, stored, no_summary)
+        consumer.process_batch(counted, batch_id, target, dedupe_analytics=dedupe)
+        assert (before.pop(), read.value) == (len(values), len(values))
+        assert {(r["transactionId"], r["amount"]) for r in consumer.ledger_additions(spark, target).collect()} == {("a", 20000), ("b", 5)}
+        rejects = spark.read.parquet(f"{target}/ledger_rejects").select("offset", "reason").collect()
+        assert sorted(map(tuple, rejects)) == [(1, "duplicate_id"), (2, "null_id"), (3, "null_id"), (4, "duplicate_id")]
+        assert [r["offset"] for r in spark.read.parquet(f"{target}/alerts").collect()] == [0]
+        assert [(r["id"], r["total_amount"]) for r in store.read_summary(spark, target).collect()] == [(1, total)]
+    consumer.process_batch(counted.where("offset < 0"), 2, target)
+    assert {r["batch_id"] for r in store.read_summary(spark, target).collect()} == {"1"} and not before
