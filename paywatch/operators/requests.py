scheduler_check_job: parse only the malformed requests again

Symptom: The check of the scheduler's payments parsed every API request three times; on 450,000 requests it took 2,417 CPU seconds a GB.
Evidence: After publishing the accepted requests, the recovery parsed all of them again to find the malformed ones. It then rewrote the quotes of all 450,000 and parsed them a third time, though only 62,723 requests had been refused.
Fix: The recovery takes the malformed requests from the refusals that the job has just stored, and selects them before it rewrites and parses anything. recover_requests_job, which has no stored refusals, still looks for them but also rewrites only those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 1094 s, shuffle 1.13 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.62 GB, longest task 34 -> 45 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 5687 -> 3382 s, shuffle 6.75 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 22.94 -> 21.75 GB, longest task 78 -> 76 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1328 -> 705 s, shuffle 1.13 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.62 GB, longest task 36 -> 29 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -66,11 +66,15 @@ def request_messages(requests: DataFrame) -> DataFrame:
     return encoded_messages(checked_requests(requests))
 
 
-def recovered_requests(requests: DataFrame) -> DataFrame:
+def recovered_requests(requests: DataFrame, refused: DataFrame | None = None) -> DataFrame:
     """The malformed requests as `checked_requests` gives them once single quotes count as double ones.
 
     This is what a scheduler sends that writes a Python dictionary into the body. `reason` is
-    NULL for a request that only the quotes kept from being accepted.
+    NULL for a request that only the quotes kept from being accepted. `refused` may pass in the
+    request_id and reason of the refused ones when the caller has checked the requests already.
     """
-    malformed = checked_requests(requests).where("reason = 'malformed_json'").select("request_id")
-    return checked_requests(requests.withColumn("body", jsoncols.in_double_quotes("body"))).join(malformed, "request_id", "left_semi")
+    refused = checked_requests(requests) if refused is None else refused
+    malformed = refused.where("reason = 'malformed_json'").select("request_id")
+    # Found first, so that only these are rewritten and parsed again.
+    found = requests.join(malformed, "request_id", "left_semi")
+    return checked_requests(found.withColumn("body", jsoncols.in_double_quotes("body")))

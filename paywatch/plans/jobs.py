@@ -20,6 +20,7 @@ from paywatch.schema import BATCH_SECONDS, LOOKBACK_SECONDS, SUMMARY_SCHEMA, TRA
 TOPIC_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
     T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
+REFUSALS_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("reason", T.StringType())])
 
 
 def decode_topic(spark: SparkSession, target: str, messages: DataFrame, batch_id: str = "decoded") -> DataFrame:
@@ -129,15 +130,18 @@ def submit_transactions(spark: SparkSession, target: str, requests: DataFrame, b
     return topic.where(F.col("batch_id") == batch_id).select("request_id", "key", "value")
 
 
-def recover_requests(spark: SparkSession, target: str, requests: DataFrame, batch_id: str | None = None) -> DataFrame:
+def recover_requests(
+    spark: SparkSession, target: str, requests: DataFrame, batch_id: str | None = None, refused: DataFrame | None = None
+) -> DataFrame:
     """Publish the requests that were refused only because their strings stand in single quotes.
 
     Recovered requests go to the `topic` table as in `submit_transactions`; the others that are
-    not JSON go to `request_refusals` with the reason that remains. Returns each recovered
+    not JSON go to `request_refusals` with the reason that remains. `refused` may pass in the
+    refusals that `submit_transactions` stored for these requests. Returns each recovered
     request with the six fields as the consumer reads its message.
     """
     batch_id = batch_id or "recovered-" + store.batch_name(requests, "request_id")
-    tried = request_ops.recovered_requests(requests).persist()
+    tried = request_ops.recovered_requests(requests, refused).persist()
     try:
         messages = request_ops.encoded_messages(tried).orderBy("received_at", "request_id")
         store.write_batch(messages, f"{target}/topic", batch_id)
@@ -154,7 +158,8 @@ def scheduler_check(spark: SparkSession, target: str, requests: DataFrame) -> Da
     The scheduler's requests are those that only their single quotes kept from being accepted.
     """
     submit_transactions(spark, target, requests, "accepted")
-    recover_requests(spark, target, requests, "recovered")
+    refused = store.read_table(spark, f"{target}/request_refusals", REFUSALS_SCHEMA).where(F.col("batch_id") == "accepted")
+    recover_requests(spark, target, requests, "recovered", refused)
     topic = store.read_table(spark, f"{target}/topic", TOPIC_SCHEMA).withColumn("scheduled", F.col("batch_id") == "recovered")
     return accounts.scheduler_check(parse_values(topic, ("request_id", "received_at", "scheduled")))
 
